@@ -1,0 +1,51 @@
+"""Dividing the directions of a sample into cells, for a search that looks into only a few."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reelrank.kernels.arrays import slices, unit_rows
+
+_REFINEMENTS = 2
+_TRIAL_QUERIES = 1_000
+_CELLS_PER_STEP = 1 << 22
+
+
+def cell_centers(sample: np.ndarray, n_cells: int, min_members: int) -> np.ndarray:
+    """Up to ``n_cells`` centers by spherical k-means over unit vectors in random order.
+
+    Every cell holds at least ``min_members`` of the sample, unless it is the only cell.
+    """
+    centers = sample[:n_cells]
+    for _ in range(_REFINEMENTS):
+        sums = np.zeros_like(centers)
+        np.add.at(sums, nearest(sample, centers, 1)[:, 0], sample)
+        centers = unit_rows(sums)
+    sizes = np.bincount(nearest(sample, centers, 1)[:, 0], minlength=len(centers))
+    return centers[sizes >= min_members] if sizes.max() >= min_members else centers[:1]
+
+
+def probes_needed(sample: np.ndarray, centers: np.ndarray, k: int, recall: float) -> int:
+    """How many cells a query has to search to find the share ``recall`` of its ``k`` neighbors.
+
+    It is measured within the sample. Neighbors lie closer in the full table, so recall there is
+    higher.
+    """
+    if len(centers) == 1:
+        return 1
+    queries = sample[:_TRIAL_QUERIES]
+    homes = nearest(sample, centers, 1)[:, 0][nearest(queries, sample, k + 1)[:, 1:]]
+    turn_of_cell = np.argsort(nearest(queries, centers, len(centers)), axis=1)
+    turns = np.take_along_axis(turn_of_cell, homes, axis=1)
+    return int(np.quantile(turns, recall, method="higher")) + 1
+
+
+def nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each query's ``k`` targets with the highest dot product, best first."""
+    found = np.empty((len(queries), k), dtype=np.int32)
+    for step in slices(len(queries), _CELLS_PER_STEP // len(targets)):
+        distances = -(queries[step] @ targets.T)
+        best = np.argpartition(distances, k - 1, axis=1)[:, :k]
+        order = np.argsort(np.take_along_axis(distances, best, axis=1), axis=1)
+        found[step] = np.take_along_axis(best, order, axis=1)
+    return found
