@@ -146,7 +146,7 @@ def scan(
     """
     if candidates.fits_in_memory:
         return _scan_broadcast(queries, candidates, kernel, schema, marks, cosine)
-    return _scan_blocks(queries, candidates.rows, kernel, schema, marks, cosine)
+    return _scan_blocks(queries, candidates, kernel, schema, marks, cosine)
 
 
 def _scan_broadcast(
@@ -177,50 +177,60 @@ def _scan_broadcast(
 
 def _scan_blocks(
     queries: DataFrame,
-    candidates: DataFrame,
+    candidates: VectorTable,
     kernel: Kernel,
     schema: str,
     marks: DataFrame | None,
     cosine: bool,
 ) -> DataFrame:
-    if not _group_of(candidates):
-        queries, candidates = (side.withColumn("group", F.lit(0)) for side in (queries, candidates))
-    block_size = _block_size(queries)
-    grid = (
-        queries.select("group", F.lit(True).alias("is_query"))
-        .unionByName(candidates.select("group", F.lit(False).alias("is_query")))
-        .groupBy("group")
-        .agg(
-            F.ceil(F.count_if("is_query") / block_size).alias("n_rows"),
-            F.ceil(F.count_if(~F.col("is_query")) / block_size).alias("n_columns"),
-        )
-        .where("n_rows > 0 AND n_columns > 0")
-    )
-    queries = lookup(queries, grid, "group").withColumn("row", _own_block("n_rows"))
+    """Lay each group out as a grid: a query is copied along its row, a candidate down its column."""
+    group = _group_of(queries)
+    queries, options = _with_grid_size(queries, candidates)
+    queries = queries.withColumn("row", _own_block("n_rows"))
     queries = queries.withColumn("column", _every_block("n_columns"))
-    candidates = lookup(candidates, grid, "group").withColumn("column", _own_block("n_columns"))
+    options = options.withColumn("column", _own_block("n_columns"))
     if marks is not None:
-        homes = candidates.select(F.col("id").alias("match_id"), "group", "column")
-        place = ["id", "group", "column"]
+        homes = options.select(F.col("id").alias("match_id"), *group, "column")
+        place = ["id", *group, "column"]
         marked = lookup(marks, homes, "match_id").groupBy(*place).agg(_marked_list())
         queries = queries.join(marked, place, "left")
-    candidates = candidates.withColumn("row", _every_block("n_rows"))
+    options = options.withColumn("row", _every_block("n_rows"))
 
-    def run(block: pa.Table, options: pa.Table) -> pa.Table:
-        if block.num_rows and options.num_rows:
-            return kernel(block, Candidates(options, cosine))
+    def run(own_queries: pa.Table, own_options: pa.Table) -> pa.Table:
+        if own_queries.num_rows and own_options.num_rows:
+            return kernel(own_queries, Candidates(own_options, cosine))
         return pa.table({})
 
     left, right = (
         # Fresh aliases keep the sides apart when both come from the same table.
         side.select(*(F.col(name).alias(name) for name in side.columns))
         .drop("n_rows", "n_columns")
-        .groupBy("group", "row", "column")
-        for side in (queries, candidates)
+        .groupBy(*group, "row", "column")
+        for side in (queries, options)
     )
     return left.cogroup(right).applyInArrow(run, schema)
 
 
+def _with_grid_size(queries: DataFrame, candidates: VectorTable) -> tuple[DataFrame, DataFrame]:
+    """Add to both sides the number of query blocks and of candidate blocks in their group."""
+    block_size = _block_size(queries)
+    if not _group_of(queries):
+        counts = {"n_rows": queries.count(), "n_columns": candidates.count}
+        size = {name: F.lit(count // block_size + 1) for name, count in counts.items()}
+        return queries.withColumns(size), candidates.rows.withColumns(size)
+    sizes = (
+        queries.select("group", F.lit(True).alias("is_query"))
+        .unionByName(candidates.rows.select("group", F.lit(False).alias("is_query")))
+        .groupBy("group")
+        .agg(
+            F.ceil(F.count_if("is_query") / block_size).alias("n_rows"),
+            F.ceil(F.count_if(~F.col("is_query")) / block_size).alias("n_columns"),
+        )
+        .where("n_rows > 0 AND n_columns > 0")
+    )
+    return lookup(queries, sizes, "group"), lookup(candidates.rows, sizes, "group")
+
+
 def _block_size(rows: DataFrame) -> int:
     return min(_VECTORS_PER_BLOCK, settings.rows_per_task(rows.sparkSession))
 

@@ -4,3 +4,24 @@ They apply the operators and jobs with default parameters. The input folder is o
 that writes is given a scratch store, which lasts until the application ends. Beside each module,
 ``<module>_sql.py`` states the same results in DuckDB's SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("loading", "training", "serving", "traffic", "evaluation", "reports")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name, as the command line offers them."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+    }

@@ -34,6 +34,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._store = Store(spark, path)
         self._last_loaded: SavedModel | None = None
+        self.path = self._store.path
 
     def save(self, model: FactorModel, make_current: bool = True, **details: Any) -> SavedModel:
         """Write a model as a new version, together with JSON-compatible ``details``."""
@@ -71,7 +72,7 @@ class ModelRegistry:
         """The model in service; it is an error if there is none."""
         current = self.current()
         if current is None:
-            raise LookupError(f"no model has been published in {self._store.path}")
+            raise LookupError(f"no model has been published in {self.path}")
         return current
 
     def load(self, version: int) -> SavedModel:
@@ -79,7 +80,7 @@ class ModelRegistry:
         if self._last_loaded is None or self._last_loaded.version != version:
             snapshot = self._store.snapshot(version)
             if snapshot.notes.get("saved") != version:
-                raise LookupError(f"there is no model version {version} in {self._store.path}")
+                raise LookupError(f"there is no model version {version} in {self.path}")
             model = FactorModel(snapshot.read(USERS_TABLE), snapshot.read(MOVIES_TABLE))
             self._last_loaded = SavedModel(version, model, snapshot.notes["details"])
         return self._last_loaded
