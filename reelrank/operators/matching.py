@@ -240,7 +240,8 @@ def _own_block(n_blocks: str) -> Column:
 
 
 def _every_block(n_blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+    """Typed like :func:`_own_block`: a cogroup does not cast its keys, and types hash apart."""
+    return F.explode(F.sequence(F.lit(0), F.col(n_blocks).cast("bigint") - 1))
 
 
 def _marked_list() -> Column:
