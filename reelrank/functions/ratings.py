@@ -1,10 +1,7 @@
-"""What a rating row means: whether it is usable, a like, on the scale, or held out."""
+"""What a rating row means: whether it is usable, a like, on the scale, or dated."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +11,17 @@ LOWEST_MARK = 0.5
 HIGHEST_MARK = 5.0
 LIKE_FROM = 4.0
 
-_HASH_BUCKETS = 1 << 16
-
 
 def finite_ratings(ratings: DataFrame) -> DataFrame:
     """The rows whose rating is not null, NaN or infinite."""
     return ratings.where(is_finite(F.col("rating")))
 
 
+def rating_triples(ratings: DataFrame) -> DataFrame:
+    """What a model learns from: ``user_id``, ``movie_id`` and a finite ``rating``."""
+    return finite_ratings(ratings).select("user_id", "movie_id", "rating")
+
+
 def is_like() -> Column:
     """Whether the row's rating is finite and at least four."""
     return (F.col("rating") >= LIKE_FROM) & is_finite(F.col("rating"))
@@ -40,42 +40,3 @@ def has_time() -> Column:
 def is_on_grid() -> Column:
     """Whether the pair lies on the user by movie grid, whose ids start at one."""
     return (F.col("user_id") >= 1) & (F.col("movie_id") >= 1)
-
-
-def _hash_bucket(seed: int) -> Column:
-    """A number below 65536 that depends only on the seed and the row's two ids."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "movie_id"))
-    return F.conv(F.substring(digest, 1, 4), 16, 10).cast("int")
-
-
-def fold_number(n_folds: int, seed: int) -> Column:
-    """The row's cross-validation fold, counted from zero."""
-    return F.floor(_hash_bucket(seed) * n_folds / _HASH_BUCKETS).cast("int")
-
-
-@dataclass(frozen=True)
-class Holdout:
-    """A row-by-row split into training and held-out ratings.
-
-    A row's side follows from a hash of its key. Unlike ``randomSplit``, it is the same for any
-    partitioning, after a task is retried, and when other rows come or go.
-    """
-
-    share: float = 0.2
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if not 0 < self.share < 1:
-            raise ValueError(f"the held-out share must lie between 0 and 1, not {self.share}")
-
-    def is_test(self) -> Column:
-        """Whether the row is held out."""
-        return _hash_bucket(self.seed) >= math.ceil((1 - self.share) * _HASH_BUCKETS)
-
-    def train(self, ratings: DataFrame) -> DataFrame:
-        """The finite ratings that a model may learn from."""
-        return finite_ratings(ratings).where(~self.is_test())
-
-    def test(self, ratings: DataFrame) -> DataFrame:
-        """The finite ratings that are held out."""
-        return finite_ratings(ratings).where(self.is_test())

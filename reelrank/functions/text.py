@@ -7,8 +7,6 @@ decides what is a number, and the cast only converts it. Outer spaces (U+0020) a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import is_finite
-
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -36,7 +34,7 @@ def parse_integer(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The text as a ``double`` if it spells a finite number, else null."""
     value = text.try_cast("double")
-    return F.when(looks_like_number(text) & is_finite(value), value)
+    return F.when(looks_like_number(text) & (F.abs(value) < float("inf")), value)
 
 
 def evaluated_once(**columns: Column) -> Column:

@@ -7,7 +7,6 @@ import numpy as np
 from reelrank.kernels.arrays import slices, unit_rows
 
 _REFINEMENTS = 2
-_TRIAL_QUERIES = 1_000
 _CELLS_PER_STEP = 1 << 22
 
 
@@ -25,19 +24,19 @@ def cell_centers(sample: np.ndarray, n_cells: int, min_members: int) -> np.ndarr
     return centers[sizes >= min_members] if sizes.max() >= min_members else centers[:1]
 
 
-def probes_needed(sample: np.ndarray, centers: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a query has to search to find the share ``recall`` of its ``k`` neighbors.
+def probes_needed(
+    queries: np.ndarray, neighbors: np.ndarray, centers: np.ndarray, recall: float
+) -> int:
+    """How many cells the queries have to search to find the share ``recall`` of their neighbors.
 
-    It is measured within the sample. Neighbors lie closer in the full table, so recall there is
-    higher.
+    Row ``i`` of ``neighbors`` is a true neighbor of row ``i`` of ``queries``.
     """
-    if len(centers) == 1:
-        return 1
-    queries = sample[:_TRIAL_QUERIES]
-    homes = nearest(sample, centers, 1)[:, 0][nearest(queries, sample, k + 1)[:, 1:]]
-    turn_of_cell = np.argsort(nearest(queries, centers, len(centers)), axis=1)
-    turns = np.take_along_axis(turn_of_cell, homes, axis=1)
-    return int(np.quantile(turns, recall, method="higher")) + 1
+    homes = nearest(neighbors, centers, 1)
+    n_nearer = np.empty(len(queries), dtype=np.int64)
+    for step in slices(len(queries), _CELLS_PER_STEP // len(centers)):
+        closeness = queries[step] @ centers.T
+        n_nearer[step] = (closeness > np.take_along_axis(closeness, homes[step], 1)).sum(axis=1)
+    return int(np.quantile(n_nearer, recall, method="higher")) + 1
 
 
 def nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:

@@ -28,6 +28,7 @@ NO_CELLS: Cells = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))
 _CELLS_PER_STEP = 1 << 19
 _VALUES_PER_STEP = 1 << 16
 _MIN_ROWS_PER_STEP = 16
+_STRIPES = 256
 
 
 class Candidates:
@@ -40,7 +41,8 @@ class Candidates:
         if cosine:
             self.matrix = unit_rows(self.matrix)
         self._longest = lengths_of(self.matrix).max() or 1.0
-        self._screen = np.ascontiguousarray((self.matrix / self._longest).T, dtype=np.float32)
+        scaled = np.ascontiguousarray((self.matrix / self._longest).T, dtype=np.float32)
+        self._screen = np.pad(scaled, ((0, 0), (0, -len(self.ids) % _STRIPES)))
         self._error = (self.matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self._earlier_copies = _earlier_copies(self.matrix)
 
@@ -63,10 +65,9 @@ class Candidates:
         for step, screen, scale in self._screens(queries):
             # A zero query ties everywhere, so its best candidates are simply the first ones.
             if (is_zero := ~queries[step].any(axis=1)).any():
-                screen[is_zero] = np.linspace(1, -1, len(self.ids))
-            screen[_within(banned, step)] = -np.inf
-            floor = _at_most_kth_best(screen, k) - 2 * (self._error + tie_width / scale)
-            rows, columns = _cells_where(screen >= np.maximum(floor, -2).astype("f4")[:, None])
+                screen[is_zero] = np.linspace(1, -1, screen.shape[1])
+            screen[:, len(self.ids) :] = screen[_within(banned, step)] = -np.inf
+            rows, columns = _contenders(screen, k, 2 * (self._error + tie_width / scale))
             rows += step.start
 
             can_win = self._earlier_copies[columns] < k + n_banned[rows]
@@ -85,29 +86,33 @@ class Candidates:
 
         ``owners`` holds the query row of each mark, ascending.
         """
-        beaten = np.zeros(len(marks))
+        n_open = len(self.ids) - np.bincount(banned[0], minlength=len(queries))
+        # This is already the answer for a zero query, which gives every candidate zero.
+        beaten = n_open[owners] * (np.sign(marks) + 1) / 2
+        pending = np.flatnonzero(queries.any(axis=1)[owners])
+        pending_cells = owners[pending], pending
         for step, screen, scale in self._screens(queries):
-            screen[_within(banned, step)] = np.inf
-            own_rows, own_marks = _within((owners, np.arange(len(marks))), step)
-            for part in slices(len(own_marks), len(screen)):
+            screen[:, len(self.ids) :] = screen[_within(banned, step)] = np.inf
+            own_rows, own_marks = _within(pending_cells, step)
+            for part in slices(len(own_marks), _MIN_ROWS_PER_STEP * 2):
                 rows, chosen = own_rows[part], own_marks[part]
-                gaps = screen[rows]
-                gaps -= np.clip(marks[chosen] / scale[rows], -2, 2).astype("f4")[:, None]
-                is_below = gaps < -2 * self._error
-                near, columns = _cells_where((gaps <= 2 * self._error) ^ is_below)
+                levels = np.clip(marks[chosen] / scale[rows], -2, 2).astype(np.float32)
+                n_below, (near, columns) = _below_and_near(screen[rows], levels, 2 * self._error)
                 scores = self._exact(queries, rows[near] + step.start, columns)
                 credit = (np.sign(marks[chosen][near] - scores) + 1) / 2
-                n_below = np.fromiter(map(np.count_nonzero, is_below), float, len(rows))
                 beaten[chosen] = n_below + np.bincount(near, credit, len(rows))
         return beaten
 
     def _screens(self, queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Rough scores, a few queries at a time, each row divided by a scale to lie in [-1, 1]."""
+        """Rough scores, a few queries at a time, each row divided by a scale to lie in [-1, 1].
+
+        The columns after the last candidate only pad the rows to a whole number of stripes.
+        """
         lengths = lengths_of(queries)
         lengths[lengths == 0] = 1.0
         units = (queries / lengths[:, None]).astype(np.float32)
         n_rows = max(_CELLS_PER_STEP // len(self.ids), _MIN_ROWS_PER_STEP)
-        buffer = np.empty((min(n_rows, len(queries)), len(self.ids)), dtype=np.float32)
+        buffer = np.empty((min(n_rows, len(queries)), self._screen.shape[1]), dtype=np.float32)
         for step in slices(len(queries), n_rows):
             screen = np.matmul(units[step], self._screen, out=buffer[: step.stop - step.start])
             yield step, screen, lengths[step] * self._longest
@@ -115,7 +120,8 @@ class Candidates:
     def _exact(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         scores = np.empty(len(rows))
         for part in slices(len(rows), _VALUES_PER_STEP // queries.shape[1]):
-            scores[part] = row_dots(queries[rows[part]], self.matrix[columns[part]])
+            pairs = queries.take(rows[part], axis=0), self.matrix.take(columns[part], axis=0)
+            scores[part] = row_dots(*pairs)
         return scores
 
 
@@ -142,14 +148,35 @@ def pick_diverse(
     return picks
 
 
-def _at_most_kth_best(screen: np.ndarray, k: int) -> np.ndarray:
-    """A tight lower bound on each row's ``k``-th largest value, from the maxima of its stripes."""
-    n_rows, width = screen.shape
-    if width <= k:
-        return np.full(n_rows, -np.inf)
-    n_stripes = min(width, max(8 * k, 256))
-    striped = screen[:, : width - width % n_stripes].reshape(n_rows, -1, n_stripes)
-    return np.partition(striped.max(axis=1), -k, axis=1)[:, -k]
+def _contenders(screen: np.ndarray, k: int, margins: np.ndarray) -> Cells:
+    """A few cells per row, in order, that include all near or above its ``k``-th largest value.
+
+    The columns are dealt into stripes. The ``k``-th largest stripe maximum cannot exceed that
+    value, and only the stripes that reach it are looked into.
+    """
+    width = screen.shape[1]
+    n_stripes = _STRIPES if 2 * k <= _STRIPES else width
+    striped = screen.reshape(len(screen), -1, n_stripes)
+    maxima = striped.max(axis=1)
+    place = max(n_stripes - k, 0)
+    floors = np.maximum(np.partition(maxima, place, axis=1)[:, place] - margins, -2)[:, None]
+    rows, stripes = _cells_where(maxima >= floors)
+    hits, depths = _cells_where(striped[rows, :, stripes] >= floors[rows])
+    return np.divmod(np.sort(rows[hits] * width + depths * n_stripes + stripes[hits]), width)
+
+
+def _below_and_near(
+    screen: np.ndarray, levels: np.ndarray, margin: float
+) -> tuple[np.ndarray, Cells]:
+    """Per row, the number of values clearly below its level, and the cells too close to call."""
+    is_below, is_not_above = (screen < levels[:, None] + shift for shift in (-margin, margin))
+    n_below, n_not_above = (
+        np.bitwise_count(np.packbits(mask, axis=1).view(np.uint64)).sum(axis=1)
+        for mask in (is_below, is_not_above)
+    )
+    unclear = np.flatnonzero(n_below != n_not_above)
+    rows, columns = _cells_where(is_below[unclear] != is_not_above[unclear])
+    return n_below, (unclear[rows], columns)
 
 
 def _earlier_copies(matrix: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ Solutions = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _VALUES_PER_STEP = 1 << 16
 
-# Lifts the diagonal just enough for a Cholesky factor to exist when rows are linearly dependent.
+# Lifting the diagonal by this share lets the fast factorization handle most singular matrices.
 _LIFT = 1e-13
 
 
@@ -39,11 +39,44 @@ def from_ratings(
     return Equations(owners, slots, ratings, np.ones(len(owners), dtype=np.int64), vectors)
 
 
+class RatingBlock(NamedTuple):
+    """All ratings of some users, indexed once so that every sweep can read them both ways."""
+
+    user_ids: np.ndarray
+    movie_ids: np.ndarray
+    user_slots: np.ndarray
+    movie_slots: np.ndarray
+    ratings: np.ndarray
+    by_movie: np.ndarray
+
+
+def index_ratings(users: np.ndarray, movies: np.ndarray, ratings: np.ndarray) -> RatingBlock:
+    """Number a block's users and movies, and note the order of its ratings by movie."""
+    user_ids, user_slots = np.unique(users, return_inverse=True)
+    movie_ids, movie_slots = np.unique(movies, return_inverse=True)
+    slots = user_slots.astype(np.int32), movie_slots.astype(np.int32)
+    by_movie = np.argsort(movie_slots, kind="stable").astype(np.int32)
+    return RatingBlock(user_ids, movie_ids, *slots, ratings, by_movie)
+
+
+def user_equations(block: RatingBlock, movie_vectors: np.ndarray) -> Equations:
+    """What the block asks of its users, given the vectors of its ``movie_ids``."""
+    owners = block.user_ids[block.user_slots]
+    return from_ratings(owners, block.movie_slots, block.ratings, movie_vectors)
+
+
+def movie_equations(block: RatingBlock, user_vectors: np.ndarray) -> Equations:
+    """What the block asks of its movies, given the vectors of its ``user_ids``."""
+    order = block.by_movie
+    owners = block.movie_ids[block.movie_slots[order]]
+    return from_ratings(owners, block.user_slots[order], block.ratings[order], user_vectors)
+
+
 def select(equations: Equations, rows: np.ndarray | slice) -> Equations:
     """Some of the rows, with only the vectors that they use, each once."""
     owners, slots, targets, counts, vectors = equations
     used, slots = np.unique(slots[rows], return_inverse=True)
-    return Equations(owners[rows], slots, targets[rows], counts[rows], vectors[used])
+    return Equations(owners[rows], slots, targets[rows], counts[rows], vectors.take(used, axis=0))
 
 
 def combine(parts: list[Equations]) -> Equations:
@@ -56,8 +89,8 @@ def combine(parts: list[Equations]) -> Equations:
 def condense(equations: Equations) -> Equations:
     """Replace the rows of every busy owner by a few that have the same least-squares solution.
 
-    The triangular factor of an owner's normal equations has one row per factor, plus one, however
-    many ratings went in. Condensed rows can be combined with others and condensed again.
+    A square root of an owner's normal equations has one row per factor, plus one, however many
+    ratings went in. Condensed rows can be combined with others and condensed again.
     """
     owners, slots, targets, counts, vectors = equations
     width = vectors.shape[1] + 1
@@ -65,20 +98,37 @@ def condense(equations: Equations) -> Equations:
     starts, sizes = runs(owners[order])
     is_busy = sizes > 2 * width
     quiet = order[np.repeat(~is_busy, sizes)]
-    parts = [Equations(owners[quiet], slots[quiet], targets[quiet], counts[quiet], vectors)]
-    for start, size in zip(starts[is_busy], sizes[is_busy]):
+    kept = Equations(owners[quiet], slots[quiet], targets[quiet], counts[quiet], vectors)
+
+    factors = np.empty((is_busy.sum(), width, width))
+    weights = np.zeros(factors.shape[:2], dtype=np.int64)
+    for place, (start, size) in enumerate(zip(starts[is_busy], sizes[is_busy])):
         rows = order[start : start + size]
-        gram = np.zeros((width, width))
-        for step in slices(size, _VALUES_PER_STEP // width):
-            design = np.column_stack([vectors[slots[rows[step]]], targets[rows[step]]])
-            gram += design.T @ design
-        np.fill_diagonal(gram, gram.diagonal() * (1 + _LIFT) + np.finfo(float).tiny)
-        factor = np.linalg.cholesky(gram).T
-        weights = np.zeros(width, dtype=np.int64)
-        weights[0] = counts[rows].sum()
-        owner, basis = np.full(width, owners[rows[0]]), factor[:, :-1].astype(vectors.dtype)
-        parts.append(Equations(owner, np.arange(width), factor[:, -1], weights, basis))
-    return combine(parts)
+        factors[place] = _gram_root(vectors, slots[rows], targets[rows])
+        weights[place, 0] = counts[rows].sum()
+    factors = factors.reshape(-1, width)
+    condensed = Equations(
+        owners=np.repeat(owners[order[starts[is_busy]]], width),
+        slots=np.arange(len(factors)),
+        targets=factors[:, -1],
+        counts=weights.ravel(),
+        vectors=factors[:, :-1].astype(vectors.dtype),
+    )
+    return combine([kept, condensed])
+
+
+def _gram_root(vectors: np.ndarray, slots: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A square matrix ``R`` with ``R'R = A'A``, where a row of ``A`` is a vector and its target."""
+    width = vectors.shape[1] + 1
+    gram = np.zeros((width, width))
+    for step in slices(len(slots), _VALUES_PER_STEP // width):
+        design = np.concatenate([vectors.take(slots[step], axis=0), targets[step, None]], axis=1)
+        gram += design.T @ design
+    try:
+        return np.linalg.cholesky(gram + np.diag(gram.diagonal() * _LIFT)).T
+    except np.linalg.LinAlgError:
+        strengths, directions = np.linalg.eigh(gram)
+        return np.sqrt(strengths.clip(min=0))[:, None] * directions.T
 
 
 class Accumulator:
@@ -121,7 +171,7 @@ def solve(equations: Equations, penalty: float, background: np.ndarray | None =
         for step in slices(len(alike), _VALUES_PER_STEP // values_each):
             chosen = alike[step]
             rows = order[starts[chosen, None] + np.arange(size)]
-            design = vectors[slots[rows]].astype(np.float64, copy=False)
+            design = vectors.take(slots[rows], axis=0).astype(np.float64, copy=False)
             ridges = penalty * n_ratings[chosen]
             solutions[chosen] = _solve_alike(design, targets[rows, None], ridges, background)
     return owners[order[starts]], n_ratings, solutions

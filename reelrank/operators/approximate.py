@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,19 @@ from reelrank.kernels.cells import cell_centers, nearest, probes_needed
 from reelrank.model import FactorModel
 from reelrank.operators.matching import VectorTable, best_matches
 from reelrank.operators.recommend import LIST_LENGTH, top_lists
+from reelrank.operators.sizes import spread
 from reelrank.operators.windows import top_per_group
 from reelrank.sources.scratch import materialize
 
 _HASH_RANGE = 1 << 40
 _SAMPLES_PER_CELL = 40
-_MIN_SAMPLE = 4_000
+_MIN_SAMPLE = 2_000
+_N_PILOTS = 1_000
+_SIMILAR_USERS = "user_id bigint, rank int, similar_id bigint, similarity double"
 
 
 def shortlisted_lists(
-    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96, n_pilots: int = 1_000
+    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96, n_pilots: int = _N_PILOTS
 ) -> DataFrame:
     """Lists for all users, drawn from only the movies that a pilot group's exact lists hold.
 
@@ -49,7 +53,7 @@ def shortlisted_lists(
 
 
 def similar_users(
-    user_vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.87, cell_size: int = 2_500
+    user_vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.88, cell_size: int = 4_000
 ) -> DataFrame:
     """About the ``k`` nearest other users by cosine. All-zero vectors take no part.
 
@@ -59,36 +63,48 @@ def similar_users(
     spark = user_vectors.sparkSession
     users = VectorTable(user_vectors.where(is_nonzero("features")), "user_id", may_broadcast=False)
     if not users.count:
-        return spark.createDataFrame([], "user_id bigint, rank int, similar_id bigint, similarity double")
+        return spark.createDataFrame([], _SIMILAR_USERS)
+    centers = _centers(users, cell_size, min_members=k + 2)
+    n_probes = _probes(users, centers, k, recall) if len(centers) > 1 else 1
+    shared = spark.sparkContext.broadcast(centers)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = nearest(unit_rows(to_matrix(batch["features"])), shared.value, n_probes)
+            yield batch.append_column("cells", to_lists(cells))
+
+    schema = f"{users.rows.schema.toDDL()}, cells array<int>"
+    filed = materialize(spread(users.rows, "id").mapInArrow(assign, schema))
+    queries = filed.select("id", "features", F.explode("cells").alias("group"))
 
     # Among users with one and the same vector, only the first k + 1 can appear in anyone's list.
-    findable = materialize(top_per_group(users.rows, "features", ["id"], k + 1).drop("rank"))
-    n_findable = findable.count()
-    largest_sample = max(settings.matrix_values(spark) // users.n_factors, _MIN_SAMPLE)
-    n_cells = min(n_findable // cell_size + 1, largest_sample // _SAMPLES_PER_CELL)
-    n_samples = max(n_cells * _SAMPLES_PER_CELL, _MIN_SAMPLE)
-    drawn = _sample(findable, "id", n_samples / n_findable).withColumn("lot", F.hash("id"))
-    sample = unit_rows(to_matrix(drawn.toArrow().sort_by("lot")["features"]))
-
-    centers = spark.sparkContext.broadcast(cell_centers(sample, n_cells, k + 2))
-    n_probes = probes_needed(sample, centers.value, k, recall)
-
-    def in_nearest_cells(vectors: DataFrame, n_cells_each: int) -> DataFrame:
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                units = unit_rows(to_matrix(batch["features"]))
-                cells = nearest(units, centers.value, n_cells_each)
-                yield batch.append_column("cells", to_lists(cells))
-
-        schema = f"{vectors.schema.toDDL()}, cells array<int>"
-        filed = vectors.mapInArrow(assign, schema)
-        return filed.select("id", "features", F.explode("cells").alias("group"))
-
-    members = VectorTable(in_nearest_cells(findable, 1), "id", may_broadcast=False)
-    matches = best_matches(in_nearest_cells(users.rows, n_probes), members, k, neighbors=True)
+    homes = filed.selectExpr("id", "features", "cells[0] AS group", "xxhash64(features) AS taste")
+    findable = materialize(top_per_group(homes, "taste", ["id"], k + 1).drop("taste", "rank"))
+    members = VectorTable(findable, "id", may_broadcast=False)
+    matches = best_matches(queries, members, k, neighbors=True)
     return matches.drop("group").toDF("user_id", "rank", "similar_id", "similarity")
 
 
-def _sample(rows: DataFrame, id_column: str, share: float) -> DataFrame:
+def _centers(users: VectorTable, cell_size: int, min_members: int) -> np.ndarray:
+    """Cell centers from a sample that is no larger than a broadcast matrix may be."""
+    largest_sample = max(settings.matrix_values(users.spark) // users.n_factors, _MIN_SAMPLE)
+    n_cells = min(users.count // cell_size + 1, largest_sample // _SAMPLES_PER_CELL)
+    share = max(n_cells * _SAMPLES_PER_CELL, _MIN_SAMPLE) / users.count
+    drawn = to_matrix(_sample(users.rows, "id", share).toArrow()["features"])
+    sample = np.random.default_rng(0).permutation(np.unique(drawn, axis=0))
+    return cell_centers(unit_rows(sample), n_cells, min_members)
+
+
+def _probes(users: VectorTable, centers: np.ndarray, k: int, recall: float) -> int:
+    """The number of cells to search, as measured on the exact neighbors of a pilot group."""
+    pilots = _sample(users.rows, "id", _N_PILOTS / users.count, purpose="pilots")
+    exact = materialize(best_matches(pilots, users, k, neighbors=True))
+    found = users.rows.toDF("match_id", "neighbor").join(exact, "match_id").join(pilots, "id")
+    pairs = found.select("features", "neighbor").toArrow()
+    return probes_needed(*(unit_rows(to_matrix(side)) for side in pairs.columns), centers, recall)
+
+
+def _sample(rows: DataFrame, id_column: str, share: float, purpose: str = "sample") -> DataFrame:
     """About ``share`` of the rows, chosen by a hash so that every run draws the same ones."""
-    return rows.where(F.pmod(F.xxhash64(id_column, F.lit("sample")), _HASH_RANGE) < share * _HASH_RANGE)
+    lot = F.pmod(F.xxhash64(id_column, F.lit(purpose)), _HASH_RANGE)
+    return rows.where(lot < share * _HASH_RANGE)

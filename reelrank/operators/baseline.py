@@ -13,6 +13,8 @@ from reelrank.operators.profiles import rating_totals
 from reelrank.session import cached
 from reelrank.sources.scratch import materialize
 
+_SWEEPS_PER_JOB = 3
+
 
 def fit_biases(ratings: DataFrame, penalty: float = 0.1, n_sweeps: int = 10) -> DataFrame:
     """``side``, ``id``, ``n_ratings``, ``bias`` and ``overall_mean`` after alternating sweeps.
@@ -28,26 +30,30 @@ def fit_biases(ratings: DataFrame, penalty: float = 0.1, n_sweeps: int = 10) ->
         "user_id", "movie_id", (F.col("rating") - overall_mean).alias("excess")
     )
 
+    bias = F.sum(F.col("excess") - F.col("bias")) / ((1 + penalty) * F.count("*"))
+    offsets = F.count("*").alias("n_ratings"), bias.alias("bias")
+
     # A user has at most one rating per movie. If that many rows fit a task, the ratings are laid
     # out by user once, and a sweep then shuffles nothing but partial sums per movie.
-    is_by_user = n_movies <= settings.rows_per_task(spark)
-    if is_by_user:
+    is_small_catalog = n_movies <= settings.rows_per_task(spark)
+    if is_small_catalog:
         centered = centered.repartition(settings.task_count(spark, n_ratings or 0), "user_id")
 
-    def offsets(with_other_bias: DataFrame, key: str) -> DataFrame:
-        bias = F.sum(F.col("excess") - F.col("bias")) / ((1 + penalty) * F.count("*"))
-        return with_other_bias.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
+    def fit_users(movies: DataFrame) -> DataFrame:
+        if is_small_catalog:
+            return centered.join(F.broadcast(movies), "movie_id").groupBy("user_id").agg(*offsets)
+        return lookup(centered, movies, "movie_id").groupBy("user_id").agg(*offsets)
 
-    def with_user_bias(users: DataFrame | None) -> DataFrame:
-        if users is None:
-            return centered.withColumn("bias", F.lit(0.0))
-        if is_by_user:
-            return centered.join(users.hint("shuffle_hash"), "user_id")
-        return lookup(centered, users, "user_id")
+    def fit_movies(users: DataFrame) -> DataFrame:
+        if is_small_catalog:
+            paired = centered.join(users.hint("shuffle_hash"), "user_id")
+            return paired.groupBy("movie_id").agg(*offsets)
+        return lookup(centered, users, "user_id").groupBy("movie_id").agg(*offsets)
 
-    users = None
     with cached(centered):
-        for _ in range(n_sweeps):
-            movies = materialize(offsets(with_user_bias(users), "movie_id"))
-            users = offsets(lookup(centered, movies, "movie_id"), "user_id")
-    return both_sides(users, movies).withColumn("overall_mean", overall_mean)
+        movies = centered.withColumn("bias", F.lit(0.0)).groupBy("movie_id").agg(*offsets)
+        for n_left in reversed(range(n_sweeps - 1)):
+            movies = fit_movies(fit_users(movies))
+            if n_left % _SWEEPS_PER_JOB == 0:
+                movies = materialize(movies)
+    return both_sides(fit_users(movies), movies).withColumn("overall_mean", overall_mean)

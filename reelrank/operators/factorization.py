@@ -8,23 +8,27 @@ only 32-bit ids, cannot start from given vectors, and sends all ratings of a mov
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import settings
-from reelrank.functions.ratings import finite_ratings
+from reelrank.functions.ratings import finite_ratings, rating_triples
 from reelrank.model import FactorModel, TrainingParams
 from reelrank.operators.joins import lookup
 from reelrank.operators.least_squares import (
     Objective,
-    arrange_by_user,
-    solve_arranged_users,
     solve_movies,
+    solve_user_blocks,
     solve_users,
     sweep_movies,
+    user_blocks,
 )
-from reelrank.operators.matching import VectorTable
+from reelrank.operators.matching import VectorTable, share_vectors
+from reelrank.schemas import RATING_KEY
 from reelrank.session import cached
 from reelrank.sources.scratch import materialize
 
@@ -34,20 +38,23 @@ IMPLICIT_PARAMS = TrainingParams(n_factors=16, n_sweeps=6, penalty=0.05)
 _START_LENGTH = 2.0
 
 
-def fit(ratings: DataFrame, params: TrainingParams = TrainingParams()) -> FactorModel:
-    """Fit a model to the finite ratings. The same seed gives the same model on any cluster."""
-    ratings = finite_ratings(ratings)
-    objective = Objective(params.penalty, precision="float")
-    return _alternate(ratings, _seeded_start(ratings, params), objective, params.n_sweeps)
+def fit(
+    ratings: DataFrame, params: TrainingParams = TrainingParams(), core_share: float = 1.0
+) -> FactorModel:
+    """Fit a model to the finite ratings. The same seed gives the same model on any cluster.
+
+    ``core_share`` is the part of the cluster to plan for when several fits run side by side.
+    """
+    with training_set(ratings, core_share) as data:
+        return data.fit(params)
 
 
 def fit_implicit(
     ratings: DataFrame, params: TrainingParams = IMPLICIT_PARAMS, unrated_weight: float = 0.02
 ) -> FactorModel:
     """Fit a model of who rates what: rated cells aim at one and, weakly, all cells at zero."""
-    interests = finite_ratings(ratings).withColumn("rating", F.lit(1.0))
-    objective = Objective(params.penalty, unrated_weight, precision="float")
-    return _alternate(interests, _seeded_start(interests, params), objective, params.n_sweeps)
+    with training_set(finite_ratings(ratings).withColumn("rating", F.lit(1.0))) as data:
+        return data.fit(params, unrated_weight)
 
 
 def refit(
@@ -57,15 +64,11 @@ def refit(
 
     A movie without an earlier vector starts at zero. The vectors keep their length.
     """
-    ratings = finite_ratings(ratings)
-    zeros = F.array_repeat(F.lit(0.0), movies.n_factors or params.n_factors)
-    start = (
-        ratings.select(F.col("movie_id").alias("id"))
-        .distinct()
-        .join(movies.rows, "id", "left")
-        .select(F.col("id").alias("movie_id"), F.coalesce("features", zeros).alias("features"))
-    )
-    return _alternate(ratings, start, Objective(params.penalty), params.n_sweeps)
+    params = replace(params, n_factors=movies.n_factors or params.n_factors)
+    features = F.coalesce("features", F.array_repeat(F.lit(0.0), params.n_factors))
+    with training_set(ratings) as data:
+        start = data.movie_ids().join(movies.rows, "id", "left").withColumn("features", features)
+        return data.alternate(start, params, Objective(params.penalty))
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, penalty: float) -> FactorModel:
@@ -79,48 +82,72 @@ def fold_in(model: FactorModel, ratings: DataFrame, penalty: float) -> FactorMod
     )
 
 
-def _seeded_start(ratings: DataFrame, params: TrainingParams) -> DataFrame:
-    """A vector of non-negative hash values for each rated movie."""
-    resolution = 1 << 24
-    scale = _START_LENGTH * math.sqrt(3 / params.n_factors) / resolution
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(params.n_factors)),
-        lambda factor: F.pmod(F.xxhash64(F.lit(params.seed), "movie_id", factor), resolution) * scale,
-    )
-    return ratings.select("movie_id").distinct().withColumn("features", features)
-
-
-def _alternate(
-    ratings: DataFrame, start: DataFrame, objective: Objective, n_sweeps: int
-) -> FactorModel:
-    movies = VectorTable(start, "movie_id")
-    if movies.fits_in_memory:
-        return _alternate_with_broadcast(ratings, movies, objective, n_sweeps)
-
-    ratings = materialize(ratings.select("user_id", "movie_id", "rating"))
-    for _ in range(n_sweeps):
-        user_rows = materialize(solve_users(ratings, movies, objective))
-        movie_rows = materialize(solve_movies(ratings, user_rows, objective))
-        movies = VectorTable(movie_rows, "movie_id", may_broadcast=False)
-    return FactorModel(user_rows, movie_rows)
-
-
-def _alternate_with_broadcast(
-    ratings: DataFrame, start: VectorTable, objective: Objective, n_sweeps: int
-) -> FactorModel:
-    """Sweep with the ratings staying in place and only the small catalog going back and forth.
-
-    Each sweep is one job that starts from the cached ratings, so no lineage builds up.
-    """
-    spark = ratings.sparkSession
-    n_tasks = settings.task_count(spark, ratings.count())
-    n_blocks = max(min(n_tasks, start.count), 1)
-    movies = start.shared
-    with cached(arrange_by_user(ratings, n_tasks)) as by_user:
+@contextmanager
+def training_set(ratings: DataFrame, core_share: float = 1.0) -> Iterator[TrainingSet]:
+    """Lay out the finite ratings once for any number of fits inside the block."""
+    ratings = rating_triples(ratings)
+    n_movies, n_ratings = ratings.agg(F.count_distinct("movie_id"), F.count("*")).first()
+    n_tasks = settings.task_count(ratings.sparkSession, n_ratings, core_share)
+    with cached(user_blocks(ratings, n_tasks)) as blocks:
+        yield TrainingSet(ratings, blocks, n_movies, n_tasks)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Ratings as rows and, computed only if the catalog fits in memory, as cached user blocks."""
+
+    ratings: DataFrame
+    blocks: DataFrame
+    n_movies: int
+    n_tasks: int
+
+    def movie_ids(self) -> DataFrame:
+        """The ``id`` of each rated movie."""
+        return self.ratings.select(F.col("movie_id").alias("id")).distinct()
+
+    def fit(self, params: TrainingParams, unrated_weight: float = 0.0) -> FactorModel:
+        """Fit from movie vectors of non-negative hash values."""
+        n_steps = 1 << 24
+        step = _START_LENGTH * math.sqrt(3 / params.n_factors) / n_steps
+        features = F.transform(
+            F.sequence(F.lit(1), F.lit(params.n_factors)),
+            lambda factor: step * F.pmod(F.xxhash64(F.lit(params.seed), "id", factor), n_steps),
+        )
+        start = self.movie_ids().withColumn("features", features.cast("array<float>"))
+        return self.alternate(start, params, Objective(params.penalty, unrated_weight, "float"))
+
+    def alternate(
+        self, start: DataFrame, params: TrainingParams, objective: Objective
+    ) -> FactorModel:
+        """Run the sweeps from the ``id`` and ``features`` of all rated movies."""
+        if self.n_movies * params.n_factors <= settings.matrix_values(start.sparkSession):
+            return self._sweep_with_broadcasts(start, params.n_sweeps, objective)
+        return self._sweep_with_joins(start, params.n_sweeps, objective)
+
+    def _sweep_with_broadcasts(
+        self, start: DataFrame, n_sweeps: int, objective: Objective
+    ) -> FactorModel:
+        """The ratings stay in place and only the small catalog goes back and forth.
+
+        Each sweep is one job that starts from the cached blocks, so no lineage builds up.
+        """
+        n_solvers = max(min(self.n_tasks, self.n_movies), 1)
+        movies = share_vectors(start)
         for _ in range(n_sweeps - 1):
-            solved = sweep_movies(by_user, movies, objective, n_blocks)
-            table = solved.select(F.col("movie_id").alias("id"), "features").toArrow()
-            movies.destroy()
-            movies = spark.sparkContext.broadcast(table.sort_by("id"))
-        last = materialize(sweep_movies(by_user, movies, objective, n_blocks))
-    return FactorModel(solve_arranged_users(by_user, movies, objective), last)
+            solved = sweep_movies(self.blocks, movies, objective, n_solvers)
+            outdated, movies = movies, share_vectors(solved.withColumnRenamed("movie_id", "id"))
+            outdated.destroy()
+        last = materialize(sweep_movies(self.blocks, movies, objective, n_solvers))
+        return FactorModel(solve_user_blocks(self.blocks, movies, objective), last)
+
+    def _sweep_with_joins(
+        self, start: DataFrame, n_sweeps: int, objective: Objective
+    ) -> FactorModel:
+        """Neither side has to fit in memory. Writing each side out cuts the lineage."""
+        ratings = materialize(self.ratings.repartition(self.n_tasks, *RATING_KEY))
+        movies = materialize(start.withColumnRenamed("id", "movie_id"))
+        for _ in range(n_sweeps):
+            catalog = VectorTable(movies, "movie_id", may_broadcast=False)
+            users = materialize(solve_users(ratings, catalog, objective))
+            movies = materialize(solve_movies(ratings, users, objective))
+        return FactorModel(users, movies)

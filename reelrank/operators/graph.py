@@ -115,7 +115,8 @@ def _roots(links: DataFrame, depth: int = 0) -> DataFrame:
         .groupBy(F.col("end").alias("node"))
         .agg(F.min_by("near", F.xxhash64("near", F.lit(depth))).alias("head"))
     )
-    contracted = lookup(lookup(links, merged_into, "node"), merged_into.toDF("other", "tail"), "other")
+    contracted = lookup(links, merged_into, "node")
+    contracted = lookup(contracted, merged_into.toDF("other", "tail"), "other")
     roots = _roots(contracted.selectExpr("head AS node", "tail AS other"), depth + 1)
     return materialize(lookup(merged_into, roots.toDF("head", "root"), "head").drop("head"))
 

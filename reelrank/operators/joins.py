@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import settings
+from reelrank.operators.sizes import estimated_bytes, has_fixed_width, is_scan, measured_bytes
 from reelrank.sources.scratch import materialize
 
+# A table needs no measuring if it would fit even at this many times its estimated size.
+_SLACK_FOR_NUMBERS = 16
+_SLACK_FOR_TEXT_AND_ARRAYS = 256
+
 _MAX_SALTED_KEYS = 100_000
 _SAMPLES_PER_TASK = 100
 
@@ -19,19 +24,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    The table is broadcast if its size is within the limit. When the planner cannot show that, the
-    table is written out and measured. One that really is too large gets a salted shuffle join.
+    The table is broadcast if its size in memory is within the limit. Estimates from compressed
+    files can be far too low, so any table that is not plainly tiny is measured first. One that is
+    too large gets a salted shuffle join.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     limit = settings.broadcast_bytes(facts.sparkSession)
-    plan = _plan_of(table)
-    if plan.stats().sizeInBytes() > limit and plan.children().nonEmpty():
-        table = materialize(table)
-        plan = _plan_of(table)
-    if plan.stats().sizeInBytes() <= limit:
-        return facts.join(F.broadcast(table), keys, how)
-    return _salted_join(facts, table, keys, how)
+    slack = _SLACK_FOR_NUMBERS if has_fixed_width(table) else _SLACK_FOR_TEXT_AND_ARRAYS
+    if estimated_bytes(table) * slack > limit:
+        table = table if is_scan(table) else materialize(table)
+        if measured_bytes(table) > limit:
+            return _salted_join(facts, table, keys, how)
+    return facts.join(F.broadcast(table), keys, how)
 
 
 def matching_rows(table: DataFrame, probes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,10 +49,6 @@ def matching_rows(table: DataFrame, probes: DataFrame, key: Sequence[str]) -> Da
     return table.join(probes.select(*key), list(key), "left_semi")
 
 
-def _plan_of(table: DataFrame):
-    return table._jdf.queryExecution().optimizedPlan()
-
-
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over as many tasks as it needs; other keys are joined as usual."""
     per_task = settings.rows_per_task(facts.sparkSession)
@@ -67,4 +69,4 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
         side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_n_salts")
         for side, salt in ((facts, one_salt), (table, every_salt))
     )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,13 +1,13 @@
 """The best vectors for one side of the rating matrix, given those of the other side.
 
 Tasks turn their share of the ratings into equations, condense those of any busy user or movie,
-and send one packed message to each block of unknowns. A movie with a third of all ratings thus
+and send one packed message to each solving task. A movie with a third of all ratings thus
 reaches its solver as a few rows per task rather than as all of its ratings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,11 @@ from reelrank.kernels import ridge
 from reelrank.kernels.arrays import blocks_of, groups_of, to_lists, to_matrix
 from reelrank.operators.joins import lookup
 from reelrank.operators.matching import VectorTable
+from reelrank.operators.sizes import spread
 
 Batches = Iterator[pa.RecordBatch]
 
-_MESSAGES = "block int, is_gram boolean, payload binary"
+_MESSAGES = "solver int, is_gram boolean, payload binary"
 _GOLDEN_RATIO_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,7 +63,7 @@ def solve_users(ratings: DataFrame, movies: VectorTable, objective: Objective) -
     if not movies.fits_in_memory:
         return _solve_by_join(ratings, "user_id", movie_rows, "movie_id", objective)
     known = ratings.join(F.broadcast(movie_rows.select("movie_id")), "movie_id", "left_semi")
-    return solve_arranged_users(arrange_by_user(known), movies.shared, objective)
+    return solve_user_blocks(user_blocks(known), movies.shared, objective)
 
 
 def solve_movies(ratings: DataFrame, users: DataFrame, objective: Objective) -> DataFrame:
@@ -70,51 +71,51 @@ def solve_movies(ratings: DataFrame, users: DataFrame, objective: Objective) ->
     return _solve_by_join(ratings, "movie_id", users, "user_id", objective)
 
 
-def arrange_by_user(ratings: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Ratings partitioned and sorted by user.
+def user_blocks(ratings: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """The ratings packed into bounded blocks, one per row, that each hold whole users.
 
     Meant for ratings of a catalog that fits in memory: a user rates a movie at most once, so no
-    user has more rows than that catalog.
+    user has more ratings than that catalog has movies.
     """
-    triples = ratings.select("user_id", "movie_id", "rating")
-    by_user = triples.repartition(n_tasks, "user_id") if n_tasks else triples.repartition("user_id")
-    return by_user.sortWithinPartitions("user_id", "movie_id")
+    columns = ["user_id", "movie_id", "rating"]
+    block_size = settings.rows_per_task(ratings.sparkSession)
 
+    def pack(batches: Batches) -> Batches:
+        for rows in blocks_of(batches, block_size, keep_together="user_id"):
+            block = ridge.index_ratings(*(rows[name].to_numpy() for name in columns))
+            yield pa.record_batch({"ratings": [ridge.pack(block)]})
 
-def solve_arranged_users(by_user: DataFrame, movies: Broadcast, objective: Objective) -> DataFrame:
-    """User vectors from :func:`arrange_by_user` and broadcast movie vectors, without a shuffle."""
-    block_size = settings.rows_per_task(by_user.sparkSession)
+    rows = ratings.select(*columns)
+    by_user = rows.repartition(n_tasks, "user_id") if n_tasks else spread(rows, "user_id")
+    return by_user.sortWithinPartitions("user_id", "movie_id").mapInArrow(pack, "ratings binary")
+
+
+def solve_user_blocks(blocks: DataFrame, movies: Broadcast, objective: Objective) -> DataFrame:
+    """User vectors from :func:`user_blocks` and broadcast movie vectors, without a shuffle."""
 
     def run(batches: Batches) -> Batches:
-        for _, solved in _user_solutions(batches, movies.value, objective, block_size):
+        for _, solved in _user_solutions(batches, movies.value, objective):
             yield _vector_batch("user_id", solved, objective)
 
-    return by_user.mapInArrow(run, objective.schema("user_id"))
+    return blocks.mapInArrow(run, objective.schema("user_id"))
 
 
 def sweep_movies(
-    by_user: DataFrame, movies: Broadcast, objective: Objective, n_blocks: int
+    blocks: DataFrame, movies: Broadcast, objective: Objective, n_solvers: int
 ) -> DataFrame:
     """The movie vectors that follow from the user vectors that follow from ``movies``.
 
     The user vectors never become a table: the task that solves them hands them straight on.
     """
-    block_size = settings.rows_per_task(by_user.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        for block, solved in _user_solutions(batches, movies.value, objective, block_size):
-            _, n_ratings, users = solved
-            equations = ridge.from_ratings(
-                block["movie_id"].to_numpy(),
-                np.repeat(np.arange(len(users)), n_ratings),
-                block["rating"].to_numpy(),
-                users.astype(objective.dtype),
-            )
-            yield from _equation_messages(equations, n_blocks)
+        for block, (_, _, users) in _user_solutions(batches, movies.value, objective):
+            equations = ridge.movie_equations(block, users.astype(objective.dtype))
+            yield from _equation_messages(equations, n_solvers)
             if objective.unrated_weight:
-                yield _gram_messages(users, n_blocks)
+                yield _gram_messages(users, n_solvers)
 
-    return _solve_messages(by_user.mapInArrow(run, _MESSAGES), "movie_id", objective, n_blocks)
+    return _solve_messages(blocks.mapInArrow(run, _MESSAGES), "movie_id", objective, n_solvers)
 
 
 def _solve_by_join(
@@ -122,7 +123,7 @@ def _solve_by_join(
 ) -> DataFrame:
     """Solve one side when the other may be of any size: each rating is joined to its vector."""
     spark = ratings.sparkSession
-    n_blocks = settings.task_count(spark, ratings.count())
+    n_solvers = settings.task_count(spark, ratings.count())
     block_size = max(settings.rows_per_task(spark) // 5, 1)
 
     def equations_of(batches: Batches) -> Batches:
@@ -133,21 +134,21 @@ def _solve_by_join(
                 block["rating"].to_numpy(),
                 to_matrix(block["features"]).astype(objective.dtype),
             )
-            yield from _equation_messages(equations, n_blocks)
+            yield from _equation_messages(equations, n_solvers)
 
     def grams_of(batches: Batches) -> Batches:
         for block in blocks_of(batches, block_size):
-            yield _gram_messages(to_matrix(block["features"]), n_blocks)
+            yield _gram_messages(to_matrix(block["features"]), n_solvers)
 
     rated = lookup(ratings.select(own_id, fixed_id, "rating"), fixed, fixed_id)
     messages = rated.select(own_id, "rating", "features").mapInArrow(equations_of, _MESSAGES)
     if objective.unrated_weight:
         messages = messages.unionByName(fixed.select("features").mapInArrow(grams_of, _MESSAGES))
-    return _solve_messages(messages, own_id, objective, n_blocks)
+    return _solve_messages(messages, own_id, objective, n_solvers)
 
 
 def _solve_messages(
-    messages: DataFrame, id_column: str, objective: Objective, n_blocks: int
+    messages: DataFrame, id_column: str, objective: Objective, n_solvers: int
 ) -> DataFrame:
     max_rows = settings.rows_per_task(messages.sparkSession)
 
@@ -162,21 +163,18 @@ def _solve_messages(
         if received:
             yield _vector_batch(id_column, _solve(received.total(), gram, objective), objective)
 
-    return messages.repartitionById(n_blocks, "block").mapInArrow(run, objective.schema(id_column))
+    delivered = messages.repartitionById(n_solvers, "solver")
+    return delivered.mapInArrow(run, objective.schema(id_column))
 
 
 def _user_solutions(
-    batches: Batches, movies: pa.Table, objective: Objective, block_size: int
-) -> Iterator[tuple[pa.Table, ridge.Solutions]]:
+    batches: Batches, movies: pa.Table, objective: Objective
+) -> Iterator[tuple[ridge.RatingBlock, ridge.Solutions]]:
     ids, matrix = movies["id"].to_numpy(), to_matrix(movies["features"])
     gram = matrix.T @ matrix if objective.unrated_weight else 0.0
-    for block in blocks_of(batches, block_size, keep_together="user_id"):
-        equations = ridge.from_ratings(
-            block["user_id"].to_numpy(),
-            np.searchsorted(ids, block["movie_id"].to_numpy()),
-            block["rating"].to_numpy(),
-            matrix,
-        )
+    for packed in (value for batch in batches for value in batch["ratings"]):
+        block = ridge.RatingBlock(*ridge.unpack(packed.as_py()))
+        equations = ridge.user_equations(block, matrix[np.searchsorted(ids, block.movie_ids)])
         yield block, _solve(equations, gram, objective)
 
 
@@ -187,24 +185,24 @@ def _solve(
     return ridge.solve(equations, objective.penalty, background)
 
 
-def _equation_messages(equations: ridge.Equations, n_blocks: int) -> Batches:
+def _equation_messages(equations: ridge.Equations, n_solvers: int) -> Batches:
     condensed = ridge.condense(equations)
     hashes = (condensed.owners.view(np.uint64) * _GOLDEN_RATIO_HASH) >> np.uint64(32)
-    for block, rows in groups_of(hashes % np.uint64(n_blocks)):
-        yield _message_batch([block], False, ridge.pack(ridge.select(condensed, rows)))
+    for solver, rows in groups_of(hashes % np.uint64(n_solvers)):
+        yield _message_batch([solver], False, ridge.pack(ridge.select(condensed, rows)))
 
 
-def _gram_messages(vectors: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+def _gram_messages(vectors: np.ndarray, n_solvers: int) -> pa.RecordBatch:
     """Tell every block the sum of these vectors' outer products."""
-    return _message_batch(range(n_blocks), True, ridge.pack([vectors.T @ vectors]))
+    return _message_batch(range(n_solvers), True, ridge.pack([vectors.T @ vectors]))
 
 
-def _message_batch(blocks: range | list[int], is_gram: bool, payload: bytes) -> pa.RecordBatch:
+def _message_batch(solvers: Sequence[int], is_gram: bool, payload: bytes) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "block": np.array(blocks, dtype=np.int32),
-            "is_gram": [is_gram] * len(blocks),
-            "payload": pa.array([payload] * len(blocks), pa.binary()),
+            "solver": np.array(solvers, dtype=np.int32),
+            "is_gram": [is_gram] * len(solvers),
+            "payload": pa.array([payload] * len(solvers), pa.binary()),
         }
     )
 

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from reelrank import settings
 from reelrank.functions.numbers import is_finite
-from reelrank.functions.ratings import Holdout, finite_ratings, is_like
+from reelrank.functions.ratings import finite_ratings, is_like
 from reelrank.kernels.arrays import to_matrix, unnest
 from reelrank.kernels.ranking import Candidates
 from reelrank.model import FactorModel
+from reelrank.operators.catalog import movie_genres
+from reelrank.operators.holdout import Holdout
 from reelrank.operators.matching import scan
 from reelrank.operators.recommend import LIST_LENGTH, as_marks, top_lists
 from reelrank.operators.roc import roc_area, score_levels
 from reelrank.schemas import RATING_KEY
+from reelrank.sources.scratch import materialize
 
 
 def list_metrics(
@@ -121,7 +124,7 @@ def sampled_grid_auc(
 
     n_lots = max(n_negative // n_samples, 1)
     users, movies = (
-        side.select(key, F.pmod(F.xxhash64(F.lit(f"{holdout.seed}{key}"), key), n_lots).alias("lot"))
+        side.select(key, F.pmod(F.xxhash64(F.lit(key), key), n_lots).alias("lot"))
         for side, key in ((model.users, "user_id"), (model.movies, "movie_id"))
     )
     drawn = users.join(movies, "lot").join(ratings, RATING_KEY, "left_anti")
@@ -156,3 +159,48 @@ def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> Da
         .join(popularity, "movie_id", "left")
         .fillna(0, ["n_lists", "n_already_rated", "slot_share", "n_ratings"])
     )
+
+
+def genre_balance(lists: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each genre's share of list entries beside its share of likes, and their ratio as ``lift``.
+
+    A movie counts fully for each of its genres, so the shares need not add up to one.
+    """
+    events = lists.select("movie_id", F.lit(True).alias("is_entry")).union(
+        ratings.where(is_like()).select("movie_id", F.lit(False))
+    )
+    per_movie = materialize(
+        events.groupBy("movie_id").agg(
+            F.count_if("is_entry").alias("n_entries"),
+            F.count_if(~F.col("is_entry")).alias("n_likes"),
+        )
+    )
+    sums = F.sum("n_entries").alias("n_entries"), F.sum("n_likes").alias("n_likes")
+    totals = per_movie.agg(*sums).first()
+    return (
+        per_movie.join(movie_genres(movies), "movie_id")
+        .groupBy("genre")
+        .agg(*sums)
+        .withColumn("entry_share", F.col("n_entries") / (totals.n_entries or 1))
+        .withColumn("like_share", F.col("n_likes") / (totals.n_likes or 1))
+        .withColumn("lift", F.try_divide("entry_share", "like_share"))
+    )
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user with both lists: the movies kept, how far they moved, and whether the first is."""
+    both = old.select(*RATING_KEY, F.col("rank").alias("old")).join(
+        new.select(*RATING_KEY, F.col("rank").alias("new")), RATING_KEY, "full"
+    )
+    return (
+        both.groupBy("user_id")
+        .agg(
+            F.count("old").alias("n_old"),
+            F.count("new").alias("n_new"),
+            F.count(F.col("old") + F.col("new")).alias("n_kept"),
+            F.avg(F.abs(F.col("old") - F.col("new"))).alias("mean_shift"),
+            (F.count_if(F.expr("old = 1 AND new = 1")) > 0).alias("same_first"),
+        )
+        .where("n_old > 0 AND n_new > 0")
+        .drop("n_old", "n_new")
+    )

@@ -27,7 +27,9 @@ from reelrank.kernels.arrays import (
 )
 from reelrank.kernels.ranking import NO_CELLS, Candidates
 from reelrank.operators.joins import lookup
+from reelrank.operators.sizes import spread
 from reelrank.operators.windows import top_per_group
+from reelrank.sources.scratch import materialize
 
 Kernel = Callable[[pa.Table, Candidates], pa.Table]
 
@@ -71,10 +73,15 @@ class VectorTable:
 
     @cached_property
     def shared(self) -> Broadcast:
-        """The table in Arrow form, ordered by id, as a broadcast variable."""
+        """The table as a broadcast variable."""
         if not self.fits_in_memory:
             raise ValueError("these vectors are too many to broadcast")
-        return self.spark.sparkContext.broadcast(self.rows.toArrow().sort_by("id"))
+        return share_vectors(self.rows)
+
+
+def share_vectors(rows: DataFrame) -> Broadcast:
+    """Broadcast vectors whose size the caller has checked, as an Arrow table ordered by ``id``."""
+    return rows.sparkSession.sparkContext.broadcast(rows.toArrow().sort_by("id"))
 
 
 def best_matches(
@@ -166,8 +173,7 @@ def _scan_broadcast(
                 if group in options:
                     yield from kernel(rows, options[group]).to_batches()
 
-    # Scoring a query costs far more than moving it, so input splits are too coarse for the work.
-    queries = queries.repartition("id")
+    queries = spread(queries, "id")
     if marks is not None:
         known = F.broadcast(candidates.rows.select(F.col("id").alias("match_id")))
         marked = marks.join(known, "match_id", "left_semi").groupBy("id").agg(_marked_list())
@@ -183,7 +189,7 @@ def _scan_blocks(
     marks: DataFrame | None,
     cosine: bool,
 ) -> DataFrame:
-    """Lay each group out as a grid: a query is copied along its row, a candidate down its column."""
+    """Lay a group out as a grid: queries are copied along its rows, candidates down its columns."""
     group = _group_of(queries)
     queries, options = _with_grid_size(queries, candidates)
     queries = queries.withColumn("row", _own_block("n_rows"))
@@ -218,7 +224,7 @@ def _with_grid_size(queries: DataFrame, candidates: VectorTable) -> tuple[DataFr
         counts = {"n_rows": queries.count(), "n_columns": candidates.count}
         size = {name: F.lit(count // block_size + 1) for name, count in counts.items()}
         return queries.withColumns(size), candidates.rows.withColumns(size)
-    sizes = (
+    sizes = materialize(
         queries.select("group", F.lit(True).alias("is_query"))
         .unionByName(candidates.rows.select("group", F.lit(False).alias("is_query")))
         .groupBy("group")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from reelrank.kernels.graphs import shared_fan_counts
 from reelrank.operators.joins import lookup
 from reelrank.operators.matching import VectorTable, best_matches
 from reelrank.operators.recommend import LIST_COLUMNS, LIST_LENGTH
+from reelrank.operators.sizes import spread
 from reelrank.operators.windows import top_per_group
 from reelrank.schemas import RATING_KEY
 from reelrank.sources.scratch import materialize
@@ -56,15 +58,26 @@ def lists_from_neighbors(
     ratings: DataFrame, neighbors: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Recommend unrated movies, scored by their summed similarity to what the user liked."""
-    likes = ratings.where(is_like()).select(*RATING_KEY)
-    votes = lookup(likes, neighbors.select("movie_id", "other_id", "similarity"), "movie_id")
-    votes = votes.select("user_id", F.col("other_id").alias("movie_id"), "similarity")
-    # A rated pair enters as a vote without a value, which vetoes it within the same aggregation.
+    ballots = materialize(
+        neighbors.groupBy("movie_id").agg(
+            F.collect_list(F.struct("other_id", "similarity")).alias("neighbors")
+        )
+    )
+    rated = ratings.select(*RATING_KEY, is_like().alias("is_liked"))
+    # A user has at most one row per movie. If that many fit a task, a single shuffle of the
+    # ratings by user saves shuffling their far more numerous votes.
+    if rated.select("movie_id").distinct().count() <= settings.rows_per_task(rated.sparkSession):
+        rated = spread(rated, "user_id")
+
+    # Each rating casts a vote without a value for its own movie, which vetoes that movie.
+    veto = F.array(F.struct(F.col("movie_id").alias("other_id"), F.lit(None).alias("similarity")))
+    votes = F.coalesce(F.when(F.col("is_liked"), F.concat("neighbors", veto)), veto)
     scores = (
-        votes.unionByName(ratings.select(*RATING_KEY), allowMissingColumns=True)
+        lookup(rated, ballots, "movie_id", "left")
+        .select("user_id", F.inline(votes).alias("movie_id", "similarity"))
         .groupBy(*RATING_KEY)
-        .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("rated"))
-        .where(~F.col("rated"))
+        .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("vetoed"))
+        .where(~F.col("vetoed"))
     )
     order = [tie_key(F.col("score")).desc(), "movie_id"]
     return top_per_group(scores, "user_id", order, k).select(*LIST_COLUMNS)
@@ -80,29 +93,30 @@ def _shared_fans(likes: DataFrame, n_likes: int) -> DataFrame:
     n_shards = settings.task_count(spark, n_likes)
     cells_per_task = settings.rows_per_task(spark) * _CELLS_PER_ROW
     shard = F.pmod(F.xxhash64("user_id"), n_shards).alias("shard")
-    slices = (
-        likes.groupBy("user_id")
-        .count()
-        .groupBy(shard)
-        .agg(F.ceil(F.sum(F.pow("count", 2) / 2) / cells_per_task).alias("n_slices"))
-    )
+    n_slices = F.ceil(F.sum(F.pow("count", 2) / 2) / cells_per_task).alias("n_slices")
+    slices = likes.groupBy("user_id").count().groupBy(shard).agg(n_slices).toArrow()
+    ends = np.cumsum(slices["n_slices"].to_numpy())
+    plan = spark.createDataFrame(slices.append_column("last_task", pa.array(ends - 1)))
     copies = (
-        lookup(likes.select("*", shard), slices, "shard")
+        lookup(likes.select("*", shard), plan, "shard")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .withColumn("is_own", F.pmod(F.xxhash64("movie_id"), "n_slices") == F.col("slice"))
-        .drop("n_slices")
+        .select(
+            *RATING_KEY,
+            (F.pmod(F.xxhash64("movie_id"), "n_slices") == F.col("slice")).alias("is_own"),
+            (F.col("last_task") - F.col("slice")).cast("int").alias("task"),
+        )
     )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.Table.from_batches(list(batches))
-        columns = (block[name].to_numpy() for name in ("user_id", "movie_id", "is_own"))
-        for sums in shared_fan_counts(*columns):
-            yield pa.record_batch(list(sums), names=["low", "high", "n_both"])
+        if received := list(batches):
+            columns = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+            for sums in shared_fan_counts(*columns):
+                yield pa.record_batch(list(sums), names=["low", "high", "n_both"])
 
     return (
-        copies.repartition(2 * n_shards, "shard", "slice")
-        .groupBy("shard", "slice")
-        .applyInArrow(multiply, "low bigint, high bigint, n_both bigint")
+        copies.repartitionById(int(ends.max(initial=1)), "task")
+        .drop("task")
+        .mapInArrow(multiply, "low bigint, high bigint, n_both bigint")
         .groupBy("low", "high")
         .agg(F.sum("n_both").alias("n_both"))
     )

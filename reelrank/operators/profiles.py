@@ -25,11 +25,11 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
     The ratings shrink to a histogram before they are shuffled, and the median is read off its
     running total.
     """
-    known_time = F.when(has_time(), F.col("rated_at"))
+    time = F.when(has_time(), F.col("rated_at"))
     histogram = (
         finite_ratings(ratings)
         .groupBy("movie_id", "rating")
-        .agg(F.count("*").alias("n"), F.min(known_time).alias("since"), F.max(known_time).alias("until"))
+        .agg(F.count("*").alias("n"), F.min(time).alias("since"), F.max(time).alias("until"))
     )
     n, rating, n_ratings = F.col("n"), F.col("rating"), F.col("n_ratings")
     bars = running_sums(histogram, ["rating"], ["movie_id"], n_so_far=n)
@@ -63,14 +63,18 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
     habits = (
         lookup(finite, rating_totals(finite), "movie_id")
         .groupBy("user_id", "rating")
-        .agg(F.count("*").alias("n"), F.sum(offset).alias("lead"), F.count(offset).alias("n_shared"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(offset).alias("offset_sum"),
+            F.count(offset).alias("n_shared"),
+        )
         .groupBy("user_id")
         .agg(
             F.sum(n).alias("n_ratings"),
             (F.sum(n * rating) / F.sum(n)).alias("mean_rating"),
             F.sum(F.when(is_off_scale(), n).otherwise(0)).alias("n_off_scale"),
             (F.max(n) / F.sum(n)).alias("top_value_share"),
-            F.try_divide(F.sum("lead"), F.sum("n_shared")).alias("mean_offset"),
+            F.try_divide(F.sum("offset_sum"), F.sum("n_shared")).alias("mean_offset"),
         )
     )
     return habits.join(_busiest_hours(finite), "user_id", "left").fillna({"max_per_hour": 0})
@@ -83,7 +87,8 @@ def _busiest_hours(ratings: DataFrame) -> DataFrame:
     bounded however much a user rates.
     """
     second = F.col("rated_at")
-    days = F.sequence(floor_div(second - HOUR_SECONDS + 1, DAY_SECONDS), floor_div(second, DAY_SECONDS))
+    earliest_start = second - HOUR_SECONDS + 1
+    days = F.sequence(floor_div(earliest_start, DAY_SECONDS), floor_div(second, DAY_SECONDS))
     in_day = Window.partitionBy("user_id", "day").orderBy(second)
     until_hour_ends, before_hour_starts = (
         F.zeroifnull(F.sum("count").over(in_day.rangeBetween(Window.unboundedPreceding, last)))
@@ -109,7 +114,9 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def genre_charts(ratings: DataFrame, movies: DataFrame, k: int = 10, damping: int = 10) -> DataFrame:
+def genre_charts(
+    ratings: DataFrame, movies: DataFrame, k: int = 10, damping: int = 10
+) -> DataFrame:
     """Each genre's ``k`` best movies, as if each also had ``damping`` ratings of average value."""
     totals = rating_totals(ratings)
     overall_mean = totals.agg(F.sum("rating_sum") / F.sum("n_ratings")).scalar()

@@ -111,7 +111,7 @@ def favorite_genres(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """The ``genre`` in which each user likes the most movies; ties go to the smallest label."""
     likes = ratings.where(is_like()).select("user_id", "movie_id")
     counts = lookup(likes, genres, "movie_id").groupBy("user_id", "genre").count()
-    return top_per_group(counts, "user_id", [F.desc("count"), "genre"], 1).select("user_id", "genre")
+    return top_per_group(counts, "user_id", [F.desc("count"), "genre"], 1).drop("count", "rank")
 
 
 def genre_shelves(
@@ -160,8 +160,8 @@ def with_reasons(lists: DataFrame, catalog: VectorTable, ratings: DataFrame) ->
         "user_id", F.col("movie_id").alias("because_id"), F.col("rating").alias("because_rating")
     )
     pairs = lists.join(likes, "user_id", "left")
-    pairs = lookup(pairs, directed.toDF("movie_id", "listed", "listed_length"), "movie_id", "left")
-    pairs = lookup(pairs, directed.toDF("because_id", "liked", "liked_length"), "because_id", "left")
+    for key, role in (("movie_id", "listed"), ("because_id", "liked")):
+        pairs = lookup(pairs, directed.toDF(key, role, f"{role}_length"), key, "left")
 
     cosine = dot("listed", "liked", catalog.n_factors) / F.expr("listed_length * liked_length")
     similarity = F.col("similarity")

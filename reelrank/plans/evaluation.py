@@ -4,11 +4,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.ratings import Holdout, finite_ratings
 from reelrank.jobs import evaluation
 from reelrank.model import TrainingParams
 from reelrank.operators import accuracy, list_quality, roc
-from reelrank.operators.factorization import fit
+from reelrank.operators.factorization import fit, refit
+from reelrank.operators.holdout import Holdout
+from reelrank.operators.recommend import top_lists
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import JsonLog
 from reelrank.sources.scratch import scratch_path
@@ -20,8 +21,7 @@ _SCORED_PAIRS = ["user_id", "movie_id", "rating", "score"]
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite rating with ``is_test``, true for a repeatable fifth of them."""
-    ratings = finite_ratings(Dataset(spark, data_dir)["ratings"])
-    return ratings.select("user_id", "movie_id", "rating", Holdout().is_test().alias("is_test"))
+    return Holdout().label(Dataset(spark, data_dir)["ratings"])
 
 
 def score_holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def score_holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_holdout_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings with the scores of a model fitted to all other ratings."""
-    ratings, holdout = Dataset(spark, data_dir)["ratings"], Holdout()
-    return fit(holdout.train(ratings)).score(holdout.test(ratings)).select(*_SCORED_PAIRS)
+    training, held_out = Holdout().split(Dataset(spark, data_dir)["ratings"])
+    return fit(training).score(held_out).select(*_SCORED_PAIRS)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def grid_labels_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's exact grid and relevance ROC areas on the held-out ratings."""
     data = Dataset(spark, data_dir)
-    return roc.holdout_areas(data.saved_model(), data["ratings"], Holdout())
+    return roc.holdout_areas(data.saved_model(), data["ratings"], Holdout().test(data["ratings"]))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +123,18 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which movies the saved model pushes and which it never shows, beside their popularity."""
     data = Dataset(spark, data_dir)
     return list_quality.exposure(data.saved_model(), data["ratings"])
+
+
+def recommendation_genre_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres the saved model shows more or less often than people actually like them."""
+    data = Dataset(spark, data_dir)
+    lists = top_lists(data["user_factors"], data.catalog())
+    return list_quality.genre_balance(lists, data["ratings"], data["movies"])
+
+
+def list_churn_after_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each user's top ten would survive a warm refit, to see before releasing one."""
+    data = Dataset(spark, data_dir)
+    saved = data.saved_model()
+    refitted = refit(data["ratings"], saved.catalog)
+    return list_quality.list_changes(*(top_lists(m.users, m.catalog) for m in (saved, refitted)))

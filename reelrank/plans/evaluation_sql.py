@@ -1,6 +1,6 @@
 """What the queries of :mod:`reelrank.plans.evaluation` return, where SQL can state it."""
 
-from reelrank.plans.shared_sql import CELLS, FINITE, LIST_RANK, LISTS, SCORED
+from reelrank.plans.shared_sql import CELLS, FINITE, GENRES, LIST_RANK, LISTS, SCORED
 
 HOLDOUT_SPLIT = f"WITH {FINITE} SELECT user_id, movie_id, rating, is_test FROM finite"
 
@@ -125,3 +125,17 @@ FROM movie_factors m LEFT JOIN lists l ON l.movie_id = m.movie_id
      LEFT JOIN ratings r ON r.user_id = l.user_id AND r.movie_id = l.movie_id
 GROUP BY m.movie_id
 """
+
+RECOMMENDATION_GENRE_BALANCE = f"""
+WITH {LISTS}, {FINITE}, {GENRES},
+events AS (
+    SELECT movie_id, true AS listed FROM lists
+    UNION ALL SELECT movie_id, false FROM finite WHERE rating >= 4),
+totals AS (
+    SELECT count(*) FILTER (listed) AS all_entries, count(*) FILTER (NOT listed) AS all_likes
+    FROM events)
+SELECT genre, count(*) FILTER (listed) AS n_entries, count(*) FILTER (NOT listed) AS n_likes,
+       n_entries / greatest(all_entries, 1) AS entry_share,
+       n_likes / greatest(all_likes, 1) AS like_share, entry_share / nullif(like_share, 0) AS lift
+FROM events JOIN genres USING (movie_id), totals GROUP BY genre, all_entries, all_likes
+"""

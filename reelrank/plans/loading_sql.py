@@ -1,6 +1,6 @@
 """What the queries of :mod:`reelrank.plans.loading` return, in DuckDB's SQL."""
 
-from reelrank.plans.shared_sql import DELIVERED_MOVIES, DELIVERED_RATINGS
+from reelrank.plans.shared_sql import DELIVERED_LINKS, DELIVERED_MOVIES, DELIVERED_RATINGS
 
 RATING_KEY_VIOLATIONS = f"""
 WITH {DELIVERED_RATINGS}
@@ -11,6 +11,15 @@ FROM delivered_ratings WHERE status = 'complete'
 GROUP BY user_id, movie_id HAVING count(*) > 1
 """
 
+DELIVERY_FAULTS = f"""
+WITH {DELIVERED_RATINGS}, {DELIVERED_MOVIES}, {DELIVERED_LINKS}
+SELECT table_name, file_name, verdict AS fault, count(*) AS n_lines, min(raw_line) AS example
+FROM (SELECT 'ratings' AS table_name, * FROM delivered_ratings
+      UNION ALL BY NAME SELECT 'movies' AS table_name, * FROM delivered_movies
+      UNION ALL BY NAME SELECT 'links' AS table_name, * FROM delivered_links)
+WHERE status IN ('invalid', 'incomplete') GROUP BY table_name, file_name, fault
+"""
+
 UPSERT_RATING_FILES = f"""
 WITH {DELIVERED_RATINGS},
 latest AS (
@@ -49,7 +58,8 @@ CATALOG_GAPS = """
 SELECT * FROM (
     SELECT movie_id,
            (SELECT count(DISTINCT title) FROM movies m WHERE m.movie_id = i.movie_id) AS n_titles,
-           (SELECT count(DISTINCT imdb_id) FROM links l WHERE l.movie_id = i.movie_id) AS n_imdb_ids,
+           (SELECT count(DISTINCT imdb_id) FROM links l WHERE l.movie_id = i.movie_id)
+               AS n_imdb_ids,
            (SELECT count(*) FROM ratings r WHERE r.movie_id = i.movie_id) AS n_ratings,
            movie_id IN (SELECT movie_id FROM movie_factors) AS in_model
     FROM (SELECT movie_id FROM ratings UNION SELECT movie_id FROM movie_factors) i)

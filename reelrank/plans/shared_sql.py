@@ -45,6 +45,7 @@ def _parsed_lines(name: str, table: str, layout: CsvLayout) -> str:
         f"{parsers[kind](f'fields[{place}]')} AS {column}"
         for place, (column, kind) in enumerate(layout.fields.items(), 1)
     )
+    mistyped = " ".join(f"WHEN {column} IS NULL THEN 'bad_{column}'" for column in layout.fields)
     return f"""
 {name}_fields AS (
     SELECT file_name, raw_line, list_transform(
@@ -52,14 +53,15 @@ def _parsed_lines(name: str, table: str, layout: CsvLayout) -> str:
         lambda f: if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)) AS fields
     FROM {table}),
 {name} AS (
-    SELECT file_name, {typed}, CASE
+    SELECT file_name, raw_line, {typed}, CASE
         WHEN coalesce(raw_line, '') IN ('', '{layout.header}') THEN 'skipped'
-        WHEN NOT regexp_full_match(raw_line, '{field}(,{field})*') THEN 'invalid'
-        WHEN len(fields) > {len(layout.fields)} THEN 'invalid'
+        WHEN NOT regexp_full_match(raw_line, '{field}(,{field})*') THEN 'broken_quoting'
+        WHEN len(fields) > {len(layout.fields)} THEN 'too_many_fields'
         WHEN len(fields) < {len(layout.fields)} THEN 'incomplete'
         WHEN list_has_any(fields, [{markers}]) THEN 'incomplete'
-        WHEN {" OR ".join(f"{column} IS NULL" for column in layout.fields)} THEN 'invalid'
-        ELSE 'complete' END AS status
+        {mistyped}
+        ELSE 'complete' END AS verdict,
+        if(verdict IN ('skipped', 'incomplete', 'complete'), verdict, 'invalid') AS status
     FROM {name}_fields)"""
 
 
@@ -91,7 +93,8 @@ genres AS (
     WHERE genre <> '')"""
 
 CELLS = f"""
-cells AS (SELECT user_id, movie_id, {dot("u", "m")} AS score FROM user_factors u, movie_factors m)"""
+cells AS (
+    SELECT user_id, movie_id, {dot("u", "m")} AS score FROM user_factors u, movie_factors m)"""
 
 LIST_RANK = rank("user_id", "score DESC, movie_id")
 
@@ -112,7 +115,8 @@ typed AS (
            {number("rating")} AS rating, epoch_us(submitted_at) AS posted_us
     FROM submissions),
 posts AS (
-    SELECT * FROM typed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL)"""
+    SELECT * FROM typed
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL)"""
 
 ACCEPTED = f"""{POSTS},
 accepted AS (

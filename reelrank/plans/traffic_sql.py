@@ -91,6 +91,7 @@ counted AS (
     FROM asked WHERE asked_us IS NOT NULL)
 SELECT request_id, c.user_id, n // 100 AS version, n % 100 AS n_pending,
        count(number) AS n_own_pending
-FROM counted c LEFT JOIN replayed r ON r.user_id = c.user_id AND number > n - n % 100 AND number <= n
+FROM counted c
+     LEFT JOIN replayed r ON r.user_id = c.user_id AND number > n - n % 100 AND number <= n
 GROUP BY request_id, c.user_id, n
 """

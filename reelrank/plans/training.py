@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.ratings import Holdout
 from reelrank.jobs import serving, training
 from reelrank.operators.baseline import fit_biases
 from reelrank.operators.factorization import fit_implicit
+from reelrank.operators.holdout import Holdout
 from reelrank.operators.recommend import top_lists
 from reelrank.sources.dataset import Dataset
 
@@ -53,6 +53,6 @@ def implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The held-out ratings are kept away from the fit, so the lists can be checked against them.
     """
-    seen = Holdout().train(Dataset(spark, data_dir)["ratings"])
+    seen, _ = Holdout().split(Dataset(spark, data_dir)["ratings"])
     model = fit_implicit(seen)
     return top_lists(model.users, model.catalog, excluded=seen)

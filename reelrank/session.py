@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_ACTIONS = 6
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -40,15 +42,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def map_concurrently(
-    spark: SparkSession,
-    action: Callable[[Item], Result],
-    items: Iterable[Item],
-    parallelism: int = 3,
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
     The threads inherit the caller's job group, so cancelling it cancels them too.
     """
-    with ThreadPoolExecutor(parallelism) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]

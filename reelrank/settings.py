@@ -23,8 +23,8 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size of a lookup table that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
+    """The largest size in memory of a lookup table that is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def matrix_values(spark: SparkSession) -> int:
@@ -32,8 +32,12 @@ def matrix_values(spark: SparkSession) -> int:
     return int(spark.conf.get(MATRIX_VALUES, "8000000"))
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Tasks for ``n_rows``: enough to bound each one, and one per core if the rows repay it."""
+def task_count(spark: SparkSession, n_rows: int, core_share: float = 1.0) -> int:
+    """Tasks for ``n_rows``: enough to bound each one, and one per core if the rows repay it.
+
+    A job that runs beside others asks for its ``core_share`` only, in fewer and larger tasks.
+    """
     to_fit = math.ceil(n_rows / rows_per_task(spark))
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
-    return max(to_fit, to_fill_cores, 1)
+    n_cores = math.ceil(core_share * spark.sparkContext.defaultParallelism)
+    in_whole_waves = math.ceil(to_fit / n_cores) * n_cores
+    return max(to_fit, min(in_whole_waves, n_rows // _MIN_ROWS_PER_TASK), 1)

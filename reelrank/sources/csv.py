@@ -8,6 +8,7 @@ lines and split into fields by column expressions. No record spans lines.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda te
 _PARTS_FOLDER = "file_name="
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CsvLayout:
     """One kind of file: the table it feeds, its header line, its typed fields and their key."""
 
@@ -100,14 +101,15 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
+    line, part_of = F.col("value"), F.col("part_of")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    whole_name = _unescape(F.substring(parent, len(_PARTS_FOLDER) + 1, F.length(parent)))
-    name = F.when(parent.startswith(_PARTS_FOLDER), whole_name)
-    line = F.col("value")
+    whole_name = _unescape(F.substr(part_of, F.lit(len(_PARTS_FOLDER) + 1)))
+    name = F.when(part_of.startswith(_PARTS_FOLDER), whole_name).otherwise(F.col("file_name"))
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(
-        _unescape(name.otherwise(F.col("_metadata.file_name"))).alias("file_name"),
-        without_return.alias("raw_line"),
+    return (
+        text.select(line, "_metadata.file_name", evaluated_once(part_of=parent))
+        .select(line, evaluated_once(name=name))
+        .select(_unescape(F.col("name")).alias("file_name"), without_return.alias("raw_line"))
     )
 
 
@@ -127,37 +129,44 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     4. ``invalid``: ``bad_<field>``, for the first field that does not have its type;
     5. ``complete``.
     """
-    line = F.col("raw_line")
-    texts = {name: F.col(f"{name}_text") for name in layout.fields}
-    unquoted = {f"{name}_text": _unquote(F.get("fields", i)) for i, name in enumerate(texts)}
-    typed = {name: _PARSERS[kind](texts[name]) for name, kind in layout.fields.items()}
-    parsed = (
-        lines.select("file_name", "raw_line", evaluated_once(fields=_split_fields(line)))
-        .select("*", evaluated_once(**unquoted))
-        .select("*", evaluated_once(**typed))
-    )
+    parsed = lines.select("file_name", "raw_line")
+    for step in _parsing_steps(layout):
+        parsed = parsed.select("*", step)
+    return parsed.select("file_name", "raw_line", *layout.fields, "status", "reason")
+
+
+def complete_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of :func:`parse_lines` that hold a whole, well-typed row."""
+    return parsed.where(F.col("status") == COMPLETE).drop("status", "reason")
+
+
+@cache
+def _parsing_steps(layout: CsvLayout) -> list[Column]:
+    """Columns to add one after the other, each of which uses the earlier ones."""
+    line, fields = F.col("raw_line"), F.col("fields")
+    texts = {name: f"{name}_text" for name in layout.fields}
+    unquoted = {text: _unquote(F.get(fields, i)) for i, text in enumerate(texts.values())}
+    typed = {name: _PARSERS[kind](F.col(texts[name])) for name, kind in layout.fields.items()}
 
     is_skipped = line.isNull() | line.isin("", layout.header)
-    misshapen = F.when(F.col("fields").isNull(), "broken_quoting").when(
-        F.size("fields") > len(layout.fields), "too_many_fields"
-    )
-    is_filled = F.least(*(F.coalesce(~t.isin(*MISSING_MARKERS), F.lit(False)) for t in texts.values()))
-    mistyped = F.coalesce(*(F.when(F.col(name).isNull(), f"bad_{name}") for name in typed))
-    reason = F.when(~is_skipped, F.coalesce(misshapen, F.when(is_filled, mistyped)))
+    too_long = F.size(fields) > len(texts)
+    misshapen = F.when(fields.isNull(), "broken_quoting").when(too_long, "too_many_fields")
+    is_filled = F.expr(" AND ".join(f"{text} NOT IN {MISSING_MARKERS}" for text in unquoted))
+    mistyped = F.coalesce(*(F.when(F.isnull(name), f"bad_{name}") for name in typed))
+    reason = F.when(~is_skipped, F.coalesce(misshapen, F.when(F.col("is_filled"), mistyped)))
     status = (
         F.when(is_skipped, SKIPPED)
-        .when(F.col("reason").isNotNull(), INVALID)
-        .when(is_filled, COMPLETE)
+        .when(F.isnotnull("reason"), INVALID)
+        .when(F.col("is_filled"), COMPLETE)
         .otherwise(INCOMPLETE)
     )
-    return parsed.select("*", evaluated_once(reason=reason)).select(
-        "file_name", "raw_line", *layout.fields, evaluated_once(status=status), "reason"
-    )
-
-
-def complete_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of :func:`parse_lines` that hold a whole, well-typed row."""
-    return parsed.where(F.col("status") == COMPLETE).drop("status", "reason")
+    return [
+        evaluated_once(fields=_split_fields(line)),
+        evaluated_once(**unquoted),
+        evaluated_once(**typed, is_filled=is_filled),
+        evaluated_once(reason=reason),
+        evaluated_once(status=status),
+    ]
 
 
 def _split_fields(line: Column) -> Column:

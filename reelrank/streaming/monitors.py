@@ -70,7 +70,7 @@ def track_trending(
         best = top_per_group(rows, "window_start", [F.desc("n_users"), "movie_id"], k)
         return best.select("window_start", "rank", "movie_id", "n_users")
 
-    def update_charts(commit: Commit, changed: DataFrame) -> None:
+    def update(commit: Commit, changed: DataFrame) -> None:
         charts = commit.write(chart(changed))
         if "trending" in commit:
             touched = charts.rows.where("rank = 1").select("window_start")
@@ -79,7 +79,7 @@ def track_trending(
             charts = chart(contenders.agg(F.max("n_users").alias("n_users")))
         commit.upsert("trending", charts, ["window_start"])
 
-    return apply_batches(counts, store, "trending", update_charts, every=every, output_mode="update")
+    return apply_batches(counts, store, "trending", update, every=every, output_mode="update")
 
 
 def _with_watermark(rows: DataFrame, max_lateness: str | None) -> DataFrame:

@@ -26,7 +26,7 @@ _SUMS = ["user_id", "first_at", "last_at", "n_submissions", "rating_sum"]
 def track_sessions(
     submissions: DataFrame, store: Store, gap_minutes: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``sessions``, open ones included. A longer pause than the gap starts a new one.
+    """Keep the table ``sessions``, open ones included. A pause longer than the gap ends one.
 
     The table ``posts`` holds the rows behind them, to recount distinct movies when a late row
     extends a session or joins two.
@@ -71,7 +71,8 @@ def update_sessions(commit: Commit, posts: DataFrame, gap: int) -> None:
 def _chain(pieces: DataFrame, gap: int) -> DataFrame:
     """Join spans of time that are at most ``gap`` apart. Any new piece voids ``n_movies``."""
     in_order = Window.partitionBy("user_id").orderBy("first_at")
-    reach = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max(F.unix_micros("last_at")).over(earlier)
     is_start = F.coalesce(F.unix_micros("first_at") - reach > gap, F.lit(True))
     return (
         pieces.withColumn("is_start", is_start)

@@ -57,7 +57,7 @@ def best_vectors(
     for own, other, rating in triples:
         if other in fixed:
             rated[own].append((fixed[other], rating))
-    background = unrated_weight * sum(np.outer(v, v) for v in fixed.values()) if unrated_weight else 0
+    background = unrated_weight and unrated_weight * sum(np.outer(v, v) for v in fixed.values())
     solved = {}
     for own, rows in rated.items():
         design, targets = (np.array(column) for column in zip(*rows))
@@ -69,7 +69,8 @@ def best_vectors(
 def solution_rows(side: str, triples: Triples, fixed: Vectors) -> list[tuple]:
     """``best_vectors`` as rows of (side, id, n_ratings, features)."""
     counts = Counter(own for own, other, _ in triples if other in fixed)
-    return [(side, key, counts[key], vector) for key, vector in best_vectors(triples, fixed).items()]
+    solved = best_vectors(triples, fixed)
+    return [(side, key, counts[key], vector) for key, vector in solved.items()]
 
 
 def refreshed_users(data_dir: str) -> list[tuple]:
@@ -84,10 +85,8 @@ def refreshed_users(data_dir: str) -> list[tuple]:
 
 def loss(triples: Triples, users: Vectors, movies: Vectors, penalty: float = 0.1) -> float:
     """The quantity that training minimizes."""
-    return sum(
-        (rating - users[u] @ movies[m]) ** 2 + penalty * (users[u] @ users[u] + movies[m] @ movies[m])
-        for u, m, rating in triples
-    )
+    rated = ((users[user], movies[movie], rating) for user, movie, rating in triples)
+    return sum((rating - x @ y) ** 2 + penalty * (x @ x + y @ y) for x, y, rating in rated)
 
 
 def dot(left: np.ndarray, right: np.ndarray) -> float:

@@ -65,7 +65,9 @@ def registry(spark, tmp_path):
     return ModelRegistry(spark, str(tmp_path / "models"))
 
 
-@pytest.fixture(params=[{}, SMALL_BLOCKS, PARTITIONED_PLANS], ids=["plain", "blocks", "partitioned"])
+@pytest.fixture(
+    params=[{}, SMALL_BLOCKS, PARTITIONED_PLANS], ids=["plain", "blocks", "partitioned"]
+)
 def any_limits(request, spark):
     """Run the test once for each of the plans that the size limits choose between."""
     with configured(spark, request.param):

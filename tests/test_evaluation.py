@@ -7,16 +7,16 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions.ratings import Holdout
 from reelrank.jobs import evaluation
 from reelrank.model import TrainingParams
 from reelrank.operators.factorization import fit
+from reelrank.operators.holdout import Holdout
 from reelrank.plans import evaluation as plans
 from reelrank.plans.reports import approx_distinct_raters
 from reelrank.plans.shared_sql import FINITE, GENRES
+from reelrank.plans.training import warm_start_refit
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.files import JsonLog
 from tests import brute_force
@@ -77,7 +77,8 @@ def test_each_fold_is_measured_on_a_model_of_the_others(spark, awkward, awkward_
     for fold in range(5):
         test = [row for row in triples if 5 * _bucket(*row[:2]) // 65536 == fold]
         scored = _scores(spark, [row for row in triples if row not in test], test)
-        expected.append((fold, len(triples) - len(test), len(test), len(scored), *_measures(scored)))
+        counts = len(triples) - len(test), len(test), len(scored)
+        expected.append((fold, *counts, *_measures(scored)))
     assert_same_rows(evaluation.cross_validate(awkward["ratings"], QUICK), expected)
 
 
@@ -182,3 +183,17 @@ def test_distinct_raters_are_within_five_percent(request, spark, folder):
     rows = rows_of(approx_distinct_raters(spark, data_dir))
     assert {row[:2]: row[2] for row in rows} == Counter(row[:2] for row in memberships)
     assert {row[:2]: row[3] for row in rows} == pytest.approx(n_raters, rel=0.05)
+
+
+def test_list_churn_compares_the_saved_lists_with_those_of_a_warm_refit(spark, awkward_dir):
+    saved = saved_vectors(awkward_dir, "user"), saved_vectors(awkward_dir, "movie")
+    refitted = brute_force.vectors_of(warm_start_refit(spark, awkward_dir))
+    expected = []
+    for user in saved[0].keys() & refitted[0].keys():
+        old, new = (
+            [movie for movie, _ in brute_force.ranked(users[user], movies)]
+            for users, movies in (saved, refitted)
+        )
+        shifts = [abs(old.index(movie) - new.index(movie)) for movie in old if movie in new]
+        expected.append((user, len(shifts), np.mean(shifts) if shifts else None, old[0] == new[0]))
+    assert_same_rows(plans.list_churn_after_refit(spark, awkward_dir), expected)

@@ -30,8 +30,9 @@ def _ranking_problem(seed, n_candidates):
     queries = _troublesome_vectors(rng, 20, n_factors)
     matrix = _troublesome_vectors(rng, n_candidates, n_factors)
     candidates = Candidates(pa.table({"id": np.arange(n_candidates), "features": to_lists(matrix)}))
-    is_banned = rng.random((len(queries), n_candidates)) < rng.choice([0, 0.3, 1], (len(queries), 1))
-    return rng, queries, candidates, is_banned, np.cumsum(queries[:, None] * matrix, axis=2)[:, :, -1]
+    scores = np.cumsum(queries[:, None] * matrix, axis=2)[:, :, -1]
+    is_banned = rng.random(scores.shape) < rng.choice([0, 0.3, 1], (len(queries), 1))
+    return rng, queries, candidates, is_banned, scores
 
 
 @generated
@@ -60,7 +61,8 @@ def test_beaten_candidates_equal_a_full_comparison(seed, n_candidates):
 @given(seeds, st.integers(1, 12))
 def test_condensed_equations_have_the_same_solution(seed, n_factors):
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(size=(30, 2)) @ rng.normal(size=(2, n_factors)) * rng.integers(2, size=n_factors)
+    vectors = rng.normal(size=(30, 2)) @ rng.normal(size=(2, n_factors))
+    vectors *= rng.integers(2, size=n_factors)
     owners, slots, ratings = rng.zipf(1.7, 400), rng.integers(30, size=400), rng.normal(3, 1, 400)
     received = ridge.Accumulator(max_rows=60)
     for part in np.array_split(np.arange(400), 5):
@@ -80,6 +82,17 @@ def test_a_busy_owner_shrinks_to_one_row_per_factor_and_one_more():
     assert (len(condensed.owners), condensed.counts.sum()) == (9, 10_000)
 
 
+@generated
+@given(seeds)
+def test_a_crowd_of_identical_raters_can_be_condensed(seed):
+    vectors = np.random.default_rng(seed).random((1, 100)).astype(np.float32)
+    crowd = np.zeros(20_000, dtype=np.int64)
+    condensed = ridge.condense(ridge.from_ratings(crowd, crowd, crowd + 4.0, vectors))
+    _, _, (solution,) = ridge.solve(condensed, penalty=0.1)
+    expected = brute_force.best_vectors([(0, 0, 4.0)], {0: vectors[0].astype(float)})[0]
+    np.testing.assert_allclose(solution, expected, atol=1e-6)
+
+
 def test_shared_fan_counts_equal_counting_pairs(monkeypatch):
     monkeypatch.setattr(graphs, "_CELLS_PER_STEP", 50)
     likes = np.random.default_rng(0).random((40, 25)) < 0.3

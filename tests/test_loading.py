@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.functions.text import parse_integer, parse_number
 from reelrank.jobs import loading, serving
+from reelrank.jobs.database import export_tables, import_tables, read_table, write_table
 from reelrank.model import TrainingParams
 from reelrank.sources import csv
 from reelrank.sources.database import embedded_database
+from reelrank.sources.store import Store
 from tests.helpers import rows_of
 
 RATINGS = ["1,1,4.0,100", "1,2,2.5,101", "2,1,5.0,102", '"2", 3 ,1e0,103', "3,3,,106", "4,1,3.0"]
-MOVIES = ['1,"Harbor, The",Drama|Mystery', '2,"Say ""Hi"", Bo",Comedy', "3,Été\\,Noir", "4,NA,Drama"]
+MOVIES = ['1,"Harbor, The",Drama|Noir', '2,"Say ""Hi"", Bo",Comedy', "3,Été\\,Noir", "4,NA,Drama"]
 LINKS = ["1,0000101,11", "2,0000102,", "3,0000103,13", "3,0000103,13"]
 STORED = [(1, 1, 4.0, 100), (1, 2, 2.5, 101), (2, 1, 5.0, 102), (2, 3, 1.0, 103)]
 
@@ -46,7 +48,8 @@ def test_number_spellings(spark):
     cases = {
         **dict.fromkeys(["7", "+7", "007", "  7 ", "0" * 5_000 + "7"], (7, 7.0)),
         **dict.fromkeys(["7.", "7.0", "70E-1", ".7e+1"], (None, 7.0)),
-        **dict.fromkeys(["", " ", "1_000", "0x10", "4.5f", "4,5", ".", "٧", "7\n", "\t7"], (None, None)),
+        **dict.fromkeys(["", " ", "1_000", "0x10", "4.5f", "4,5", "."], (None, None)),
+        **dict.fromkeys(["٧", "7\n", "\t7"], (None, None)),
         **dict.fromkeys(["nan", "inf", "-Infinity", "1e999", "9" * 400, None], (None, None)),
         "-2147483648": (-(2**31), -(2.0**31)),
         "2147483648": (None, 2.0**31),
@@ -59,15 +62,16 @@ def test_number_spellings(spark):
 
 
 def test_a_line_takes_the_first_status_that_fits(spark):
-    cases = {
-        **dict.fromkeys([None, "", "movieId,title,genres"], ("skipped", None)),
-        **dict.fromkeys(['1,"open,x', '1,"a"b,x', '1,"a" ,x', 'NA,"'], ("invalid", "broken_quoting")),
-        **dict.fromkeys(["1,a,b,", "1,NA,b,c", '1, "a,b",c'], ("invalid", "too_many_fields")),
-        **dict.fromkeys([" ", "1,a", "1,,b", '1,"",b', '1,"NA",b', "x,None,b"], ("incomplete", None)),
-        **dict.fromkeys(["x,a,b", " ,a,b", '"movieId",title,genres'], ("invalid", "bad_movie_id")),
-        **dict.fromkeys(['1,a"b,c', "1,Na, ", "1, NA,b", '1,"""",b'], ("complete", None)),
-        '1,"' + '"",' * 100_000 + '",b': ("complete", None),
+    examples = {
+        ("skipped", None): [None, "", "movieId,title,genres"],
+        ("invalid", "broken_quoting"): ['1,"open,x', '1,"a"b,x', '1,"a" ,x', 'NA,"'],
+        ("invalid", "too_many_fields"): ["1,a,b,", "1,NA,b,c", '1, "a,b",c'],
+        ("incomplete", None): [" ", "1,a", "1,,b", '1,"",b', '1,"NA",b', "x,None,b"],
+        ("invalid", "bad_movie_id"): ["x,a,b", " ,a,b", '"movieId",title,genres'],
+        ("complete", None): ['1,a"b,c', "1,Na, ", "1, NA,b", '1,"""",b'],
     }
+    examples["complete", None].append('1,"' + '"",' * 100_000 + '",b')
+    cases = {line: verdict for verdict, lines in examples.items() for line in lines}
     lines = spark.createDataFrame([("f", line) for line in cases], schemas.LINES)
     parsed = csv.parse_lines(lines, csv.MOVIES_CSV).select("raw_line", "status", "reason")
     assert {row[0]: row[1:] for row in parsed.collect()} == cases
@@ -94,7 +98,8 @@ def test_reload_replaces_sound_tables_and_can_be_repeated(store, delivery):
             ("ratings", 4, 2, 0, 0, True, 4),
         ]
     assert rows_of(store.read("ratings")) == STORED
-    assert [row[1] for row in rows_of(store.read("movies"))] == ["Harbor, The", 'Say "Hi", Bo', "Été\\"]
+    titles = [row[1] for row in rows_of(store.read("movies"))]
+    assert titles == ["Harbor, The", 'Say "Hi", Bo', "Été\\"]
     assert rows_of(store.read("links")) == [(1, 101, 11), (3, 103, 13), (3, 103, 13)]
 
 
@@ -138,22 +143,24 @@ def test_a_file_delivered_again_appends_nothing(spark, store, write_csv, tmp_pat
 
 def test_upsert_takes_only_newer_ratings_and_only_once(spark, store, delivery, write_csv):
     loading.reload_tables(store, delivery("first"))
-    path = write_csv("new.csv", csv.RATINGS_CSV, ["1,1,1.0,200", "1,2,1.0,101", "5,5,3.0,1", "x,1,1,1"])
+    newer = ["1,1,1.0,200", "1,2,1.0,101", "5,5,3.0,1", "x,1,1,1"]
+    path = write_csv("new.csv", csv.RATINGS_CSV, newer)
     for expected_actions in (["inserted", "kept", "updated"], ["kept"]):
         with store.commit() as commit:
             merged = loading.upsert_rating_lines(commit, csv.read_lines(spark, path))
         assert sorted({row.action for row in merged.collect()}) == expected_actions
         assert rows_of(store.read("ratings")) == [(1, 1, 1.0, 200), *STORED[1:], (5, 5, 3.0, 1)]
-    assert ("x,1,1,1", "bad_user_id") in rows_of(store.read("ratings_quarantine")["raw_line", "reason"])
+    assert ("new.csv", "x,1,1,1", "bad_user_id", 1) in rows_of(store.read("ratings_quarantine"))
 
 
 def test_the_whole_chain_ends_the_same_when_run_again(store, registry, delivery):
     params = TrainingParams(n_factors=3, n_sweeps=2)
     first, second = (
-        rows_of(serving.build_from_files(delivery("first"), store, registry, params)) for _ in range(2)
+        rows_of(serving.build_from_files(delivery("first"), store, registry, params))
+        for _ in range(2)
     )
     assert first == second == rows_of(store.read("titled_lists"))
-    assert sorted(row[:2] for row in first) == [(user, rank) for user in (1, 2) for rank in (1, 2, 3)]
+    assert sorted(row[:2] for row in first) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3)]
     assert {(movie, imdb_id, title) for _, _, movie, imdb_id, _, title in first} == {
         (1, 101, "Harbor, The"),
         (2, None, 'Say "Hi", Bo'),
@@ -164,8 +171,25 @@ def test_the_whole_chain_ends_the_same_when_run_again(store, registry, delivery)
 def test_the_database_table_is_replaced_and_enforces_its_key(spark):
     database = embedded_database(spark, "loading_test")
     ratings = spark.createDataFrame(STORED, schemas.RATINGS)
-    loading.load_ratings_database(database, ratings.withColumn("user_id", F.col("user_id") + 50))
-    loading.load_ratings_database(database, ratings)
+    write_table(database, csv.RATINGS_CSV, ratings.withColumn("user_id", F.col("user_id") + 50))
+    write_table(database, csv.RATINGS_CSV, ratings)
     with pytest.raises(Exception, match="duplicate key"):
         database.append("ratings", ratings.limit(1))
-    assert rows_of(loading.database_snapshot(database)) == [row[:3] for row in STORED]
+    assert rows_of(read_table(database, csv.RATINGS_CSV)) == STORED
+
+
+def test_all_tables_come_back_unchanged_from_the_database(spark, store, delivery):
+    loading.reload_tables(store, delivery("first"))
+    database, copy = embedded_database(spark, "export_test"), Store(spark, f"{store.path}-copy")
+    export_tables(store, database)
+    import_tables(database, copy)
+    for table in ("ratings", "movies", "links"):
+        assert rows_of(copy.read(table)) == rows_of(store.read(table))
+
+
+def test_a_database_table_may_be_named_and_typed_like_the_csv_files(spark):
+    database, schema = embedded_database(spark, "names_test"), "movieId int, imdbId int, tmdbId int"
+    database.reset_table("links", schema)
+    database.append("links", spark.createDataFrame([(1, 101, 11)], schema))
+    links = read_table(database, csv.LINKS_CSV)
+    assert (dict(links.dtypes), rows_of(links)) == (csv.LINKS_CSV.fields, [(1, 101, 11)])

@@ -5,10 +5,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import settings
 from reelrank.functions.vectors import dot
 from reelrank.operators.joins import lookup
 from reelrank.operators.windows import running_maxima, running_sums
 from reelrank.plans import named_queries
+from reelrank.sources.scratch import materialize
 from tests.helpers import PARTITIONED_PLANS, assert_same_rows, configured, rows_of
 
 
@@ -37,6 +39,17 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed):
     assert max(sizes) < sum(sizes) / 6
 
 
+@pytest.mark.parametrize("value", ["repeat('x', {})", "array_repeat(1d, int({} / 8))"])
+def test_lookup_goes_by_size_in_memory_not_on_disk(spark, skewed, capsys, value):
+    def plan_with_rows_of(n_bytes):
+        table = spark.range(500).selectExpr("id AS key", value.format(n_bytes) + " AS value")
+        return _plan(lookup(skewed, materialize(table.coalesce(1)), "key"), capsys)
+
+    with configured(spark, {settings.BROADCAST_BYTES: "200000"}):
+        assert "SortMergeJoin" not in plan_with_rows_of(80)
+        assert "SortMergeJoin" in plan_with_rows_of(800)
+
+
 def test_running_totals_carry_across_ranges(skewed, any_limits):
     rows = skewed.where("key IS NOT NULL")
     ids = sorted((row.id for row in rows.collect()), reverse=True)

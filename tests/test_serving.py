@@ -21,10 +21,10 @@ from tests.helpers import assert_same_rows, rows_of
 
 
 def _model(spark, users, movies):
-    return FactorModel(
-        spark.createDataFrame(list(enumerate(np.array(users, float).tolist(), 1)), schemas.USER_FACTORS),
-        spark.createDataFrame(list(enumerate(np.array(movies, float).tolist(), 1)), schemas.MOVIE_FACTORS),
-    )
+    def side(vectors, schema):
+        return spark.createDataFrame(list(enumerate(np.array(vectors, float).tolist(), 1)), schema)
+
+    return FactorModel(side(users, schemas.USER_FACTORS), side(movies, schemas.MOVIE_FACTORS))
 
 
 def _share_right(lists, owners, others, by_cosine=False):
@@ -186,7 +186,8 @@ def test_taste_segments_are_twenty_compact_groups(request, spark, folder):
     placed = {(tuple(users[user]), cluster) for user, cluster, _, _ in rows}
     assert len(placed) == len({vector for vector, _ in placed})
 
-    matrix, distances = np.array([users[row[0]] for row in rows]), np.array([row[2] for row in rows])
+    matrix = np.array([users[row[0]] for row in rows])
+    distances = np.array([row[2] for row in rows])
     nearest = np.min([np.linalg.norm(matrix - mean, axis=1) for mean in means.values()], axis=0)
     assert np.mean(distances <= nearest + 1e-9) > 0.97
     assert (distances**2).sum() < 0.65 * ((matrix - matrix.mean(axis=0)) ** 2).sum()
@@ -196,5 +197,5 @@ def test_taste_segments_are_twenty_compact_groups(request, spark, folder):
 def test_few_distinct_vectors_each_get_their_own_segment(spark, n_distinct):
     vectors = [[10.0**i, 1.0] for i in range(n_distinct)] * 2
     segments = taste_segments(_model(spark, vectors, []))
-    expected = [(user, (user - 1) % n_distinct + 1, 0.0, None) for user in range(1, len(vectors) + 1)]
+    expected = [(i + 1, i % n_distinct + 1, 0.0, None) for i in range(len(vectors))]
     assert_same_rows(segments, expected)

@@ -29,7 +29,7 @@ QUICK = TrainingParams(n_factors=2, n_sweeps=1)
 NOON = datetime(2025, 1, 1, 12)
 
 STORED = [(1, 1, 4.0, 100), (1, 2, None, 101), (2, 1, 5.0, 102)]
-FIRST_POSTS = [(1, "1", "3", "3.0"), (2, "1", "2", "1.0"), (3, "01", "3", "5"), (4, "abc", "2", "4")]
+FIRST_POSTS = [(1, "1", "3", "3.0"), (2, "1", "2", "1.0"), (3, "01", "3", "5"), (4, "x", "2", "4")]
 LATER_POSTS = [(6, "2", "2", "nan"), (7, "9", "99", "7.5"), (8, "2", "2", "2"), (9, "1", "3", "1")]
 OUTCOMES = [
     (1, 1, 3, 3.0, "accepted"),
@@ -264,9 +264,10 @@ def test_a_late_post_joins_two_sessions(store, posts):
         track_sessions(posts.receive(rows), store).awaitTermination()
         return rows_of(store.read("sessions").drop("rating_sum"))
 
-    apart = [_post(1, 1, 7, 0, "2"), _post(2, 1, 7, 60), _post(3, 1, 7, 90, micros=1), _post(4, 2, 7, 0)]
+    apart = [_post(1, 1, 7, 0, "2"), _post(2, 1, 7, 60), _post(3, 1, 7, 90, micros=1)]
     unchanged = [(1, _at(90, 1), _at(90, 1), 1, 1, 4.0), (2, NOON, NOON, 1, 1, 4.0)]
-    assert sessions(apart) == [(1, NOON, NOON, 1, 1, 2.0), (1, _at(60), _at(60), 1, 1, 4.0), *unchanged]
+    separate = [(1, NOON, NOON, 1, 1, 2.0), (1, _at(60), _at(60), 1, 1, 4.0)]
+    assert sessions([*apart, _post(4, 2, 7, 0)]) == separate + unchanged
     assert sessions([_post(5, 1, 8, 30, "3")]) == [(1, NOON, _at(60), 3, 2, 3.0), *unchanged]
 
 

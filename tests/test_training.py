@@ -8,10 +8,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions.ratings import Holdout, finite_ratings
+from reelrank.functions.ratings import finite_ratings
 from reelrank.jobs import training
 from reelrank.model import FactorModel, TrainingParams
 from reelrank.operators.factorization import fit, fit_implicit, refit
+from reelrank.operators.holdout import Holdout
 from reelrank.plans import training as plans
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.models import ModelRegistry
@@ -34,7 +35,7 @@ def test_default_fit_is_close_to_a_minimum_of_the_loss(spark, site_dir):
     users, movies = vectors_of(result)
     triples = finite_triples(site_dir)
 
-    counts = Counter(("user", u) for u, _, _ in triples) + Counter(("movie", m) for _, m, _ in triples)
+    counts = Counter(node for u, m, _ in triples for node in (("user", u), ("movie", m)))
     assert_same_rows(result.drop("features"), [(*key, n) for key, n in counts.items()])
     assert {len(vector) for vector in [*users.values(), *movies.values()]} == {100}
     for movie, best in best_vectors(flipped(triples), users).items():
@@ -49,16 +50,20 @@ def test_fit_is_at_least_as_good_as_the_stock_estimator(spark, site_dir):
     ratings, triples = finite_ratings(Dataset(spark, site_dir)["ratings"]), finite_triples(site_dir)
     stock = ALS(rank=10, regParam=0.1, userCol="user_id", itemCol="movie_id", seed=1).fit(ratings)
     theirs = FactorModel(
-        stock.userFactors.toDF("user_id", "features"), stock.itemFactors.toDF("movie_id", "features")
+        stock.userFactors.toDF("user_id", "features"),
+        stock.itemFactors.toDF("movie_id", "features"),
     )
     ours = fit(ratings, TrainingParams(n_factors=10))
-    our_loss, their_loss = (brute_force.loss(triples, *vectors_of(m.vectors())) for m in (ours, theirs))
+    our_loss, their_loss = (
+        brute_force.loss(triples, *vectors_of(model.vectors())) for model in (ours, theirs)
+    )
     assert our_loss < 1.01 * their_loss
 
 
 def test_fit_recovers_a_planted_pattern(planted):
-    model = fit(Holdout().train(planted), TrainingParams(n_factors=4))
-    errors = model.score(Holdout().test(planted)).agg(F.max(F.abs(F.expr("score - rating"))))
+    seen, held_out = Holdout().split(planted)
+    model = fit(seen, TrainingParams(n_factors=4))
+    errors = model.score(held_out).agg(F.max(F.abs(F.expr("score - rating"))))
     assert errors.first()[0] < 0.3
 
 
@@ -112,9 +117,11 @@ def test_warm_start_is_exact_under_every_plan(awkward, awkward_dir, any_limits):
 def test_extension_solves_only_newcomers(spark, awkward_dir, any_limits):
     triples = finite_triples(awkward_dir)
     users, movies = saved_vectors(awkward_dir, "user"), saved_vectors(awkward_dir, "movie")
+    of_new_users = [row for row in triples if row[0] not in users]
+    of_new_movies = [row for row in flipped(triples) if row[0] not in movies]
     expected = [
-        *brute_force.solution_rows("user", [t for t in triples if t[0] not in users], movies),
-        *brute_force.solution_rows("movie", flipped([t for t in triples if t[1] not in movies]), users),
+        *brute_force.solution_rows("user", of_new_users, movies),
+        *brute_force.solution_rows("movie", of_new_movies, users),
     ]
     assert_same_rows(plans.extend_saved_model(spark, awkward_dir), expected)
 
@@ -128,7 +135,8 @@ def test_extension_keeps_the_old_vectors_in_the_new_version(awkward):
 
 
 def test_implicit_fit_solves_the_weighted_problem(awkward, awkward_dir, any_limits):
-    users, movies = vectors_of(fit_implicit(awkward["ratings"], QUICK, unrated_weight=0.3).vectors())
+    model = fit_implicit(awkward["ratings"], QUICK, unrated_weight=0.3)
+    users, movies = vectors_of(model.vectors())
     interests = [(movie, user, 1.0) for user, movie, _ in finite_triples(awkward_dir)]
     expected = best_vectors(interests, users, QUICK.penalty, unrated_weight=0.3)
     assert_same_rows(movies.items(), expected.items(), tolerance=1e-4)
@@ -139,8 +147,7 @@ def test_implicit_lists_foresee_held_out_ratings(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     ratings = Dataset(spark, data_dir)["ratings"]
     seen, held_out = (
-        set(rows_of(part(ratings).select(*schemas.RATING_KEY)))
-        for part in (Holdout().train, Holdout().test)
+        set(rows_of(part.select(*schemas.RATING_KEY))) for part in Holdout().split(ratings)
     )
     listed = rows_of(plans.implicit_recommendations(spark, data_dir).select(*schemas.RATING_KEY))
 
