@@ -75,7 +75,7 @@ class FactorModel:
         users = self.users.select("user_id", F.col("features").alias("user_features"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_features"))
         if self.catalog.fits_in_memory:
-            # No user can have more scored pairs than this small catalog has movies.
+            # Both sides of the first join are plain shuffles, so Spark can split a hot user itself.
             paired = pairs.join(users, "user_id", how).join(F.broadcast(movies), "movie_id", how)
         else:
             paired = lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)

@@ -32,11 +32,15 @@ from reelrank.schemas import RATING_KEY
 from reelrank.session import cached
 from reelrank.sources.scratch import materialize
 
-IMPLICIT_PARAMS = TrainingParams(n_factors=16, n_sweeps=6, penalty=0.05)
+# Most users rate only a few movies, and a larger model learns little but noise from so few signs.
+IMPLICIT_PARAMS = TrainingParams(n_factors=6, n_sweeps=6, penalty=0.05)
 
 # Near the length that vectors settle at on a five-point scale, which saves several sweeps.
 _START_LENGTH = 2.0
 
+# The form accepts any finite rating, but one beyond this would overflow the vectors of a model.
+_LARGEST_RATING = 1e30
+
 
 def fit(
     ratings: DataFrame, params: TrainingParams = TrainingParams(), core_share: float = 1.0
@@ -50,7 +54,7 @@ def fit(
 
 
 def fit_implicit(
-    ratings: DataFrame, params: TrainingParams = IMPLICIT_PARAMS, unrated_weight: float = 0.02
+    ratings: DataFrame, params: TrainingParams = IMPLICIT_PARAMS, unrated_weight: float = 0.5
 ) -> FactorModel:
     """Fit a model of who rates what: rated cells aim at one and, weakly, all cells at zero."""
     with training_set(finite_ratings(ratings).withColumn("rating", F.lit(1.0))) as data:
@@ -85,7 +89,8 @@ def fold_in(model: FactorModel, ratings: DataFrame, penalty: float) -> FactorMod
 @contextmanager
 def training_set(ratings: DataFrame, core_share: float = 1.0) -> Iterator[TrainingSet]:
     """Lay out the finite ratings once for any number of fits inside the block."""
-    ratings = rating_triples(ratings)
+    bounded = F.greatest(F.least("rating", F.lit(_LARGEST_RATING)), F.lit(-_LARGEST_RATING))
+    ratings = rating_triples(ratings).withColumn("rating", bounded)
     n_movies, n_ratings = ratings.agg(F.count_distinct("movie_id"), F.count("*")).first()
     n_tasks = settings.task_count(ratings.sparkSession, n_ratings, core_share)
     with cached(user_blocks(ratings, n_tasks)) as blocks:

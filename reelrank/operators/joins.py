@@ -46,7 +46,7 @@ def matching_rows(table: DataFrame, probes: DataFrame, key: Sequence[str]) -> Da
     Narrowing a table this way before an anti or outer join lets Spark broadcast a small batch of
     probes, so that the table is only scanned. The direct join would always shuffle it.
     """
-    return table.join(probes.select(*key), list(key), "left_semi")
+    return table.join(probes.select(*key).distinct(), list(key), "left_semi")
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

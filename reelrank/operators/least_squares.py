@@ -59,10 +59,10 @@ class Objective:
 
 def solve_users(ratings: DataFrame, movies: VectorTable, objective: Objective) -> DataFrame:
     """``user_id``, ``n_ratings`` and ``features`` for every user who rated one of ``movies``."""
-    movie_rows = movies.rows.withColumnRenamed("id", "movie_id")
     if not movies.fits_in_memory:
-        return _solve_by_join(ratings, "user_id", movie_rows, "movie_id", objective)
-    known = ratings.join(F.broadcast(movie_rows.select("movie_id")), "movie_id", "left_semi")
+        fixed = movies.rows.withColumnRenamed("id", "movie_id")
+        return _solve_by_join(ratings, "user_id", fixed, "movie_id", objective)
+    known = ratings.join(F.broadcast(movies.ids("movie_id")), "movie_id", "left_semi")
     return solve_user_blocks(user_blocks(known), movies.shared, objective)
 
 
@@ -193,7 +193,7 @@ def _equation_messages(equations: ridge.Equations, n_solvers: int) -> Batches:
 
 
 def _gram_messages(vectors: np.ndarray, n_solvers: int) -> pa.RecordBatch:
-    """Tell every block the sum of these vectors' outer products."""
+    """Tell every solver the sum of these vectors' outer products."""
     return _message_batch(range(n_solvers), True, ridge.pack([vectors.T @ vectors]))
 
 

@@ -19,7 +19,7 @@ from reelrank.model import FactorModel
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.matching import scan
-from reelrank.operators.recommend import LIST_LENGTH, as_marks, top_lists
+from reelrank.operators.recommend import LIST_LENGTH, as_marks, as_queries, top_lists
 from reelrank.operators.roc import roc_area, score_levels
 from reelrank.schemas import RATING_KEY
 from reelrank.sources.scratch import materialize
@@ -93,9 +93,8 @@ def per_user_auc(model: FactorModel, ratings: DataFrame, holdout: Holdout) -> Da
             F.collect_list("score").alias("held_out_scores"),
         )
     )
-    queries = held_out.join(model.users, "user_id").select(
-        F.col("user_id").alias("id"), "features", "held_out_movies", "held_out_scores"
-    )
+    users = held_out.join(model.users, "user_id")
+    queries = as_queries(users, "held_out_movies", "held_out_scores")
     schema = "user_id bigint, n_positive bigint, n_pairs bigint, wins double"
     return (
         scan(queries, model.catalog, count_wins, schema, marks=as_marks(ratings))
@@ -188,7 +187,7 @@ def genre_balance(lists: DataFrame, ratings: DataFrame, movies: DataFrame) -> Da
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per user with both lists: the movies kept, how far they moved, and whether the first is."""
+    """Per user with both lists: movies kept, their mean shift in rank, and if the first stays."""
     both = old.select(*RATING_KEY, F.col("rank").alias("old")).join(
         new.select(*RATING_KEY, F.col("rank").alias("new")), RATING_KEY, "full"
     )

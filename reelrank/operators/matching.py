@@ -50,6 +50,10 @@ class VectorTable:
         self.rows = rows.select(F.col(id_column).alias("id"), "features", *_group_of(rows))
         self._may_broadcast = may_broadcast
 
+    def ids(self, name: str) -> DataFrame:
+        """The ids alone, in a column of this name."""
+        return self.rows.select(F.col("id").alias(name))
+
     @cached_property
     def _shape(self) -> tuple[int, int]:
         count, n_factors = self.rows.agg(F.count("*"), F.max(F.size("features"))).first()
@@ -106,6 +110,8 @@ def best_matches(
         raise ValueError(f"a list needs at least one place, not {k}")
     if neighbors and excluded is not None:
         raise ValueError("a neighbor search takes no exclusions")
+    group_type = dict(queries.dtypes).get("group")
+    schema = f"{MATCHES}, group {group_type}" if group_type else MATCHES
 
     def kernel(block: pa.Table, options: Candidates) -> pa.Table:
         ids, matrix, banned = block["id"].to_numpy(), to_matrix(block["features"]), NO_CELLS
@@ -117,8 +123,6 @@ def best_matches(
         found = match_table(ids, rows, options.ids[positions], scores)
         return found.append_column("group", block["group"].take(rows)) if group_type else found
 
-    group_type = dict(queries.dtypes).get("group")
-    schema = f"{MATCHES}, group {group_type}" if group_type else MATCHES
     matches = scan(queries, candidates, kernel, schema, marks=excluded, cosine=neighbors)
     return matches if candidates.fits_in_memory else merge_matches(matches, k, decimals)
 
@@ -175,7 +179,7 @@ def _scan_broadcast(
 
     queries = spread(queries, "id")
     if marks is not None:
-        known = F.broadcast(candidates.rows.select(F.col("id").alias("match_id")))
+        known = F.broadcast(candidates.ids("match_id"))
         marked = marks.join(known, "match_id", "left_semi").groupBy("id").agg(_marked_list())
         queries = queries.join(marked, "id", "left")
     return queries.mapInArrow(run, schema)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import TIE_DECIMALS, tie_key
@@ -34,6 +34,7 @@ from reelrank.operators.matching import (
 )
 from reelrank.operators.requests import requesters
 from reelrank.operators.windows import top_per_group
+from reelrank.sources.scratch import materialize
 
 LIST_LENGTH = 10
 LIST_COLUMNS = ["user_id", "rank", "movie_id", "score"]
@@ -49,13 +50,16 @@ def top_lists(
     decimals: int | None = None,
 ) -> DataFrame:
     """The ``k`` best movies for each user vector, outside that user's ``excluded`` pairs."""
-    group = ["group"] if "group" in users.columns else []
-    queries = users.select(F.col("user_id").alias("id"), "features", *group)
     pairs = None if excluded is None else as_marks(excluded)
-    matches = best_matches(queries, catalog, k, excluded=pairs, decimals=decimals)
+    matches = best_matches(as_queries(users), catalog, k, excluded=pairs, decimals=decimals)
     return matches.toDF(*LIST_COLUMNS)
 
 
+def as_queries(users: DataFrame, *others: Column | str) -> DataFrame:
+    """User vectors under the names that :mod:`reelrank.operators.matching` uses."""
+    return users.select(F.col("user_id").alias("id"), "features", *others)
+
+
 def as_marks(pairs: DataFrame) -> DataFrame:
     """User and movie pairs under the names that :mod:`reelrank.operators.matching` uses."""
     return pairs.select(F.col("user_id").alias("id"), F.col("movie_id").alias("match_id"))
@@ -120,10 +124,9 @@ def genre_shelves(
     """Each user's best movies within their favorite ``genre``."""
     genres = movie_genres(movies)
     shelves = model.movies.join(genres, "movie_id").withColumnRenamed("genre", "group")
-    fans = model.users.join(favorite_genres(ratings, genres), "user_id").select(
-        F.col("user_id").alias("id"), "features", F.col("genre").alias("group")
-    )
-    matches = best_matches(fans, VectorTable(shelves, "movie_id"), k)
+    fans = model.users.join(favorite_genres(ratings, genres), "user_id")
+    queries = as_queries(fans, F.col("genre").alias("group"))
+    matches = best_matches(queries, VectorTable(shelves, "movie_id"), k)
     return matches.toDF(*LIST_COLUMNS, "genre")
 
 
@@ -143,7 +146,7 @@ def audiences(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> D
         rows, positions, scores = users.best(movies.matrix, k, rated)
         return match_table(movies.ids, rows, users.ids[positions], scores)
 
-    queries = model.users.select(F.col("user_id").alias("id"), "features")
+    queries = as_queries(model.users)
     nominations = scan(queries, model.catalog, nominate, MATCHES, marks=as_marks(ratings))
     return merge_matches(nominations, k).toDF("movie_id", "rank", "user_id", "score")
 
@@ -159,7 +162,13 @@ def with_reasons(lists: DataFrame, catalog: VectorTable, ratings: DataFrame) ->
     likes = ratings.where(is_like()).select(
         "user_id", F.col("movie_id").alias("because_id"), F.col("rating").alias("because_rating")
     )
-    pairs = lists.join(likes, "user_id", "left")
+    likes = lookup(likes, catalog.ids("because_id"), "because_id", "left_semi")
+    if catalog.fits_in_memory:
+        pairs = lists.join(likes, "user_id", "left")
+    else:
+        # Only a large catalog lets one user have more likes than a task should get.
+        lists = materialize(lists)
+        pairs = lookup(likes, lists, "user_id").unionByName(lists, allowMissingColumns=True)
     for key, role in (("movie_id", "listed"), ("because_id", "liked")):
         pairs = lookup(pairs, directed.toDF(key, role, f"{role}_length"), key, "left")
 
@@ -184,36 +193,39 @@ def diverse_lists(model: FactorModel, k: int = LIST_LENGTH, n_options: int = 50)
     the plain score, so it may rise down the list.
     """
 
-    def rerank(
-        ids: np.ndarray, scores: np.ndarray, slots: np.ndarray, movies: tuple[np.ndarray, ...]
-    ) -> pa.Table:
-        movie_ids, matrix = movies
-        scores, slots = scores.reshape(len(ids), -1), slots.reshape(len(ids), -1)
-        by_id = np.argsort(slots, axis=1)
-        scores, slots = (np.take_along_axis(cells, by_id, axis=1) for cells in (scores, slots))
-        picks = pick_diverse(scores, slots, unit_rows(matrix), k, TIE_DECIMALS)
-        rows, picks = np.repeat(np.arange(len(ids)), picks.shape[1]), picks.ravel()
-        return match_table(ids, rows, movie_ids[slots[rows, picks]], scores[rows, picks])
-
-    def rank_and_rerank(block: pa.Table, movies: Candidates) -> pa.Table:
-        _, positions, scores = movies.best(to_matrix(block["features"]), n_options)
-        return rerank(block["id"].to_numpy(), scores, positions, (movies.ids, movies.matrix))
-
-    def rerank_collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank_and_pick(block: pa.Table, movies: Candidates) -> pa.Table:
+        _, slots, scores = movies.best(to_matrix(block["features"]), n_options)
+        return _diverse_matches(block["id"].to_numpy(), slots, scores, movies.ids, movies.matrix, k)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             movie_ids, scores, features = pc.list_flatten(batch["options"]).flatten()
+            options = np.arange(len(scores)), scores.to_numpy()
             movies = movie_ids.to_numpy(), to_matrix(features)
-            ids, slots = batch["user_id"].to_numpy(), np.arange(len(scores))
-            yield from rerank(ids, scores.to_numpy(), slots, movies).to_batches()
+            picked = _diverse_matches(batch["user_id"].to_numpy(), *options, *movies, k)
+            yield from picked.to_batches()
 
     if model.catalog.fits_in_memory:
-        queries = model.users.select(F.col("user_id").alias("id"), "features")
-        return scan(queries, model.catalog, rank_and_rerank, MATCHES).toDF(*LIST_COLUMNS)
-    options = F.sort_array(F.collect_list(F.struct("movie_id", "score", "features")))
-    return (
-        lookup(top_lists(model.users, model.catalog, n_options), model.movies, "movie_id")
-        .groupBy("user_id")
-        .agg(options.alias("options"))
-        .mapInArrow(rerank_collected, MATCHES)
-        .toDF(*LIST_COLUMNS)
-    )
+        matches = scan(as_queries(model.users), model.catalog, rank_and_pick, MATCHES)
+    else:
+        best = lookup(top_lists(model.users, model.catalog, n_options), model.movies, "movie_id")
+        by_id = F.sort_array(F.collect_list(F.struct("movie_id", "score", "features")))
+        matches = best.groupBy("user_id").agg(by_id.alias("options")).mapInArrow(pick, MATCHES)
+    return matches.toDF(*LIST_COLUMNS)
+
+
+def _diverse_matches(
+    user_ids: np.ndarray,
+    slots: np.ndarray,
+    scores: np.ndarray,
+    movie_ids: np.ndarray,
+    movie_vectors: np.ndarray,
+    k: int,
+) -> pa.Table:
+    """Pick from equally many options per user; a user's slots rise with the movie id."""
+    slots, scores = slots.reshape(len(user_ids), -1), scores.reshape(len(user_ids), -1)
+    by_id = np.argsort(slots, axis=1)
+    slots, scores = np.take_along_axis(slots, by_id, 1), np.take_along_axis(scores, by_id, 1)
+    picks = pick_diverse(scores, slots, unit_rows(movie_vectors), k, TIE_DECIMALS)
+    rows, columns = np.repeat(np.arange(len(user_ids)), picks.shape[1]), picks.ravel()
+    return match_table(user_ids, rows, movie_ids[slots[rows, columns]], scores[rows, columns])

@@ -77,10 +77,11 @@ class ModelRegistry:
 
     def load(self, version: int) -> SavedModel:
         """A version by number. Loading the same one again reuses its broadcast vectors."""
-        if self._last_loaded is None or self._last_loaded.version != version:
+        saved = self._last_loaded
+        if saved is None or saved.version != version:
             snapshot = self._store.snapshot(version)
             if snapshot.notes.get("saved") != version:
                 raise LookupError(f"there is no model version {version} in {self.path}")
             model = FactorModel(snapshot.read(USERS_TABLE), snapshot.read(MOVIES_TABLE))
-            self._last_loaded = SavedModel(version, model, snapshot.notes["details"])
-        return self._last_loaded
+            saved = self._last_loaded = SavedModel(version, model, snapshot.notes["details"])
+        return saved

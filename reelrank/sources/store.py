@@ -97,12 +97,12 @@ class Commit(Snapshot):
 
     def replace(self, name: str, rows: DataFrame | ParquetFiles) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self._tables[name] = _Table(rows_of(rows).schema.jsonValue())
+        self._tables[name] = _Table(_frame_of(rows).schema.jsonValue())
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame | ParquetFiles) -> DataFrame:
         """Add rows by column name, in the table's types, and return them as written."""
-        table = self._tables.setdefault(name, _Table(rows_of(rows).schema.jsonValue()))
+        table = self._tables.setdefault(name, _Table(_frame_of(rows).schema.jsonValue()))
         files = self._conform(rows, StructType.fromJson(table.schema))
         table.folders[files.path.removeprefix(f"{self._root}/")] = 1
         self._merge_small_writes(table)
@@ -113,14 +113,14 @@ class Commit(Snapshot):
 
         Only the new rows are written; reading skips the ones they supersede.
         """
-        table = self._tables.setdefault(name, _Table(rows_of(rows).schema.jsonValue()))
+        table = self._tables.setdefault(name, _Table(_frame_of(rows).schema.jsonValue()))
         if table.key and table.key != list(key):
             raise ValueError(f"table {name!r} is keyed by {table.key}, not by {list(key)}")
         table.key = list(key)
         return self.append(name, rows)
 
     def _conform(self, rows: DataFrame | ParquetFiles, schema: StructType) -> ParquetFiles:
-        frame = rows_of(rows)
+        frame = _frame_of(rows)
         if frame.schema.simpleString() != schema.simpleString():
             columns = (F.col(column.name).cast(column.dataType.simpleString()) for column in schema)
             return self.write(frame.select(*columns))
@@ -167,12 +167,16 @@ class Store:
         yield changes
         self._log.write(changes.version, changes.record())
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder, so that reading it no longer has to apply its upserts."""
+        with self.commit() as commit:
+            commit.replace(name, commit.read(name))
+
     def _record(self, version: int) -> dict:
         return self._log.read(version) if version else {}
 
 
-def rows_of(rows: DataFrame | ParquetFiles) -> DataFrame:
-    """The DataFrame behind either form of rows."""
+def _frame_of(rows: DataFrame | ParquetFiles) -> DataFrame:
     return rows.rows if isinstance(rows, ParquetFiles) else rows
 
 

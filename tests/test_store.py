@@ -54,7 +54,10 @@ def test_upsert_replaces_all_rows_of_a_key(store, table):
         commit.replace("things", table((1, "a"), (1, "b"), (2, "c"), (3, "d")))
         commit.upsert("things", table((1, "e"), (2, "f"), (2, "g")), ["id"])
         commit.upsert("things", table((1, "h"), (4, "i")), ["id"])
-    assert rows_of(store.read("things")) == [(1, "h"), (2, "f"), (2, "g"), (3, "d"), (4, "i")]
+    merged = rows_of(store.read("things"))
+    assert merged == [(1, "h"), (2, "f"), (2, "g"), (3, "d"), (4, "i")]
+    store.compact("things")
+    assert rows_of(store.read("things")) == merged
 
 
 def test_many_small_writes_are_merged_without_changing_the_rows(store, table, monkeypatch):

@@ -11,6 +11,7 @@ from reelrank import schemas
 from reelrank.functions.ratings import finite_ratings
 from reelrank.jobs import training
 from reelrank.model import FactorModel, TrainingParams
+from reelrank.operators import factorization
 from reelrank.operators.factorization import fit, fit_implicit, refit
 from reelrank.operators.holdout import Holdout
 from reelrank.plans import training as plans
@@ -79,12 +80,31 @@ def test_another_seed_gives_other_vectors(awkward):
     assert rows_of(first.movies) != rows_of(second.movies)
 
 
-def test_fit_survives_an_enormous_rating(spark, planted):
-    ratings = planted.union(spark.createDataFrame([(1, 99, 1e30, 1)], schemas.RATINGS))
-    users, movies = vectors_of(fit(ratings, TrainingParams(n_factors=8, n_sweeps=3)).vectors())
+@pytest.mark.parametrize("rating", [1e12, -1e308])
+def test_fit_survives_an_enormous_rating(spark, site_dir, rating):
+    ratings = Dataset(spark, site_dir)["ratings"]
+    most_rated = ratings.agg(F.mode("movie_id")).first()[0]
+    ratings = ratings.union(spark.createDataFrame([(-9, most_rated, rating, 1)], schemas.RATINGS))
+    users, movies = vectors_of(fit(ratings).vectors())
     assert np.isfinite([*users.values(), *movies.values()]).all()
 
 
+def test_fit_is_unchanged_when_cached_blocks_are_lost_between_sweeps(spark, awkward, monkeypatch):
+    expected = rows_of(fit(awkward["ratings"], QUICK).vectors())
+    sweep, dropped = factorization.sweep_movies, []
+    cached_before = set(spark._jsc.getPersistentRDDs())
+
+    def lose_blocks_and_sweep(*args):
+        for rdd_id in set(spark._jsc.getPersistentRDDs()) - cached_before:
+            spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            dropped.append(rdd_id)
+        return sweep(*args)
+
+    monkeypatch.setattr(factorization, "sweep_movies", lose_blocks_and_sweep)
+    assert rows_of(fit(awkward["ratings"], QUICK).vectors()) == expected
+    assert dropped and set(spark._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_fit_without_ratings_gives_an_empty_model(spark, empty_dir):
     assert fit(Dataset(spark, empty_dir)["ratings"], QUICK).is_empty()
 
