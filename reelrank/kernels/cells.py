@@ -44,6 +44,9 @@ def nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
     found = np.empty((len(queries), k), dtype=np.int32)
     for step in slices(len(queries), _CELLS_PER_STEP // len(targets)):
         distances = -(queries[step] @ targets.T)
+        if k == 1:
+            found[step, 0] = distances.argmin(axis=1)
+            continue
         best = np.argpartition(distances, k - 1, axis=1)[:, :k]
         order = np.argsort(np.take_along_axis(distances, best, axis=1), axis=1)
         found[step] = np.take_along_axis(best, order, axis=1)

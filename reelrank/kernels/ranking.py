@@ -28,6 +28,7 @@ NO_CELLS: Cells = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))
 _CELLS_PER_STEP = 1 << 19
 _VALUES_PER_STEP = 1 << 16
 _MIN_ROWS_PER_STEP = 16
+_BARS_PER_STEP = 32
 _STRIPES = 256
 
 
@@ -80,26 +81,26 @@ class Candidates:
         return rows, columns, scores
 
     def count_beaten(
-        self, queries: np.ndarray, owners: np.ndarray, marks: np.ndarray, banned: Cells
+        self, queries: np.ndarray, owners: np.ndarray, bars: np.ndarray, banned: Cells
     ) -> np.ndarray:
-        """For each mark, how many candidates its query scores lower; an equal score counts half.
+        """For each bar, how many candidates its query scores below it; an equal score counts half.
 
-        ``owners`` holds the query row of each mark, ascending.
+        ``owners`` holds the query row of each bar, ascending.
         """
         n_open = len(self.ids) - np.bincount(banned[0], minlength=len(queries))
         # This is already the answer for a zero query, which gives every candidate zero.
-        beaten = n_open[owners] * (np.sign(marks) + 1) / 2
+        beaten = n_open[owners] * (np.sign(bars) + 1) / 2
         pending = np.flatnonzero(queries.any(axis=1)[owners])
         pending_cells = owners[pending], pending
         for step, screen, scale in self._screens(queries):
             screen[:, len(self.ids) :] = screen[_within(banned, step)] = np.inf
-            own_rows, own_marks = _within(pending_cells, step)
-            for part in slices(len(own_marks), _MIN_ROWS_PER_STEP * 2):
-                rows, chosen = own_rows[part], own_marks[part]
-                levels = np.clip(marks[chosen] / scale[rows], -2, 2).astype(np.float32)
+            own_rows, own_bars = _within(pending_cells, step)
+            for part in slices(len(own_bars), _BARS_PER_STEP):
+                rows, chosen = own_rows[part], own_bars[part]
+                levels = np.clip(bars[chosen] / scale[rows], -2, 2).astype(np.float32)
                 n_below, (near, columns) = _below_and_near(screen[rows], levels, 2 * self._error)
                 scores = self._exact(queries, rows[near] + step.start, columns)
-                credit = (np.sign(marks[chosen][near] - scores) + 1) / 2
+                credit = (np.sign(bars[chosen][near] - scores) + 1) / 2
                 beaten[chosen] = n_below + np.bincount(near, credit, len(rows))
         return beaten
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import pickle
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -86,6 +86,11 @@ def combine(parts: list[Equations]) -> Equations:
     return Equations(*(np.concatenate(arrays) for arrays in zip(*shifted)))
 
 
+def most_condensed_rows(n_factors: int) -> int:
+    """The most rows that :func:`condense` leaves one owner; fewer are not worth the work."""
+    return 2 * (n_factors + 1)
+
+
 def condense(equations: Equations) -> Equations:
     """Replace the rows of every busy owner by a few that have the same least-squares solution.
 
@@ -96,7 +101,7 @@ def condense(equations: Equations) -> Equations:
     width = vectors.shape[1] + 1
     order = np.argsort(owners, kind="stable")
     starts, sizes = runs(owners[order])
-    is_busy = sizes > 2 * width
+    is_busy = sizes > most_condensed_rows(vectors.shape[1])
     quiet = order[np.repeat(~is_busy, sizes)]
     kept = Equations(owners[quiet], slots[quiet], targets[quiet], counts[quiet], vectors)
 
@@ -204,16 +209,10 @@ def _solve_ridged(grams: np.ndarray, ridges: np.ndarray, sides: np.ndarray) -> n
 
 
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
-    """Arrays as one binary value, which Spark shuffles without looking inside."""
-    buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array)
-    return buffer.getvalue()
+    """Arrays as one binary value, which Spark caches or shuffles without looking inside."""
+    return pickle.dumps(list(arrays), pickle.HIGHEST_PROTOCOL)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
-    """The inverse of :func:`pack`."""
-    buffer, arrays = io.BytesIO(packed), []
-    while buffer.tell() < len(packed):
-        arrays.append(np.load(buffer))
-    return arrays
+    """The inverse of :func:`pack`, for values that another task of the same job has made."""
+    return pickle.loads(packed)

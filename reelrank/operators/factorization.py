@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank import settings
 from reelrank.functions.ratings import finite_ratings, rating_triples
+from reelrank.kernels.ridge import most_condensed_rows
 from reelrank.model import FactorModel, TrainingParams
 from reelrank.operators.joins import lookup
 from reelrank.operators.least_squares import (
@@ -92,9 +93,10 @@ def training_set(ratings: DataFrame, core_share: float = 1.0) -> Iterator[Traini
     bounded = F.greatest(F.least("rating", F.lit(_LARGEST_RATING)), F.lit(-_LARGEST_RATING))
     ratings = rating_triples(ratings).withColumn("rating", bounded)
     n_movies, n_ratings = ratings.agg(F.count_distinct("movie_id"), F.count("*")).first()
-    n_tasks = settings.task_count(ratings.sparkSession, n_ratings, core_share)
+    spark = ratings.sparkSession
+    n_tasks = min(settings.task_count(spark, n_ratings, core_share), settings.most_tasks(spark))
     with cached(user_blocks(ratings, n_tasks)) as blocks:
-        yield TrainingSet(ratings, blocks, n_movies, n_tasks)
+        yield TrainingSet(ratings, blocks, n_ratings, n_movies, n_tasks)
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,7 @@ class TrainingSet:
 
     ratings: DataFrame
     blocks: DataFrame
+    n_ratings: int
     n_movies: int
     n_tasks: int
 
@@ -126,19 +129,21 @@ class TrainingSet:
     ) -> FactorModel:
         """Run the sweeps from the ``id`` and ``features`` of all rated movies."""
         if self.n_movies * params.n_factors <= settings.matrix_values(start.sparkSession):
-            return self._sweep_with_broadcasts(start, params.n_sweeps, objective)
+            return self._sweep_with_broadcasts(start, params, objective)
         return self._sweep_with_joins(start, params.n_sweeps, objective)
 
     def _sweep_with_broadcasts(
-        self, start: DataFrame, n_sweeps: int, objective: Objective
+        self, start: DataFrame, params: TrainingParams, objective: Objective
     ) -> FactorModel:
         """The ratings stay in place and only the small catalog goes back and forth.
 
         Each sweep is one job that starts from the cached blocks, so no lineage builds up.
         """
-        n_solvers = max(min(self.n_tasks, self.n_movies), 1)
+        n_held = min(self.n_ratings, self.n_movies * most_condensed_rows(params.n_factors))
+        to_fit = n_held // settings.rows_per_task(start.sparkSession) + 1
+        n_solvers = max(min(self.n_tasks, self.n_movies), to_fit)
         movies = share_vectors(start)
-        for _ in range(n_sweeps - 1):
+        for _ in range(params.n_sweeps - 1):
             solved = sweep_movies(self.blocks, movies, objective, n_solvers)
             outdated, movies = movies, share_vectors(solved.withColumnRenamed("movie_id", "id"))
             outdated.destroy()

@@ -46,9 +46,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     scans = _plan_of(rows).collectLeaves()
     n_bytes = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = max(n_partitions, spark.sparkContext.defaultParallelism)
-    return rows.repartition(min(settings.task_count(spark, n_bytes // _BYTES_PER_ROW), most), key)
+    n_tasks = min(settings.task_count(spark, n_bytes // _BYTES_PER_ROW), settings.most_tasks(spark))
+    return rows.repartition(n_tasks, key)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

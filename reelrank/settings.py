@@ -41,3 +41,9 @@ def task_count(spark: SparkSession, n_rows: int, core_share: float = 1.0) -> int
     n_cores = math.ceil(core_share * spark.sparkContext.defaultParallelism)
     in_whole_waves = math.ceil(to_fit / n_cores) * n_cores
     return max(to_fit, min(in_whole_waves, n_rows // _MIN_ROWS_PER_TASK), 1)
+
+
+def most_tasks(spark: SparkSession) -> int:
+    """The most tasks worth using for work that streams through its rows in bounded memory."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
