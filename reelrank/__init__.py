@@ -1,4 +1,4 @@
-"""Movie recommendations on Spark: load ratings, train factor models, serve and judge lists."""
+"""Movie recommendations on Spark: load ratings, train factor models, serve and evaluate lists."""
 
 import sys
 

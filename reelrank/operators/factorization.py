@@ -30,7 +30,7 @@ from reelrank.operators.least_squares import (
 )
 from reelrank.operators.matching import VectorTable, share_vectors
 from reelrank.schemas import RATING_KEY
-from reelrank.session import cached
+from reelrank.session import cached, release_shuffles
 from reelrank.sources.scratch import materialize
 
 # Most users rate only a few movies, and a larger model learns little but noise from so few signs.
@@ -137,7 +137,8 @@ class TrainingSet:
     ) -> FactorModel:
         """The ratings stay in place and only the small catalog goes back and forth.
 
-        Each sweep is one job that starts from the cached blocks, so no lineage builds up.
+        Each sweep is one job that starts from the cached blocks, so neither lineage nor shuffle
+        files build up.
         """
         n_held = min(self.n_ratings, self.n_movies * most_condensed_rows(params.n_factors))
         to_fit = n_held // settings.rows_per_task(start.sparkSession) + 1
@@ -145,7 +146,9 @@ class TrainingSet:
         movies = share_vectors(start)
         for _ in range(params.n_sweeps - 1):
             solved = sweep_movies(self.blocks, movies, objective, n_solvers)
-            outdated, movies = movies, share_vectors(solved.withColumnRenamed("movie_id", "id"))
+            solved = solved.withColumnRenamed("movie_id", "id")
+            outdated, movies = movies, share_vectors(solved)
+            release_shuffles(solved)
             outdated.destroy()
         last = materialize(sweep_movies(self.blocks, movies, objective, n_solvers))
         return FactorModel(solve_user_blocks(self.blocks, movies, objective), last)

@@ -1,4 +1,4 @@
-"""Judging a model by how it ranks the whole catalog, not only the movies that people rated."""
+"""Assessing a model by how it ranks the whole catalog, not only the movies that people rated."""
 
 from __future__ import annotations
 
@@ -35,8 +35,8 @@ def list_metrics(
     """
     is_future = F.coalesce(F.col("rated_at") >= cutoff, F.lit(False))
     targets = ratings.where(is_future & is_like()).select(*RATING_KEY)
-    judged = model.users.join(targets.select("user_id").distinct(), "user_id", "left_semi")
-    lists = top_lists(judged, model.catalog, k, excluded=ratings.where(~is_future))
+    users = model.users.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    lists = top_lists(users, model.catalog, k, excluded=ratings.where(~is_future))
     hits = (
         targets.join(model.users, "user_id", "left_semi")
         .join(lists, RATING_KEY, "left")

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 6
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,9 +27,15 @@ _DEFAULTS = {
 
 
 def get_session(conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; the master and resources come from ``spark-submit`` or ``conf``."""
+    """Start or reuse a session; the master and resources come from ``spark-submit`` or ``conf``.
+
+    On a single machine, shuffles get one partition per core unless a number was asked for.
+    """
     options = {**_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName("reelrank").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("reelrank").config(map=options).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -41,6 +48,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def release_shuffles(collected: DataFrame) -> None:
+    """Let Spark free the shuffle output behind a collected result now, not at some later time.
+
+    Anything that feeds a cached input is kept, so that it can still be recomputed cheaply.
+    """
+    collected._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

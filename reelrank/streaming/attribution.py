@@ -52,13 +52,16 @@ def update_credits(commit: Commit, events: DataFrame, span: int) -> None:
     and these look back one slot for their request.
     """
     slot = floor_div(F.col("at"), span)
+    events = commit.append("events", events.distinct())
     touched = (
-        commit.append("events", events.distinct())
-        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        events.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         .groupBy("user_id", (slot + F.col("shift")).alias("slot"))
         .agg((F.max("shift") >= 0).alias("is_affected"))
     )
-    nearby = lookup(commit.read("events").withColumn("slot", slot), touched, ["user_id", "slot"])
+    # The bound on time lets the scan skip the log's older files.
+    earliest = events.agg(F.min("at") - 2 * span).first()[0]
+    recent = commit.read("events").where(F.col("at") >= earliest)
+    nearby = lookup(recent.withColumn("slot", slot), touched, ["user_id", "slot"])
 
     # At equal times a rating sorts before a request, which therefore cannot be credited with it.
     request = F.when(F.col("is_request"), F.struct("at", "id"))

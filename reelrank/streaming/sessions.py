@@ -41,8 +41,8 @@ def update_sessions(commit: Commit, posts: DataFrame, gap: int) -> None:
     def slot_of(time: str) -> Column:
         return floor_div(F.unix_micros(time), gap)
 
-    posts = commit.append("posts", posts)
-    pieces = posts.groupBy("user_id", slot_of("submitted_at").alias("slot")).agg(
+    posts = commit.append("posts", posts.withColumn("slot", slot_of("submitted_at")))
+    pieces = posts.groupBy("user_id", "slot").agg(
         F.min("submitted_at").alias("first_at"),
         F.max("submitted_at").alias("last_at"),
         F.count("*").alias("n_submissions"),
@@ -57,9 +57,12 @@ def update_sessions(commit: Commit, posts: DataFrame, gap: int) -> None:
 
     is_changed = F.col("n_movies").isNull()
     slots = F.explode(F.sequence(slot_of("first_at"), slot_of("last_at"))).alias("slot")
-    history = commit.read("posts").withColumn("slot", slot_of("submitted_at"))
+    changed = sessions.where(is_changed)
+    # The bound on time lets the scan skip the older files of the posts.
+    earliest = changed.agg(F.min(slot_of("first_at"))).first()[0]
+    history = commit.read("posts").where(F.col("slot") >= earliest)
     recounted = (
-        lookup(history, sessions.where(is_changed).select(*_SUMS, slots), ["user_id", "slot"])
+        lookup(history, changed.select(*_SUMS, slots), ["user_id", "slot"])
         .groupBy(*_SUMS)
         .agg(F.count_distinct("movie_id").alias("n_movies"))
     )
