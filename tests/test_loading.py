@@ -178,6 +178,19 @@ def test_the_database_table_is_replaced_and_enforces_its_key(spark):
     assert rows_of(read_table(database, csv.RATINGS_CSV)) == STORED
 
 
+def test_a_database_load_starts_over_after_running_into_its_own_rows(spark, monkeypatch):
+    database = embedded_database(spark, "retry_test")
+
+    def append_twice(*args):
+        monkeypatch.undo()
+        database.append(*args)
+        database.append(*args)
+
+    monkeypatch.setattr(database, "append", append_twice)
+    write_table(database, csv.RATINGS_CSV, spark.createDataFrame(STORED, schemas.RATINGS))
+    assert rows_of(read_table(database, csv.RATINGS_CSV)) == STORED
+
+
 def test_all_tables_come_back_unchanged_from_the_database(spark, store, delivery):
     loading.reload_tables(store, delivery("first"))
     database, copy = embedded_database(spark, "export_test"), Store(spark, f"{store.path}-copy")
