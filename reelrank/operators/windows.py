@@ -51,12 +51,17 @@ def _running(
     """Cut the sorted rows into ranges, run the window in each, and carry totals between them.
 
     The ranges come from a sample, so they are written down once for both passes to agree on.
-    The window that carries totals sees one row per range.
+    The window that carries totals sees one row per range, and a single range needs none.
     """
     ranges = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
     part = [*by, "_range"]
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = {name: aggregate(value).over(so_far) for name, value in values.items()}
+    if len(ranges.inputFiles()) <= 1:
+        return ranges.withColumns(in_range).drop("_range")
+
     earlier_ranges = (
         Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -65,8 +70,5 @@ def _running(
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .select(*part, *(aggregate(name).over(earlier_ranges).alias(name) for name in values))
     )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: merge(aggregate(value).over(so_far), F.col(name)) for name, value in values.items()
-    }
+    totals = {name: merge(own, F.col(name)) for name, own in in_range.items()}
     return lookup(ranges, carried, part).withColumns(totals).drop("_range")
