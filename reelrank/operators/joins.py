@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from reelrank.sources.scratch import materialize
 _SLACK_FOR_NUMBERS = 16
 _SLACK_FOR_TEXT_AND_ARRAYS = 256
 
-_MAX_SALTED_KEYS = 100_000
+_N_SLOTS = 1 << 20
 _SAMPLES_PER_TASK = 100
 
 
@@ -53,20 +54,28 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     """Spread each hot key over as many tasks as it needs; other keys are joined as usual."""
     per_task = settings.rows_per_task(facts.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / per_task)
+    salt_name, count_name = (f"_{name}_{uuid.uuid4().hex}" for name in ("salt", "n_salts"))
     hot_keys = materialize(
         facts.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * per_task)).alias("_n_salts"))
-        .where("_n_salts > 1")
-        .orderBy(F.desc("_n_salts"))
-        .limit(_MAX_SALTED_KEYS)
+        .agg(F.ceil(F.count("*") / (fraction * per_task)).alias(count_name))
+        .where(F.col(count_name) > 1)
     )
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*facts.columns), n_salts)
+    # Hot keys are known by a slot. Keys that share one are all split as the hottest needs, so
+    # every hot key is covered and the broadcast is bounded however many there are.
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), _N_SLOTS)
+    slots = hot_keys.groupBy(slot.alias(salt_name)).agg(F.max(count_name).alias(count_name))
+
+    n_salts = F.coalesce(count_name, F.lit(1))
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in facts.dtypes if "map<" not in kind)
+    one_salt = F.pmod(F.xxhash64(*hashable), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     left, right = (
-        side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_n_salts")
+        side.withColumn(salt_name, slot)
+        .join(F.broadcast(slots), salt_name, "left")
+        .withColumn(salt_name, salt)
+        .drop(count_name)
         for side, salt in ((facts, one_salt), (table, every_salt))
     )
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, salt_name], how).drop(salt_name)
