@@ -82,7 +82,7 @@ def components(ratings: DataFrame) -> DataFrame:
     edges = finite_ratings(ratings).select(*RATING_KEY)
     anchors = materialize(edges.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     links = lookup(edges, anchors, "user_id").select(F.col("movie_id").alias("other"), "node")
-    roots = _roots(_thin_out(links))
+    roots = connected_roots(_thin_out(links))
 
     users = lookup(anchors, roots, "node").select("user_id", "root")
     members = both_sides(users, roots.select(F.col("node").alias("movie_id"), "root"))
@@ -95,8 +95,8 @@ def components(ratings: DataFrame) -> DataFrame:
     return lookup(members, sizes, "root").drop("root")
 
 
-def _roots(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Every ``node`` of the links with a ``root`` that is shared by exactly its component.
+def connected_roots(links: DataFrame, depth: int = 0) -> DataFrame:
+    """Every ``node`` of the links (``node``, ``other``) with a ``root`` unique to its component.
 
     While the links exceed one task, each node merges into whichever of itself and its neighbors
     hashes lowest. That shrinks any graph, also a long chain, by a constant factor on average
@@ -117,7 +117,7 @@ def _roots(links: DataFrame, depth: int = 0) -> DataFrame:
     )
     contracted = lookup(links, merged_into, "node")
     contracted = lookup(contracted, merged_into.toDF("other", "tail"), "other")
-    roots = _roots(contracted.selectExpr("head AS node", "tail AS other"), depth + 1)
+    roots = connected_roots(contracted.selectExpr("head AS node", "tail AS other"), depth + 1)
     return materialize(lookup(merged_into, roots.toDF("head", "root"), "head").drop("head"))
 
 

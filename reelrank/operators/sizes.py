@@ -37,6 +37,19 @@ def is_scan(rows: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
+def parquet_location(rows: DataFrame) -> str | None:
+    """The file or folder, if the rows are just what one unpartitioned Parquet location holds."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    relation = plan.relation()
+    roots = relation.location().rootPaths()
+    has_options = relation.options().size() > relation.options().contains("path")
+    if roots.size() != 1 or has_options or relation.partitionSchema().nonEmpty():
+        return None
+    return roots.head().toString()
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Partition by ``key`` for work that costs far more per row than moving the row.
 

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path; Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store, addressed through Hadoop."""
 
@@ -48,6 +55,15 @@ class Folder:
         self._fs.deleteOnExit(self._hadoop_path(path))
         return path
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """A uniquely named subfolder that is removed when the block ends."""
+        path = self.child(f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+
 
 class JsonLog:
     """JSON records numbered 1, 2, 3, ... with one file each. Records are only ever added."""

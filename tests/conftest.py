@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from reelrank.session import get_session
+from reelrank.session import configured, get_session
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.models import ModelRegistry
 from reelrank.sources.store import Store
-from tests.helpers import PARTITIONED_PLANS, SMALL_BLOCKS, configured
+from tests.helpers import PARTITIONED_PLANS, SMALL_BLOCKS
 from tests.sample_data import awkward_tables, write_tables
 
 

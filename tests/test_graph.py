@@ -8,8 +8,9 @@ import pytest
 from reelrank import schemas, settings
 from reelrank.operators import graph
 from reelrank.plans.reports import rating_graph_components, rating_graph_core
+from reelrank.session import configured
 from tests.brute_force import finite_triples
-from tests.helpers import assert_same_rows, configured
+from tests.helpers import assert_same_rows
 
 
 def _edges(triples):

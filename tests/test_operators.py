@@ -10,8 +10,9 @@ from reelrank.functions.vectors import dot
 from reelrank.operators.joins import lookup
 from reelrank.operators.windows import running_maxima, running_sums
 from reelrank.plans import named_queries
+from reelrank.session import configured
 from reelrank.sources.scratch import materialize
-from tests.helpers import PARTITIONED_PLANS, assert_same_rows, configured, rows_of
+from tests.helpers import PARTITIONED_PLANS, assert_same_rows, rows_of
 
 
 @pytest.fixture

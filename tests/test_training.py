@@ -15,11 +15,12 @@ from reelrank.operators import factorization
 from reelrank.operators.factorization import fit, fit_implicit, refit
 from reelrank.operators.holdout import Holdout
 from reelrank.plans import training as plans
+from reelrank.session import configured
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.models import ModelRegistry
 from tests import brute_force
 from tests.brute_force import best_vectors, finite_triples, flipped, saved_vectors, vectors_of
-from tests.helpers import PARTITIONED_PLANS, SMALL_BLOCKS, assert_same_rows, configured, rows_of
+from tests.helpers import PARTITIONED_PLANS, SMALL_BLOCKS, assert_same_rows, rows_of
 
 QUICK = TrainingParams(n_factors=4, n_sweeps=2)
 
