@@ -95,7 +95,7 @@ def judge_urls(
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, l2: float = 1e-3, n_steps: int = 150
+    labelled: DataFrame, max_examples: int = 20_000, l2: float = 3e-4, n_steps: int = 150
 ) -> UrlModel:
     """Learn from ``url`` and the boolean ``blocked``; rows without a label are passed over.
 
@@ -138,12 +138,18 @@ def starter_examples(spark: SparkSession, n_rows: int = 4000) -> DataFrame:
         place = F.pmod(F.xxhash64("id", F.lit(purpose)), len(choices)).cast("int")
         return F.split(F.lit(" ".join(choices)), " ")[place]
 
-    blocked = F.col("id") % 3 == 0
-    telling = one_of("place", ["name", "name", "suffix", "topic"])
+    def harmless(place: str) -> Column:
+        """Most names are coined, and an unknown one should not look suspicious."""
+        words = _ORDINARY_WORDS + [word for word in _UNWANTED_WORDS if len(word) > 4]
+        start, middle, end = (one_of(f"{place}{part}", words) for part in range(3))
+        coined = F.concat(start.substr(1, 3), middle.substr(2, 2), end.substr(-3, 3))
+        is_coined = one_of(f"{place}?", ["coined", "coined", "word"]) == "coined"
+        return F.when(is_coined, coined).otherwise(one_of(place, _ORDINARY_WORDS))
+
+    blocked = F.col("id") % 4 == 1
+    telling = F.when(blocked, one_of("place", ["name", "name", "suffix", "topic"]))
     name, suffix, topic = (
-        F.when(blocked & (telling == place), one_of(place, _UNWANTED_WORDS)).otherwise(
-            one_of(place, _ORDINARY_WORDS)
-        )
+        F.when(telling == place, one_of(place, _UNWANTED_WORDS)).otherwise(harmless(place))
         for place in ("name", "suffix", "topic")
     )
     suffix = F.concat(one_of("joint", ["-", "-", "", "."]), suffix)
@@ -152,7 +158,7 @@ def starter_examples(spark: SparkSession, n_rows: int = 4000) -> DataFrame:
         F.lit("https://"),
         one_of("subdomain", ["", "", "www.", "www.", "m.", "blog.", "shop."]),
         name,
-        F.when((telling == "suffix") | (F.col("id") % 2 == 0), suffix).otherwise(""),
+        F.when((telling == "suffix") | (F.col("id") % 3 == 0), suffix).otherwise(""),
         one_of("domain", [".example", ".test", ".example.com", ".example.net", ".example.org"]),
         one_of("section", ["/", "/", "/en/", "/de/", "/es/", "/fr/", "/posts/"]),
         F.when((telling == "topic") | (F.col("id") % 5 == 0), topic).otherwise(number),
