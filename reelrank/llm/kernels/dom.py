@@ -31,6 +31,9 @@ _IMPLIED_ENDS = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits; eight are beyond Unicode already.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -50,8 +53,10 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes in page order, so parents come first. Broken markup is mended, never refused."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    builder.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
+    # A page that breaks off inside a tag or comment ends there, as it does in a browser.
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     builder.end_block()
     return builder.nodes
 

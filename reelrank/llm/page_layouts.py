@@ -95,10 +95,18 @@ class _Page:
             return self._main(self._pick("pre", "blockquote"), 3, 50)
         if draw < 0.20:
             return f"<table>{self._several(3, self._table_row)}</table>"
-        if draw < 0.26 and self._named:
-            return self._pick(self._advert, self._advert, self._sidebar, self._notice)()
+        if draw < 0.22:
+            return f"<figure><img>{self._main('figcaption', 2, 20)}</figure>"
+        if draw < 0.30 and self._named:
+            return self._pick(self._advert, self._named_line, self._sidebar, self._notice)()
         return self._main("p", 1, self._longest)
 
+    def _named_line(self) -> str:
+        """Clutter that differs from the article's own blocks only by its class."""
+        name = self._pick(*_REGIONS[self._pick("advert", "notice", "sharing")][1].split())
+        line = self._pick("<p class='{}'>{}</p>", "<p><span class='{}'>{}</span></p>")
+        return line.format(name, self._words(2, 40))
+
     def _table_row(self) -> str:
         return f"<tr>{self._main('td', 1, 5)}{self._main('td', 1, 9)}</tr>"
 
@@ -165,7 +173,8 @@ class _Page:
             linked = self._words(1, 4)
             text, html = f"{text} {linked}", f"{html} <a href='/'>{linked}</a>"
         self.main_blocks.append(text)
-        return f"<{tag}>{html}</{tag}>" if tag else html
+        name = self._pick(" class='lead'", " class='text'") if self._chance(0.1) else ""
+        return f"<{tag}{name}>{html}</{tag}>" if tag else html
 
     def _links(self, most_words: int) -> str:
         if self._chance(0.6):
