@@ -132,6 +132,7 @@ def _locator(metadata: Column | None = None) -> Column:
 
 def _record(commit: Commit, batch: DataFrame) -> None:
     """Store a batch's rows, the groups that it added copies to, and hits that were no copies."""
+    # Read back through the store's session, the batch is computed once and planned adaptively.
     path = scratch_path(commit.spark, "batch")
     batch.write.parquet(path)
     batch = commit.spark.read.schema(batch.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from fractions import Fraction
 from itertools import combinations
@@ -9,6 +10,11 @@ from itertools import combinations
 from reelrank.llm.columns import WORD
 
 
+def sha256(data: bytes) -> str:
+    """The digest in lower-case hex."""
+    return hashlib.sha256(data).hexdigest()
+
+
 def repeats_removed(rows: list[tuple], length: int) -> list[tuple]:
     """For each (id, text): its id, the maximal spans to cut, and the bytes that remain."""
     texts = [(float("inf") if key is None else key, (text or "").encode()) for key, text in rows]
