@@ -147,6 +147,11 @@ class Accumulator:
     def __bool__(self) -> bool:
         return bool(self._parts)
 
+    @property
+    def n_values(self) -> int:
+        """How many numbers the vectors of the held equations have."""
+        return sum(part.vectors.size for part in self._parts)
+
     def add(self, part: Equations) -> None:
         """Take in more rows."""
         if self._n_new > self._max_rows:
@@ -156,7 +161,7 @@ class Accumulator:
 
     def total(self) -> Equations:
         """Equations with the same solution as everything added so far."""
-        return combine(self._parts)
+        return combine(self._parts) if len(self._parts) > 1 else self._parts[0]
 
 
 def solve(equations: Equations, penalty: float, background: np.ndarray | None = None) -> Solutions:
@@ -208,6 +213,23 @@ def _solve_ridged(grams: np.ndarray, ridges: np.ndarray, sides: np.ndarray) -> n
         return np.linalg.pinv(grams, hermitian=True) @ sides
 
 
+def running_predictions(
+    vectors: np.ndarray, ratings: np.ndarray, first: int, penalty: float
+) -> np.ndarray:
+    """Predict each of one owner's ratings from row ``first`` on by a fit to the rows before it."""
+    gram, pull = vectors[:first].T @ vectors[:first], ratings[:first] @ vectors[:first]
+    predictions = np.full(len(ratings), np.nan)
+    for row in range(first, len(ratings)):
+        vector = vectors[row]
+        if row:
+            ridges = np.array([penalty * row])
+            fitted = _solve_ridged(gram[None].copy(), ridges, pull[None, :, None])
+            predictions[row] = vector @ fitted.ravel()
+        gram += vector[:, None] * vector
+        pull += ratings[row] * vector
+    return predictions[first:]
+
+
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
     """Arrays as one binary value, which Spark caches or shuffles without looking inside."""
     return pickle.dumps(list(arrays), pickle.HIGHEST_PROTOCOL)

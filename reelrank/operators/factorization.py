@@ -39,15 +39,15 @@ IMPLICIT_PARAMS = TrainingParams(n_factors=6, n_sweeps=6, penalty=0.05)
 # Near the length that vectors settle at on a five-point scale, which saves several sweeps.
 _START_LENGTH = 2.0
 
-# The form accepts any finite rating, but one beyond this would overflow the vectors of a model.
-_LARGEST_RATING = 1e30
-
 
 def fit(
     ratings: DataFrame, params: TrainingParams = TrainingParams(), core_share: float = 1.0
 ) -> FactorModel:
     """Fit a model to the finite ratings. The same seed gives the same model on any cluster.
 
+    Every rating counts at its true value. If one is so large that a vector overflows, the fit
+    fails with an error that says so.
+
     ``core_share`` is the part of the cluster to plan for when several fits run side by side.
     """
     with training_set(ratings, core_share) as data:
@@ -90,8 +90,7 @@ def fold_in(model: FactorModel, ratings: DataFrame, penalty: float) -> FactorMod
 @contextmanager
 def training_set(ratings: DataFrame, core_share: float = 1.0) -> Iterator[TrainingSet]:
     """Lay out the finite ratings once for any number of fits inside the block."""
-    bounded = F.greatest(F.least("rating", F.lit(_LARGEST_RATING)), F.lit(-_LARGEST_RATING))
-    ratings = rating_triples(ratings).withColumn("rating", bounded)
+    ratings = rating_triples(ratings)
     n_movies, n_ratings = ratings.agg(F.count_distinct("movie_id"), F.count("*")).first()
     spark = ratings.sparkSession
     n_tasks = min(settings.task_count(spark, n_ratings, core_share), settings.most_tasks(spark))
@@ -161,6 +160,6 @@ class TrainingSet:
         movies = materialize(start.withColumnRenamed("id", "movie_id"))
         for _ in range(n_sweeps):
             catalog = VectorTable(movies, "movie_id", may_broadcast=False)
-            users = materialize(solve_users(ratings, catalog, objective))
-            movies = materialize(solve_movies(ratings, users, objective))
+            users = materialize(solve_users(ratings, catalog, objective, self.n_ratings))
+            movies = materialize(solve_movies(ratings, users, objective, self.n_ratings))
         return FactorModel(users, movies)

@@ -2,12 +2,13 @@
 
 Tasks turn their share of the ratings into equations, condense those of any busy user or movie,
 and send one packed message to each solving task. A movie with a third of all ratings thus
-reaches its solver as a few rows per task rather than as all of its ratings.
+reaches its solver as a few rows per task, however many blocks of ratings the task has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,10 @@ Batches = Iterator[pa.RecordBatch]
 _MESSAGES = "solver int, is_gram boolean, payload binary"
 _GOLDEN_RATIO_HASH = np.uint64(0x9E3779B97F4A7C15)
 
+# A task sends its equations early once they hold as many numbers as this many broadcast matrices.
+_MATRICES_HELD = 12
+_OVERFLOW = "a rating is so large that the model's vectors overflow; correct it and fit again"
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -52,23 +57,38 @@ class Objective:
         """The NumPy type of the kept vectors."""
         return {"float": np.float32, "double": np.float64}[self.precision]
 
+    def rounded(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors in the kept precision; it is an error if they do not fit."""
+        with _reporting_overflow():
+            vectors = vectors.astype(self.dtype)
+        if not np.isfinite(vectors).all():
+            raise OverflowError(_OVERFLOW)
+        return vectors
+
     def schema(self, id_column: str) -> str:
         """The schema of a table of solved vectors."""
         return f"{id_column} bigint, n_ratings bigint, features array<{self.precision}>"
 
 
-def solve_users(ratings: DataFrame, movies: VectorTable, objective: Objective) -> DataFrame:
-    """``user_id``, ``n_ratings`` and ``features`` for every user who rated one of ``movies``."""
+def solve_users(
+    ratings: DataFrame, movies: VectorTable, objective: Objective, n_rows: int | None = None
+) -> DataFrame:
+    """``user_id``, ``n_ratings`` and ``features`` for every user who rated one of ``movies``.
+
+    Giving the number of ratings as ``n_rows`` can save counting them.
+    """
     if not movies.fits_in_memory:
         fixed = movies.rows.withColumnRenamed("id", "movie_id")
-        return _solve_by_join(ratings, "user_id", fixed, "movie_id", objective)
+        return _solve_by_join(ratings, "user_id", fixed, "movie_id", objective, n_rows)
     known = ratings.join(F.broadcast(movies.ids("movie_id")), "movie_id", "left_semi")
     return solve_user_blocks(user_blocks(known), movies.shared, objective)
 
 
-def solve_movies(ratings: DataFrame, users: DataFrame, objective: Objective) -> DataFrame:
+def solve_movies(
+    ratings: DataFrame, users: DataFrame, objective: Objective, n_rows: int | None = None
+) -> DataFrame:
     """``movie_id``, ``n_ratings`` and ``features`` for every movie that one of ``users`` rated."""
-    return _solve_by_join(ratings, "movie_id", users, "user_id", objective)
+    return _solve_by_join(ratings, "movie_id", users, "user_id", objective, n_rows)
 
 
 def user_blocks(ratings: DataFrame, n_tasks: int | None = None) -> DataFrame:
@@ -107,38 +127,54 @@ def sweep_movies(
 
     The user vectors never become a table: the task that solves them hands them straight on.
     """
+    outbox = _Outbox.sized_for(blocks, n_solvers)
 
     def run(batches: Batches) -> Batches:
-        for block, (_, _, users) in _user_solutions(batches, movies.value, objective):
-            equations = ridge.movie_equations(block, users.astype(objective.dtype))
-            yield from _equation_messages(equations, n_solvers)
-            if objective.unrated_weight:
-                yield _gram_messages(users, n_solvers)
+        gram = 0.0
+
+        def equations() -> Iterator[ridge.Equations]:
+            nonlocal gram
+            for block, (_, _, users) in _user_solutions(batches, movies.value, objective):
+                if objective.unrated_weight:
+                    gram = gram + users.T @ users
+                yield ridge.movie_equations(block, objective.rounded(users))
+
+        yield from outbox.messages(equations())
+        if np.ndim(gram):
+            yield _gram_messages(gram, n_solvers)
 
     return _solve_messages(blocks.mapInArrow(run, _MESSAGES), "movie_id", objective, n_solvers)
 
 
 def _solve_by_join(
-    ratings: DataFrame, own_id: str, fixed: DataFrame, fixed_id: str, objective: Objective
+    ratings: DataFrame,
+    own_id: str,
+    fixed: DataFrame,
+    fixed_id: str,
+    objective: Objective,
+    n_rows: int | None,
 ) -> DataFrame:
     """Solve one side when the other may be of any size: each rating is joined to its vector."""
     spark = ratings.sparkSession
-    n_solvers = settings.task_count(spark, ratings.count())
+    n_solvers = settings.task_count(spark, ratings.count() if n_rows is None else n_rows)
     block_size = max(settings.rows_per_task(spark) // 5, 1)
+    outbox = _Outbox.sized_for(ratings, n_solvers)
 
     def equations_of(batches: Batches) -> Batches:
-        for block in blocks_of(batches, block_size):
-            equations = ridge.from_ratings(
+        return outbox.messages(
+            ridge.from_ratings(
                 block[own_id].to_numpy(),
                 np.arange(block.num_rows),
                 block["rating"].to_numpy(),
                 to_matrix(block["features"]).astype(objective.dtype),
             )
-            yield from _equation_messages(equations, n_solvers)
+            for block in blocks_of(batches, block_size)
+        )
 
     def grams_of(batches: Batches) -> Batches:
         for block in blocks_of(batches, block_size):
-            yield _gram_messages(to_matrix(block["features"]), n_solvers)
+            vectors = to_matrix(block["features"])
+            yield _gram_messages(vectors.T @ vectors, n_solvers)
 
     rated = lookup(ratings.select(own_id, fixed_id, "rating"), fixed, fixed_id)
     messages = rated.select(own_id, "rating", "features").mapInArrow(equations_of, _MESSAGES)
@@ -182,7 +218,44 @@ def _solve(
     equations: ridge.Equations, gram: np.ndarray | float, objective: Objective
 ) -> ridge.Solutions:
     background = objective.unrated_weight * gram if objective.unrated_weight else None
-    return ridge.solve(equations, objective.penalty, background)
+    with _reporting_overflow():
+        return ridge.solve(equations, objective.penalty, background)
+
+
+@contextmanager
+def _reporting_overflow() -> Iterator[None]:
+    """The solvers fail only on numbers that have overflowed, so their error is reworded."""
+    try:
+        with np.errstate(over="ignore", invalid="ignore"):
+            yield
+    except np.linalg.LinAlgError as error:
+        raise OverflowError(_OVERFLOW) from error
+
+
+@dataclass(frozen=True)
+class _Outbox:
+    """Condenses the equations of all blocks of a task together before they are sent."""
+
+    n_solvers: int
+    rows_per_step: int
+    most_values: int
+
+    @classmethod
+    def sized_for(cls, rows: DataFrame, n_solvers: int) -> _Outbox:
+        spark = rows.sparkSession
+        most_values = _MATRICES_HELD * settings.matrix_values(spark)
+        return cls(n_solvers, settings.rows_per_task(spark), most_values)
+
+    def messages(self, parts: Iterable[ridge.Equations]) -> Batches:
+        held = ridge.Accumulator(self.rows_per_step)
+        with _reporting_overflow():
+            for part in parts:
+                held.add(part)
+                if held.n_values > self.most_values:
+                    yield from _equation_messages(held.total(), self.n_solvers)
+                    held = ridge.Accumulator(self.rows_per_step)
+            if held:
+                yield from _equation_messages(held.total(), self.n_solvers)
 
 
 def _equation_messages(equations: ridge.Equations, n_solvers: int) -> Batches:
@@ -192,9 +265,9 @@ def _equation_messages(equations: ridge.Equations, n_solvers: int) -> Batches:
         yield _message_batch([solver], False, ridge.pack(ridge.select(condensed, rows)))
 
 
-def _gram_messages(vectors: np.ndarray, n_solvers: int) -> pa.RecordBatch:
-    """Tell every solver the sum of these vectors' outer products."""
-    return _message_batch(range(n_solvers), True, ridge.pack([vectors.T @ vectors]))
+def _gram_messages(gram: np.ndarray, n_solvers: int) -> pa.RecordBatch:
+    """Tell every solver a sum of vectors' outer products."""
+    return _message_batch(range(n_solvers), True, ridge.pack([gram]))
 
 
 def _message_batch(solvers: Sequence[int], is_gram: bool, payload: bytes) -> pa.RecordBatch:
@@ -209,5 +282,5 @@ def _message_batch(solvers: Sequence[int], is_gram: bool, payload: bytes) -> pa.
 
 def _vector_batch(id_column: str, solved: ridge.Solutions, objective: Objective) -> pa.RecordBatch:
     ids, n_ratings, matrix = solved
-    features = to_lists(matrix.astype(objective.dtype))
+    features = to_lists(objective.rounded(matrix))
     return pa.record_batch({id_column: ids, "n_ratings": n_ratings, "features": features})

@@ -125,9 +125,22 @@ def test_default_model_tells_likes_from_other_ratings(spark, larger_site_dir):
 def test_default_model_predicts_held_out_ratings(spark, site_dir):
     rows = rows_of(plans.predict_holdout_ratings(spark, site_dir))
     error, area = _measures(np.array([row[2:] for row in rows]))
-    assert all(_is_held_out(*row[:2]) for row in rows)
     assert 0.5 < error < 1.2 and area > 0.6
 
+    triples = finite_triples(site_dir)
+    users, movies, _ = map(set, zip(*(row for row in triples if not _is_held_out(*row[:2]))))
+    assert [row[:3] for row in rows] == [
+        row for row in triples if _is_held_out(*row[:2]) and row[0] in users and row[1] in movies
+    ]
+
+
+def test_default_model_holds_up_in_every_fold_and_year(spark, larger_site_dir):
+    folds = plans.cross_validate_model(spark, larger_site_dir).collect()
+    years = plans.backtest_by_year(spark, larger_site_dir).collect()
+    assert (len(folds), len(years)) == (5, 3)
+    assert all(0.5 < fold.rmse < 1.4 and 0.6 < fold.relevance_auc < 0.92 for fold in folds)
+    assert all(0.55 < year.relevance_auc < 0.92 for year in years)
+
 
 @pytest.mark.parametrize(("folder", "tolerance"), [("site_dir", 0.003), ("awkward_dir", 1e-9)])
 def test_sampled_grid_area_is_close_to_the_exact_one(request, spark, folder, tolerance):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.functions.ratings import finite_ratings
 from reelrank.jobs import training
+from reelrank.kernels import ridge
 from reelrank.model import FactorModel, TrainingParams
-from reelrank.operators import factorization
+from reelrank.operators import factorization, least_squares
 from reelrank.operators.factorization import fit, fit_implicit, refit
 from reelrank.operators.holdout import Holdout
 from reelrank.plans import training as plans
@@ -21,6 +22,7 @@ from reelrank.sources.models import ModelRegistry
 from tests import brute_force
 from tests.brute_force import best_vectors, finite_triples, flipped, saved_vectors, vectors_of
 from tests.helpers import PARTITIONED_PLANS, SMALL_BLOCKS, assert_same_rows, rows_of
+from tests.sample_data import write_tables
 
 QUICK = TrainingParams(n_factors=4, n_sweeps=2)
 
@@ -81,15 +83,46 @@ def test_another_seed_gives_other_vectors(awkward):
     assert rows_of(first.movies) != rows_of(second.movies)
 
 
-@pytest.mark.parametrize("rating", [1e12, -1e308])
-def test_fit_survives_an_enormous_rating(spark, site_dir, rating):
+def test_fit_survives_an_enormous_rating(spark, site_dir):
     ratings = Dataset(spark, site_dir)["ratings"]
     most_rated = ratings.agg(F.mode("movie_id")).first()[0]
-    ratings = ratings.union(spark.createDataFrame([(-9, most_rated, rating, 1)], schemas.RATINGS))
+    ratings = ratings.union(spark.createDataFrame([(-9, most_rated, 1e12, 1)], schemas.RATINGS))
     users, movies = vectors_of(fit(ratings).vectors())
     assert np.isfinite([*users.values(), *movies.values()]).all()
 
 
+def test_an_enormous_rating_counts_at_its_true_value(spark, tmp_path):
+    ratings, movies = [(1, 1, 1e35, 0), (2, 2, 4.0, 0)], [(1, [1.0, 0.5]), (2, [0.5, 2.0])]
+    data_dir = write_tables(tmp_path, ratings=ratings, movie_factors=movies)
+    data = Dataset(spark, data_dir)
+    users = refit(data["ratings"], data.catalog(), TrainingParams(n_sweeps=1)).users
+    expected = best_vectors(finite_triples(data_dir), saved_vectors(data_dir, "movie"))
+    assert_same_rows(users.drop("n_ratings"), expected.items())
+
+
+def test_a_rating_that_overflows_leaves_the_old_model_in_service(spark, planted, registry):
+    training.train(planted, registry, QUICK)
+    absurd = spark.createDataFrame([(-9, 1, -1e308, 1)], schemas.RATINGS)
+    with pytest.raises(Exception, match="vectors overflow"):
+        training.train(planted.union(absurd), registry, QUICK)
+    assert registry.current().version == 1
+
+
+def test_what_a_task_sends_levels_off_as_its_blocks_add_up():
+    rng = np.random.default_rng(0)
+    users = rng.random((50, 8))
+    outbox = least_squares._Outbox(n_solvers=4, rows_per_step=500, most_values=1_000_000)
+
+    def bytes_sent(n_blocks):
+        blocks = (
+            ridge.from_ratings(*rng.integers(50, size=(2, 500)), rng.random(500), users)
+            for _ in range(n_blocks)
+        )
+        return sum(message.nbytes for message in outbox.messages(blocks))
+
+    assert bytes_sent(200) < 2 * bytes_sent(4)
+
+
 def test_fit_is_unchanged_when_cached_blocks_are_lost_between_sweeps(spark, awkward, monkeypatch):
     expected = rows_of(fit(awkward["ratings"], QUICK).vectors())
     sweep, dropped = factorization.sweep_movies, []
@@ -212,6 +245,28 @@ def test_gate_promotes_only_a_better_candidate(planted, registry):
     assert registry.load(first.version).model.catalog.n_factors == 1
 
 
+def test_gate_measures_both_models_on_the_ratings_that_both_can_score(awkward, awkward_dir):
+    registry = awkward.working_registry()
+    report = training.train_with_gate(awkward["ratings"], registry, QUICK)
+    seen, held_out = (rows_of(part) for part in Holdout().split(awkward["ratings"]))
+    saved = saved_vectors(awkward_dir, "user"), saved_vectors(awkward_dir, "movie")
+    candidate = vectors_of(registry.load(2).model.vectors())
+    assert [side.keys() for side in candidate] == [{row[i] for row in seen} for i in (0, 1)]
+
+    models = {"saved": saved, "candidate": candidate}
+    known = [saved[side].keys() & candidate[side].keys() for side in (0, 1)]
+    shared = [row for row in held_out if row[0] in known[0] and row[1] in known[1]]
+    errors = {
+        name: np.sqrt(np.mean([(row[2] - users[row[0]] @ movies[row[1]]) ** 2 for row in shared]))
+        for name, (users, movies) in models.items()
+    }
+    expected = [
+        (name, *map(len, sides), len(shared), errors[name], name == min(errors, key=errors.get))
+        for name, sides in models.items()
+    ]
+    assert_same_rows(report, expected)
+
+
 def test_only_saved_versions_can_be_promoted(awkward, registry):
     registry.save(awkward.saved_model(), make_current=False)
     assert registry.current() is None
