@@ -6,6 +6,7 @@ from reelrank.jobs.intake import add_submissions
 from reelrank.operators import requests, submissions
 from reelrank.operators.joins import lookup
 from reelrank.operators.recommend import lists_for
+from reelrank.operators.replay import live_predictions
 from reelrank.sources.dataset import Dataset
 
 
@@ -57,3 +58,10 @@ def request_model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     accepted = submissions.accepted_submissions(data["submissions"], data["ratings"])
     return requests.model_staleness(requests.timed_requests(data["requests"]).distinct(), accepted)
+
+
+def replay_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted rating as predicted by the saved model, and by a user vector kept current."""
+    data = Dataset(spark, data_dir)
+    accepted = submissions.accepted_submissions(data["submissions"], data["ratings"])
+    return live_predictions(accepted, data["ratings"], data.saved_model())
