@@ -7,6 +7,7 @@ error of deciding a result are scored again in double precision, so results and
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,9 @@ from reelrank.kernels.arrays import (
     lengths_of,
     places_in_runs,
     row_dots,
+    runs,
     slices,
+    to_lists,
     to_matrix,
     unit_rows,
 )
@@ -30,6 +33,7 @@ _VALUES_PER_STEP = 1 << 16
 _MIN_ROWS_PER_STEP = 16
 _BARS_PER_STEP = 32
 _STRIPES = 256
+_TIER_GROWTH = 4
 
 
 class Candidates:
@@ -80,6 +84,35 @@ class Candidates:
         rows, columns, scores = (np.concatenate(parts) for parts in zip(*found))
         return rows, columns, scores
 
+    def best_by_length(
+        self, queries: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`best`, going from long candidates to short ones while they can still win."""
+        k = min(k, len(self.ids))
+        scores = np.full((len(queries), k), -np.inf)
+        positions = np.zeros(scores.shape, dtype=np.int64)
+        reach = lengths_of(queries) * (1 + self._error)
+        for tier in self._tiers:
+            rows = np.flatnonzero(reach * tier._longest >= scores[:, -1])
+            if not len(rows):
+                break
+            _, found, found_scores = tier.best(queries[rows], k)
+            both = np.hstack([positions[rows], tier.ids[found].reshape(len(rows), -1)])
+            both_scores = np.hstack([scores[rows], found_scores.reshape(len(rows), -1)])
+            kept = np.lexsort((both, -both_scores))[:, :k]
+            positions[rows] = np.take_along_axis(both, kept, axis=1)
+            scores[rows] = np.take_along_axis(both_scores, kept, axis=1)
+        return np.repeat(np.arange(len(queries)), k), positions.ravel(), scores.ravel()
+
+    @cached_property
+    def _tiers(self) -> list[Candidates]:
+        """Ever larger sets of ever shorter candidates, with their positions here as ids."""
+        order, tiers, size = np.argsort(-lengths_of(self.matrix)), [], 2 * _STRIPES
+        while len(order):
+            own, order, size = order[:size], order[size:], _TIER_GROWTH * size
+            tiers.append(Candidates(pa.table({"id": own, "features": to_lists(self.matrix[own])})))
+        return tiers
+
     def count_beaten(
         self, queries: np.ndarray, owners: np.ndarray, bars: np.ndarray, banned: Cells
     ) -> np.ndarray:
@@ -149,6 +182,33 @@ def pick_diverse(
     return picks
 
 
+def closest_likes(
+    listed: np.ndarray, fans: np.ndarray, liked: np.ndarray, units: np.ndarray, decimals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each listed movie, the number of its user's most similar other like, and their cosine.
+
+    ``listed`` has a row of positions in ``units`` per user. Like ``i`` is the position ``liked[i]``
+    and belongs to the row ``fans[i]``, ascending. The earlier like wins a tie. The cosine is minus
+    infinity where there is none; an all-zero vector has none.
+    """
+    chosen, cosines = np.zeros(listed.shape, dtype=np.int64), np.full(listed.shape, -np.inf)
+    is_zero = ~units.any(axis=1)
+    for step in slices(len(liked), _CELLS_PER_STEP // (listed.shape[1] * units.shape[1])):
+        own, others = listed[fans[step]], liked[step, None]
+        found = (units[own] @ units[others].transpose(0, 2, 1))[:, :, 0]
+        found[(own == others) | is_zero[own] | is_zero[others]] = -np.inf
+        keys = np.rint(found * 10.0**decimals)
+        starts, sizes = runs(fans[step])
+        highest, rows = np.maximum.reduceat(keys, starts), fans[step][starts]
+        numbers = np.arange(len(keys))[:, None]
+        is_highest = keys == np.repeat(highest, sizes, axis=0)
+        best = np.minimum.reduceat(np.where(is_highest, numbers, len(keys)), starts)
+        is_better = highest > np.rint(cosines[rows] * 10.0**decimals)
+        chosen[rows] = np.where(is_better, best + step.start, chosen[rows])
+        cosines[rows] = np.where(is_better, np.take_along_axis(found, best, 0), cosines[rows])
+    return chosen, cosines
+
+
 def _contenders(screen: np.ndarray, k: int, margins: np.ndarray) -> Cells:
     """A few cells per row, in order, that include all near or above its ``k``-th largest value.
 

@@ -1,110 +1,156 @@
-"""Near-best lists at a fraction of the cost. Scores are exact; only the search is narrowed.
+"""Lists that skip most of the comparisons. Scores are exact; only the search is narrowed.
 
-Both searches measure on a sample how far they may narrow it, so their accuracy does not rest on
-assumptions about the vectors.
+Each search uses one method at every size, and no memory setting changes its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank import settings
 from reelrank.functions.vectors import is_nonzero
-from reelrank.kernels.arrays import to_lists, to_matrix, unit_rows
-from reelrank.kernels.cells import cell_centers, nearest, probes_needed
+from reelrank.kernels.arrays import to_matrix
+from reelrank.kernels.ranking import Candidates
 from reelrank.model import FactorModel
-from reelrank.operators.matching import VectorTable, best_matches
-from reelrank.operators.recommend import LIST_LENGTH, top_lists
-from reelrank.operators.sizes import spread
+from reelrank.operators.joins import lookup
+from reelrank.operators.matching import (
+    MATCHES,
+    VectorTable,
+    best_matches,
+    match_table,
+    merge_matches,
+    scan,
+)
+from reelrank.operators.recommend import LIST_COLUMNS, LIST_LENGTH, as_queries
 from reelrank.operators.windows import top_per_group
 from reelrank.sources.scratch import materialize
 
 _HASH_RANGE = 1 << 40
-_SAMPLES_PER_CELL = 40
-_MIN_SAMPLE = 2_000
+_SAMPLES_PER_CELL = 100
+_REFINEMENTS = 2
 _N_PILOTS = 1_000
-_SIMILAR_USERS = "user_id bigint, rank int, similar_id bigint, similarity double"
+_CENTER_RECALL = 0.99
+_FIRST_PROBES = 32
+# Unit vectors are summed as whole numbers, so the order of the terms cannot move a center.
+_FIXED_POINT = 1 << 20
 
 
-def shortlisted_lists(
-    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96, n_pilots: int = _N_PILOTS
-) -> DataFrame:
-    """Lists for all users, drawn from only the movies that a pilot group's exact lists hold.
+def pruned_lists(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """Lists for all users, skipping the movies whose vectors are too short to make a list.
 
-    Few movies ever make a top list. The share of pilot entries whose movie occurs just once
-    estimates how often other users need a movie outside the shortlist (Good, 1953); the pilot
-    group grows until that share is at most ``1 - recall``.
+    No score exceeds the product of the two lengths (Teflioudi et al., 2015). Every movie stays
+    reachable for every user, and no better one is ever skipped.
     """
-    n_users = model.users.count()
-    while 2 * n_pilots < n_users:
-        pilots = _sample(model.users, "user_id", n_pilots / n_users)
-        listed = materialize(top_lists(pilots, model.catalog, k).groupBy("movie_id").count())
-        n_single, n_entries = listed.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        if n_entries and n_single <= (1 - recall) * n_entries:
-            shortlist = model.movies.join(listed, "movie_id", "left_semi")
-            return top_lists(model.users, VectorTable(shortlist, "movie_id"), k)
-        n_pilots *= 8
-    return top_lists(model.users, model.catalog, k)
+
+    def rank(block: pa.Table, movies: Candidates) -> pa.Table:
+        rows, positions, scores = movies.best_by_length(to_matrix(block["features"]), k)
+        return match_table(block["id"].to_numpy(), rows, movies.ids[positions], scores)
+
+    matches = scan(as_queries(model.users), model.catalog, rank, MATCHES)
+    merged = matches if model.catalog.fits_in_memory else merge_matches(matches, k)
+    return merged.toDF(*LIST_COLUMNS)
 
 
 def similar_users(
-    user_vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.88, cell_size: int = 4_000
+    user_vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9, cell_size: int = 2_000
 ) -> DataFrame:
     """About the ``k`` nearest other users by cosine. All-zero vectors take no part.
 
     Users are filed under the nearest of many centers and search the cells of their few nearest
-    centers (an inverted file; Jegou et al., 2011). Crowded cells are split over several tasks.
+    centers (an inverted file; Jegou et al., 2011). There is a center for every ``cell_size`` users,
+    and the centers are searched in the same way, so the index gains levels as it grows. How many
+    cells reach ``recall`` is measured on the exact neighbors of a pilot group.
     """
-    spark = user_vectors.sparkSession
-    users = VectorTable(user_vectors.where(is_nonzero("features")), "user_id", may_broadcast=False)
-    if not users.count:
-        return spark.createDataFrame([], _SIMILAR_USERS)
-    centers = _centers(users, cell_size, min_members=k + 2)
-    n_probes = _probes(users, centers, k, recall) if len(centers) > 1 else 1
-    shared = spark.sparkContext.broadcast(centers)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = nearest(unit_rows(to_matrix(batch["features"])), shared.value, n_probes)
-            yield batch.append_column("cells", to_lists(cells))
-
-    schema = f"{users.rows.schema.toDDL()}, cells array<int>"
-    filed = materialize(spread(users.rows, "id").mapInArrow(assign, schema))
-    queries = filed.select("id", "features", F.explode("cells").alias("group"))
-
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
+    users = VectorTable(user_vectors.where(is_nonzero("features")), "user_id").rows
     # Among users with one and the same vector, only the first k + 1 can appear in anyone's list.
-    homes = filed.selectExpr("id", "features", "cells[0] AS group", "xxhash64(features) AS taste")
-    findable = materialize(top_per_group(homes, "taste", ["id"], k + 1).drop("taste", "rank"))
-    members = VectorTable(findable, "id", may_broadcast=False)
-    matches = best_matches(queries, members, k, neighbors=True)
-    return matches.drop("group").toDF("user_id", "rank", "similar_id", "similarity")
-
-
-def _centers(users: VectorTable, cell_size: int, min_members: int) -> np.ndarray:
-    """Cell centers from a sample that is no larger than a broadcast matrix may be."""
-    largest_sample = max(settings.matrix_values(users.spark) // users.n_factors, _MIN_SAMPLE)
-    n_cells = min(users.count // cell_size + 1, largest_sample // _SAMPLES_PER_CELL)
-    share = max(n_cells * _SAMPLES_PER_CELL, _MIN_SAMPLE) / users.count
-    drawn = to_matrix(_sample(users.rows, "id", share).toArrow()["features"])
-    sample = np.random.default_rng(0).permutation(np.unique(drawn, axis=0))
-    return cell_centers(unit_rows(sample), n_cells, min_members)
-
-
-def _probes(users: VectorTable, centers: np.ndarray, k: int, recall: float) -> int:
-    """The number of cells to search, as measured on the exact neighbors of a pilot group."""
-    pilots = _sample(users.rows, "id", _N_PILOTS / users.count, purpose="pilots")
-    exact = materialize(best_matches(pilots, users, k, neighbors=True))
-    found = users.rows.toDF("match_id", "neighbor").join(exact, "match_id").join(pilots, "id")
-    pairs = found.select("features", "neighbor").toArrow()
-    return probes_needed(*(unit_rows(to_matrix(side)) for side in pairs.columns), centers, recall)
-
-
-def _sample(rows: DataFrame, id_column: str, share: float, purpose: str = "sample") -> DataFrame:
+    tastes = users.withColumn("taste", F.xxhash64("features"))
+    firsts = top_per_group(tastes, "taste", ["id"], k + 1)
+    findable = VectorTable(materialize(firsts), "id", may_broadcast=False)
+    matches = _search(users, findable, k, recall, cell_size, neighbors=True)
+    return matches.toDF("user_id", "rank", "similar_id", "similarity")
+
+
+def _search(
+    queries: DataFrame,
+    members: VectorTable,
+    k: int,
+    recall: float,
+    cell_size: int,
+    neighbors: bool = False,
+) -> DataFrame:
+    """One level of the index. The top level is a single cell, which every query searches."""
+    n_cells = math.ceil(members.count / max(cell_size, 2 * (k + 1)))
+    if n_cells <= 1:
+        return best_matches(queries, members, k, neighbors=neighbors)
+
+    def filed(rows: DataFrame, centers: DataFrame, n_nearest: int = 1) -> DataFrame:
+        nearest = _search(rows, VectorTable(centers, "id"), n_nearest, _CENTER_RECALL, cell_size)
+        return rows.join(nearest.selectExpr("id", "match_id AS group"), "id")
+
+    sample = materialize(_sample(members.rows, _SAMPLES_PER_CELL * n_cells / members.count))
+    seeds = sample.groupBy(F.pmod(F.xxhash64("id"), n_cells).alias("group"))
+    centers = _mean_directions(seeds.agg(F.min_by("features", F.xxhash64("id")).alias("features")))
+    for _ in range(_REFINEMENTS):
+        centers = _mean_directions(filed(sample, centers))
+
+    # A cell that cannot fill a list is closed, and its members move to the nearest open one.
+    homes = materialize(filed(members.rows, centers))
+    is_open = materialize(homes.groupBy("group").count().where(F.col("count") > k).drop("count"))
+    centers = materialize(centers.join(is_open.toDF("id"), "id", "left_semi"))
+    settled, moving = (lookup(homes, is_open, "group", how) for how in ("left_semi", "left_anti"))
+    if not moving.isEmpty():
+        homes = materialize(settled.unionByName(filed(moving.drop("group"), centers)))
+
+    pilots = materialize(_sample(queries, _N_PILOTS / max(queries.count(), 1), purpose="pilots"))
+    truth = best_matches(pilots, members, k, neighbors=neighbors)
+    needed = truth.join(homes.selectExpr("id AS match_id", "group"), "match_id")
+    n_probes = _probes_needed(pilots, materialize(needed.select("id", "group")), centers, recall)
+    probes = materialize(filed(queries, centers, n_probes))
+    cells = VectorTable(homes, "id", may_broadcast=False)
+    return best_matches(probes, cells, k, neighbors=neighbors).drop("group")
+
+
+def _mean_directions(rows: DataFrame) -> DataFrame:
+    """For each ``group``, as ``id``, the unit vector in the mean direction of its rows."""
+    sums = (
+        rows.select("group", F.posexplode(_unit(F.col("features"))).alias("place", "value"))
+        .groupBy("group", "place")
+        .agg(F.sum(F.round(F.col("value") * _FIXED_POINT).cast("bigint")).alias("total"))
+        .groupBy(F.col("group").alias("id"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("features"))
+    )
+    return materialize(sums.withColumn("features", _unit(F.col("features"))))
+
+
+def _unit(vector: Column) -> Column:
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda total, value: total + F.pow(value, 2),
+        lambda total: F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, F.sqrt(total)))),
+    )
+
+
+def _probes_needed(pilots: DataFrame, needed: DataFrame, centers: DataFrame, recall: float) -> int:
+    """How many of their nearest cells hold the share ``recall`` of the pilots' true neighbors."""
+    table, wanted, depth = VectorTable(centers, "id"), recall * needed.count(), _FIRST_PROBES
+    while wanted:
+        nearest = best_matches(pilots, table, depth).withColumnRenamed("match_id", "group")
+        by_rank, n_found = needed.join(nearest, ["id", "group"]).groupBy("rank").count(), 0
+        for rank, count in sorted(by_rank.collect()):
+            n_found += count
+            if n_found >= wanted:
+                return rank
+        depth *= 8
+    return 1
+
+
+def _sample(rows: DataFrame, share: float, purpose: str = "sample") -> DataFrame:
     """About ``share`` of the rows, chosen by a hash so that every run draws the same ones."""
-    lot = F.pmod(F.xxhash64(id_column, F.lit(purpose)), _HASH_RANGE)
+    lot = F.pmod(F.xxhash64("id", F.lit(purpose)), _HASH_RANGE)
     return rows.where(lot < share * _HASH_RANGE)

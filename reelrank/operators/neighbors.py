@@ -13,6 +13,7 @@ from reelrank import settings
 from reelrank.functions.numbers import TIE_DECIMALS, tie_key
 from reelrank.functions.ratings import is_like
 from reelrank.functions.vectors import is_nonzero
+from reelrank.kernels.arrays import blocks_of
 from reelrank.kernels.graphs import shared_fan_counts
 from reelrank.operators.joins import lookup
 from reelrank.operators.matching import VectorTable, best_matches
@@ -24,6 +25,8 @@ from reelrank.sources.scratch import materialize
 
 # Counting a cell inside a task costs about this much less than handling a row in Spark.
 _CELLS_PER_ROW = 100
+# A task keeps this many sums for each row that it may hold before it sends them on.
+_SUMS_PER_ROW = 20
 
 
 def nearest_movies(movie_vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -86,17 +89,22 @@ def lists_from_neighbors(
 def _shared_fans(likes: DataFrame, n_likes: int) -> DataFrame:
     """``n_both`` for every two movies ``low < high`` with a fan in common.
 
-    This is a sparse matrix product. Each shard of users multiplies its own likes and emits only
-    the sums. A shard with very active users is copied, and each copy takes a slice of the movies.
+    This is a sparse matrix product. Each task multiplies the likes of a shard of users block by
+    block and emits only the sums over all blocks, so the catalog bounds its output. A shard with
+    unusually active users is copied, and each copy takes a slice of the movies.
     """
     spark = likes.sparkSession
-    n_shards = settings.task_count(spark, n_likes)
-    cells_per_task = settings.rows_per_task(spark) * _CELLS_PER_ROW
+    n_shards = min(settings.task_count(spark, n_likes), settings.most_tasks(spark))
+    block_size = settings.rows_per_task(spark)
     shard = F.pmod(F.xxhash64("user_id"), n_shards).alias("shard")
-    n_slices = F.ceil(F.sum(F.pow("count", 2) / 2) / cells_per_task).alias("n_slices")
-    slices = likes.groupBy("user_id").count().groupBy(shard).agg(n_slices).toArrow()
-    ends = np.cumsum(slices["n_slices"].to_numpy())
-    plan = spark.createDataFrame(slices.append_column("last_task", pa.array(ends - 1)))
+    work = likes.groupBy("user_id").count().groupBy(shard).agg(F.sum(F.pow("count", 2) / 2))
+    shards, n_cells = (column.to_numpy() for column in work.toArrow().columns)
+    fair_share = n_cells.sum() / settings.most_tasks(spark)
+    n_slices = np.ceil(n_cells / max(block_size * _CELLS_PER_ROW, 2 * fair_share)).astype(np.int64)
+    ends = np.cumsum(n_slices)
+    plan = spark.createDataFrame(
+        pa.table({"shard": shards, "n_slices": n_slices, "last_task": ends - 1})
+    )
     copies = (
         lookup(likes.select("*", shard), plan, "shard")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
@@ -108,15 +116,37 @@ def _shared_fans(likes: DataFrame, n_likes: int) -> DataFrame:
     )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            columns = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
-            for sums in shared_fan_counts(*columns):
-                yield pa.record_batch(list(sums), names=["low", "high", "n_both"])
+        sums = (
+            pa.table(list(cells), names=["low", "high", "n_both"])
+            for block in blocks_of(batches, block_size, keep_together="user_id")
+            for cells in shared_fan_counts(*(column.to_numpy() for column in block.columns))
+        )
+        return _added_up(sums, block_size * _SUMS_PER_ROW)
 
     return (
         copies.repartitionById(int(ends.max(initial=1)), "task")
         .drop("task")
+        .sortWithinPartitions("user_id")
         .mapInArrow(multiply, "low bigint, high bigint, n_both bigint")
         .groupBy("low", "high")
         .agg(F.sum("n_both").alias("n_both"))
     )
+
+
+def _added_up(parts: Iterator[pa.Table], most_held: int) -> Iterator[pa.RecordBatch]:
+    """Sum ``n_both`` per pair, sending sums on early only if too many distinct pairs are held."""
+
+    def total(tables: list[pa.Table]) -> pa.Table:
+        by_pair = pa.concat_tables(tables).group_by(["low", "high"], use_threads=False)
+        return by_pair.aggregate([("n_both", "sum")]).rename_columns({"n_both_sum": "n_both"})
+
+    held, n_new = [], 0
+    for part in parts:
+        held.append(part)
+        n_new += len(part)
+        if 2 * n_new > most_held:
+            held, n_new = [total(held)], 0
+            if len(held[0]) > most_held:
+                yield from held.pop().to_batches()
+    if held:
+        yield from total(held).to_batches()

@@ -20,7 +20,7 @@ from reelrank.functions.ratings import finite_ratings, is_like
 from reelrank.functions.text import evaluated_once
 from reelrank.functions.vectors import dot, is_nonzero
 from reelrank.kernels.arrays import to_matrix, unit_rows, unnest
-from reelrank.kernels.ranking import Candidates, pick_diverse
+from reelrank.kernels.ranking import Candidates, closest_likes, pick_diverse
 from reelrank.model import FactorModel
 from reelrank.operators.catalog import movie_genres, with_details
 from reelrank.operators.joins import lookup
@@ -40,6 +40,15 @@ LIST_LENGTH = 10
 LIST_COLUMNS = ["user_id", "rank", "movie_id", "score"]
 TITLED_LIST_COLUMNS = ["user_id", "rank", "movie_id", "imdb_id", "score", "title"]
 
+_EXPLAINED = {
+    "user_id": "bigint",
+    "rank": "int",
+    "movie_id": "bigint",
+    "because_id": "bigint",
+    "because_rating": "double",
+    "similarity": "double",
+}
+
 
 def top_lists(
     users: DataFrame,
@@ -151,24 +160,44 @@ def audiences(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> D
     return merge_matches(nominations, k).toDF("movie_id", "rank", "user_id", "score")
 
 
-def with_reasons(lists: DataFrame, catalog: VectorTable, ratings: DataFrame) -> DataFrame:
-    """Give each listed movie the most similar other movie that its user liked, if there is one.
+def explained_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's list, each movie with the most similar other one that the user liked, if any.
 
-    Adds ``because_id``, the user's ``because_rating`` of it and the cosine ``similarity``. The
-    work is one cosine per like and place in the list.
+    In place of the score there are ``because_id``, the user's ``because_rating`` of it and the
+    cosine ``similarity``. The task that ranks a user's movies also picks their reasons.
     """
-    length = F.sqrt(dot("features", "features", catalog.n_factors))
-    directed = catalog.rows.where(is_nonzero("features")).select("id", "features", length)
+    catalog = model.catalog
     likes = ratings.where(is_like()).select(
         "user_id", F.col("movie_id").alias("because_id"), F.col("rating").alias("because_rating")
     )
     likes = lookup(likes, catalog.ids("because_id"), "because_id", "left_semi")
-    if catalog.fits_in_memory:
-        pairs = lists.join(likes, "user_id", "left")
-    else:
-        # Only a large catalog lets one user have more likes than a task should get.
-        lists = materialize(lists)
-        pairs = lookup(likes, lists, "user_id").unionByName(lists, allowMissingColumns=True)
+    if not catalog.fits_in_memory:
+        lists = materialize(top_lists(model.users, catalog, k).drop("score"))
+        return _reasons_by_join(lists, catalog, likes)
+
+    def rank_and_explain(block: pa.Table, movies: Candidates) -> pa.Table:
+        rows, listed, scores = movies.best(to_matrix(block["features"]), k)
+        liked_ids, marks = pc.list_flatten(block["likes"]).flatten()
+        owners = pc.list_parent_indices(block["likes"]).to_numpy()
+        liked, units = movies.cells(owners, liked_ids.to_numpy()), unit_rows(movies.matrix)
+        found = closest_likes(listed.reshape(len(block), -1), *liked, units, TIE_DECIMALS)
+        has_none = np.isinf(found[1]).ravel()
+        best, cosines = (pa.array(values.ravel(), mask=has_none) for values in found)
+        lists = match_table(block["id"].to_numpy(), rows, movies.ids[listed], scores)
+        reasons = liked_ids.take(best), marks.take(best), cosines
+        return pa.table([*lists.columns[:3], *reasons], names=list(_EXPLAINED))
+
+    by_id = F.sort_array(F.collect_list(F.struct("because_id", "because_rating"))).alias("likes")
+    fans = model.users.join(likes.groupBy("user_id").agg(by_id), "user_id", "left")
+    schema = ", ".join(map(" ".join, _EXPLAINED.items()))
+    return scan(as_queries(fans, "likes"), catalog, rank_and_explain, schema)
+
+
+def _reasons_by_join(lists: DataFrame, catalog: VectorTable, likes: DataFrame) -> DataFrame:
+    """For a catalog so large that one user's likes may be more than a task should get."""
+    length = F.sqrt(dot("features", "features", catalog.n_factors))
+    directed = catalog.rows.where(is_nonzero("features")).select("id", "features", length)
+    pairs = lookup(likes, lists, "user_id").unionByName(lists, allowMissingColumns=True)
     for key, role in (("movie_id", "listed"), ("because_id", "liked")):
         pairs = lookup(pairs, directed.toDF(key, role, f"{role}_length"), key, "left")
 

@@ -49,16 +49,14 @@ def recommend_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best top tens for every user, ranked within a shortlist of the catalog."""
-    return approximate.shortlisted_lists(Dataset(spark, data_dir).saved_model())
+    """Top tens for every user, without scoring the movies that are sure to miss them."""
+    return approximate.pruned_lists(Dataset(spark, data_dir).saved_model())
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's top ten, each movie with the most similar one that the user already liked."""
     data = Dataset(spark, data_dir)
-    catalog = data.catalog()
-    lists = recommend.top_lists(data["user_factors"], catalog).drop("score")
-    return recommend.with_reasons(lists, catalog, data["ratings"])
+    return recommend.explained_lists(data.saved_model(), data["ratings"])
 
 
 def refresh_changed_lists(spark: SparkSession, data_dir: str) -> DataFrame:

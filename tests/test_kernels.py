@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from reelrank.kernels import graphs, ridge
 from reelrank.kernels.arrays import blocks_of, to_lists
 from reelrank.kernels.ranking import Candidates
+from reelrank.operators import neighbors
 from tests import brute_force
 
 generated = settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -46,6 +47,14 @@ def test_best_candidates_equal_a_full_sort(seed, n_candidates, k):
     assert list(zip(*candidates.best(queries, k, np.nonzero(is_banned)))) == expected
 
 
+@generated
+@given(seeds, st.sampled_from([1, 7, 515, 9_000]), st.sampled_from([1, 10, 600]))
+def test_pruning_by_length_changes_no_list(seed, n_candidates, k):
+    _, queries, candidates, _, _ = _ranking_problem(seed, n_candidates)
+    pruned = candidates.best_by_length(queries, k)
+    np.testing.assert_array_equal(pruned, candidates.best(queries, k))
+
+
 @generated
 @given(seeds, st.sampled_from([1, 7, 300, 30_000]))
 def test_beaten_candidates_equal_a_full_comparison(seed, n_candidates):
@@ -107,6 +116,12 @@ def test_shared_fan_counts_equal_counting_pairs(monkeypatch):
     assert sorted(cells) == sorted(expected.items())
 
 
+def test_a_task_emits_each_pair_once_however_many_blocks_it_has():
+    block = pa.table({"low": [1, 1, 2], "high": [2, 3, 3], "n_both": [1, 2, 3]})
+    (sums,) = neighbors._added_up(iter([block] * 100), most_held=10)
+    assert sums["n_both"].to_pylist() == [100, 200, 300]
+
+
 @generated
 @given(st.lists(st.integers(0, 9)), st.integers(1, 5), st.integers(1, 5))
 def test_blocks_keep_all_rows_and_never_split_a_key(keys, batch_size, block_size):

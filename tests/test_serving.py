@@ -13,11 +13,13 @@ from reelrank.operators import approximate
 from reelrank.operators.recommend import answer_requests, top_lists
 from reelrank.operators.segments import taste_segments
 from reelrank.plans import serving as plans
+from reelrank.plans.traffic import replay_live_predictions
 from reelrank.plans.training import train_and_recommend
+from reelrank.session import configured
 from reelrank.sources.dataset import Dataset
 from tests import brute_force
 from tests.brute_force import cosine, ranked, saved_vectors
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import PARTITIONED_PLANS, assert_same_rows, rows_of
 
 
 def _model(spark, users, movies):
@@ -131,17 +133,29 @@ def test_trained_lists_hold_movies_that_their_users_rate_highly(spark, site_dir)
     assert own_mean > mean and error < spread
 
 
-def test_shortlisted_lists_are_nearly_exact(spark, larger_site_dir):
+def test_pruned_lists_skip_no_better_movie(spark, larger_site_dir):
     users, movies = (saved_vectors(larger_site_dir, side) for side in ("user", "movie"))
     lists = plans.approx_recommend_all_users(spark, larger_site_dir)
-    assert _share_right(lists, users, movies) > 0.94
+    assert _share_right(lists, users, movies) == 1
 
 
-def test_shortlist_widens_when_tastes_are_spread_out(spark):
-    rng = np.random.default_rng(0)
-    model = _model(spark, rng.normal(size=(900, 12)), rng.normal(size=(500, 12)))
-    users, movies = brute_force.vectors_of(model.vectors())
-    assert _share_right(approximate.shortlisted_lists(model, n_pilots=5), users, movies) > 0.92
+def test_pruned_lists_are_the_same_under_every_plan(awkward, any_limits):
+    model = awkward.saved_model()
+    assert_same_rows(approximate.pruned_lists(model), top_lists(model.users, model.catalog))
+
+
+def test_live_predictions_use_only_what_was_known_before(spark, awkward_dir, any_limits):
+    users, movies = (saved_vectors(awkward_dir, side) for side in ("user", "movie"))
+    known = [row for row in brute_force.finite_triples(awkward_dir) if row[1] in movies]
+    expected = []
+    for seq, user, movie, rating in brute_force.accepted_rows(awkward_dir):
+        if movie in movies:
+            history = [row for row in known if row[0] == user]
+            vectors = users.get(user), brute_force.best_vectors(history, movies).get(user)
+            scores = (None if vector is None else vector @ movies[movie] for vector in vectors)
+            expected.append((seq, user, movie, rating, len(history), *scores))
+            known.append((user, movie, rating))
+    assert_same_rows(replay_live_predictions(spark, awkward_dir), expected)
 
 
 def test_similar_users_are_mostly_the_true_neighbors(spark, larger_site_dir):
@@ -159,6 +173,13 @@ def test_similar_users_with_copies_and_many_cells(spark):
     assert _share_right(lists, users, users, by_cosine=True) > 0.85
 
 
+def test_similar_users_do_not_depend_on_memory_limits(spark):
+    users = _model(spark, np.random.default_rng(2).normal(size=(150, 6)), [[0.0] * 6]).users
+    expected = rows_of(approximate.similar_users(users, k=3, cell_size=20))
+    with configured(spark, PARTITIONED_PLANS):
+        assert_same_rows(approximate.similar_users(users, k=3, cell_size=20), expected)
+
+
 def test_similar_users_among_few_are_exact(spark, awkward_dir, any_limits):
     users = {key: v for key, v in saved_vectors(awkward_dir, "user").items() if v.any()}
     lists = plans.approx_similar_users(spark, awkward_dir)
