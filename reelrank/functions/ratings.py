@@ -22,6 +22,11 @@ def rating_triples(ratings: DataFrame) -> DataFrame:
     return finite_ratings(ratings).select("user_id", "movie_id", "rating")
 
 
+def in_key_order(ratings: DataFrame) -> DataFrame:
+    """The layout for storing ratings: a lookup by user can then skip nearly all of the table."""
+    return ratings.orderBy("user_id", "movie_id")
+
+
 def is_like() -> Column:
     """Whether the row's rating is finite and at least four."""
     return (F.col("rating") >= LIKE_FROM) & is_finite(F.col("rating"))

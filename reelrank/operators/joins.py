@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank import settings
 from reelrank.operators.sizes import estimated_bytes, has_fixed_width, is_scan, measured_bytes
+from reelrank.session import configured
 from reelrank.sources.scratch import materialize
 
 # A table needs no measuring if it would fit even at this many times its estimated size.
@@ -19,6 +20,10 @@ _SLACK_FOR_TEXT_AND_ARRAYS = 256
 _N_SLOTS = 1 << 20
 _SAMPLES_PER_TASK = 100
 
+# Parquet tests ids one by one against the range of each page, but by default only up to ten.
+_MAX_PUSHED_IDS = 500
+_PUSH_EVERY_ID = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_MAX_PUSHED_IDS)}
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -50,6 +55,21 @@ def matching_rows(table: DataFrame, probes: DataFrame, key: Sequence[str]) -> Da
     return table.join(probes.select(*key).distinct(), list(key), "left_semi")
 
 
+def narrowed(table: DataFrame, probes: DataFrame, id_column: str) -> DataFrame:
+    """A part of ``table`` that includes all rows with an id of ``probes``, by a filter on its scan.
+
+    If the table is stored in order of the id, a few ids cost a page each and the rest is skipped.
+    Of many ids, only the range is passed on.
+    """
+    ids = probes.select(id_column).dropna()
+    few = [row[0] for row in ids.distinct().take(_MAX_PUSHED_IDS + 1)]
+    if len(few) > _MAX_PUSHED_IDS:
+        lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
+        return table.where(F.col(id_column).between(lowest, highest))
+    with configured(table.sparkSession, _PUSH_EVERY_ID):
+        return materialize(table.where(F.col(id_column).isin(few))) if few else table.limit(0)
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over as many tasks as it needs; other keys are joined as usual."""
     per_task = settings.rows_per_task(facts.sparkSession)

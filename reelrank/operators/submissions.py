@@ -26,14 +26,15 @@ _FIELDS = {
 }
 
 
-def parse_submissions(submissions: DataFrame) -> DataFrame:
+def parse_submissions(submissions: DataFrame, *kept: Column) -> DataFrame:
     """Type the three form fields, and name the first that fails in ``fault`` (``bad_<field>``).
 
-    A field that fails is null; so is the ``fault`` of a valid submission. Works on streams.
+    A field that fails is null; so is the ``fault`` of a valid submission. ``kept`` columns are
+    computed from the text as it was typed. Works on streams.
     """
     typed = {name: parse(F.col(name)) for name, (_, parse) in _FIELDS.items()}
     fault = F.coalesce(*(F.when(F.col(name).isNull(), f"bad_{name}") for name in _FIELDS))
-    parsed = submissions.select("seq", text.evaluated_once(**typed), "submitted_at")
+    parsed = submissions.select("seq", text.evaluated_once(**typed), "submitted_at", *kept)
     return parsed.withColumn("fault", fault)
 
 
@@ -65,7 +66,11 @@ def field_faults(submissions: DataFrame) -> DataFrame:
 
 def accepted_submissions(submissions: DataFrame, ratings: DataFrame) -> DataFrame:
     """The first valid submission of each pair that ``ratings`` does not hold yet."""
-    valid = valid_submissions(submissions)
+    return first_claims(valid_submissions(submissions), ratings)
+
+
+def first_claims(valid: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Like :func:`accepted_submissions`, for submissions that are already parsed and valid."""
     firsts = valid.groupBy(*RATING_KEY).agg(
         F.min("seq").alias("seq"),
         F.min_by("rating", "seq").alias("rating"),
@@ -74,15 +79,6 @@ def accepted_submissions(submissions: DataFrame, ratings: DataFrame) -> DataFram
     return firsts.join(matching_rows(ratings, valid, RATING_KEY), RATING_KEY, "left_anti")
 
 
-def rejected_submissions(submissions: DataFrame, accepted: DataFrame) -> DataFrame:
-    """All other submissions, as they were typed, with the ``reason``."""
-    others = submissions.join(accepted.select("seq"), "seq", "left_anti")
-    faults = (
-        F.when(parse(F.col(name)).isNull(), f"bad_{name}") for name, (_, parse) in _FIELDS.items()
-    )
-    return others.withColumn("reason", F.coalesce(*faults, F.lit(DUPLICATE_KEY)))
-
-
 def refit_groups(accepted: DataFrame, size: int = RATINGS_PER_REFIT) -> DataFrame:
     """Count accepted submissions, in order of arrival, into consecutive groups of ``size``."""
     numbered = running_sums(accepted.select("seq"), ["seq"], number=F.lit(1))

@@ -167,10 +167,11 @@ class Store:
         yield changes
         self._log.write(changes.version, changes.record())
 
-    def compact(self, name: str) -> None:
+    def compact(self, name: str, order: Sequence[str] = ()) -> None:
         """Rewrite a table as one folder, so that reading it no longer has to apply its upserts."""
         with self.commit() as commit:
-            commit.replace(name, commit.read(name))
+            rows = commit.read(name)
+            commit.replace(name, rows.orderBy(*order) if order else rows)
 
     def _record(self, version: int) -> dict:
         return self._log.read(version) if version else {}
