@@ -37,7 +37,8 @@ def rank(group: str, order: str) -> str:
     return f"(row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS rank"
 
 
-def _parsed_lines(name: str, table: str, layout: CsvLayout) -> str:
+def parsed_lines(name: str, table: str, layout: CsvLayout) -> str:
+    """The expression ``name``: each line of ``table`` with its typed fields and its status."""
     field = '("(?:[^"]|"")*"|[^",][^,]*|)'
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     parsers = {"bigint": integer, "double": number, "string": str}
@@ -65,9 +66,9 @@ def _parsed_lines(name: str, table: str, layout: CsvLayout) -> str:
     FROM {name}_fields)"""
 
 
-DELIVERED_RATINGS = _parsed_lines("delivered_ratings", "rating_lines", RATINGS_CSV)
-DELIVERED_MOVIES = _parsed_lines("delivered_movies", "movie_lines", MOVIES_CSV)
-DELIVERED_LINKS = _parsed_lines("delivered_links", "link_lines", LINKS_CSV)
+DELIVERED_RATINGS = parsed_lines("delivered_ratings", "rating_lines", RATINGS_CSV)
+DELIVERED_MOVIES = parsed_lines("delivered_movies", "movie_lines", MOVIES_CSV)
+DELIVERED_LINKS = parsed_lines("delivered_links", "link_lines", LINKS_CSV)
 
 FINITE = """
 finite AS (

@@ -3,22 +3,30 @@
 Spark's CSV reader repairs broken quoting on its own and cannot tell a short line from a mistyped
 one. A loader has to tell them apart and keep the offending text, so the files are scanned as
 lines and split into fields by column expressions. No record spans lines.
+
+A file's first line that is not empty is its header, which may list the columns in any order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import permutations
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import evaluated_once, parse_integer, parse_number
+from reelrank.operators.joins import lookup
+from reelrank.sources.files import Folder, find_below, literal_pattern
+from reelrank.sources.scratch import materialize, scratch_path
 
 SKIPPED = "skipped"
 INVALID = "invalid"
 INCOMPLETE = "incomplete"
 COMPLETE = "complete"
+BAD_HEADER = "bad_header"
 
 # Field values that spreadsheets and data-frame libraries write for "no value".
 MISSING_MARKERS = (
@@ -49,6 +57,8 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda text: text}
 _PARTS_FOLDER = "file_name="
+# Spark passes over names that start with an underscore, which suits _SUCCESS but not these.
+_HIDDEN_DELIVERY = "_*.[cC][sS][vV]*"
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,31 +95,54 @@ LINKS_CSV = CsvLayout(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``raw_line`` of every line in a file, folder or glob.
+    """The ``file_name``, ``raw_line`` and ``origin`` of every line in a file, folder or glob.
 
-    A file too large to write in one piece may arrive as parts in a folder ``file_name=<name>``.
+    A file too large to write in one piece may arrive as parts, each with the header, in a folder
+    ``file_name=<name>``. A file named ``_*.csv`` is read from a copy in the scratch folder.
     """
-    return _named_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    paths = [path]
+    for hidden in find_below(spark, path, _HIDDEN_DELIVERY):
+        name = hidden.rpartition("/")[2]
+        if "=" not in name:
+            folder = Folder(spark, f"{scratch_path(spark, 'csv')}/{_PARTS_FOLDER}{quote(name)}")
+            paths.append(literal_pattern(folder.copy_in(hidden, f"copy{name}")))
+    return _named_lines(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that land in ``folder``."""
+    """Like :func:`read_lines`, as a stream of the files that land in ``folder``.
+
+    A stream cannot see a file named ``_*.csv``, so it does not start while one is there.
+    """
+    refuse_hidden_files(spark, folder)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _named_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Raise an error that names the delivered files which a stream would pass over, if any."""
+    found = find_below(spark, folder, _HIDDEN_DELIVERY)
+    if hidden := [path for path in found if "=" not in path.rpartition("/")[2]]:
+        raise ValueError(f"remove the leading underscore from the name of: {', '.join(hidden)}")
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     line, part_of = F.col("value"), F.col("part_of")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     whole_name = _unescape(F.substr(part_of, F.lit(len(_PARTS_FOLDER) + 1)))
     name = F.when(part_of.startswith(_PARTS_FOLDER), whole_name).otherwise(F.col("file_name"))
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    origin = F.expr(
+        "named_struct('file', xxhash64(_metadata.file_path), "
+        "'is_at_start', _metadata.file_block_start = 0) AS origin"
+    )
     return (
-        text.select(line, "_metadata.file_name", evaluated_once(part_of=parent))
-        .select(line, evaluated_once(name=name))
-        .select(_unescape(F.col("name")).alias("file_name"), without_return.alias("raw_line"))
+        text.select(line, origin, "_metadata.file_name", evaluated_once(part_of=parent))
+        .select(line, "origin", evaluated_once(name=name))
+        .select(_unescape(F.col("name")), without_return, "origin")
+        .toDF("file_name", "raw_line", "origin")
     )
 
 
@@ -123,13 +156,16 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     The status is the first that fits:
 
-    1. ``skipped``: null, empty, or the header;
-    2. ``invalid``: ``broken_quoting`` or ``too_many_fields``;
+    1. ``skipped``: null, empty, or the file's header;
+    2. ``invalid``: ``bad_header`` for all of a file whose header has an unknown, repeated or
+       missing column, else ``broken_quoting`` or ``too_many_fields``;
     3. ``incomplete``: too few fields, or one that is empty or a missing-value marker;
     4. ``invalid``: ``bad_<field>``, for the first field that does not have its type;
     5. ``complete``.
+
+    Fields are bound by their file's header. Lines without an ``origin`` have the usual order.
     """
-    parsed = lines.select("file_name", "raw_line")
+    parsed = _with_order(lines, layout).select("file_name", "raw_line", "order")
     for step in _parsing_steps(layout):
         parsed = parsed.select("*", step)
     return parsed.select("file_name", "raw_line", *layout.fields, "status", "reason")
@@ -140,17 +176,54 @@ def complete_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == COMPLETE).drop("status", "reason")
 
 
+def _with_order(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add the number of each line's column ``order``: 0 for the usual one, null if unknown."""
+    if "origin" in lines.columns:
+        # The rows of a file's first block are numbered as they are read, without a shuffle.
+        orders = (
+            lines.where("origin.is_at_start AND raw_line != ''")
+            .withColumn("place", F.monotonically_increasing_id())
+            .groupBy("origin.file")
+            .agg(F.min_by(_order_named_by(layout), "place").alias("order"))
+        )
+        if not orders.where("order IS DISTINCT FROM 0").isEmpty():
+            return lookup(lines.select("*", "origin.file"), materialize(orders), "file", "left")
+    return lines.withColumn("order", F.lit(0))
+
+
+def _orders(layout: CsvLayout) -> list[tuple[str, ...]]:
+    return list(permutations(layout.header.split(",")))
+
+
+@cache
+def _order_named_by(layout: CsvLayout) -> Column:
+    """The number of the order that a line lists, with all or no names in quotes, or else null."""
+    orders = _orders(layout)
+    bare = [",".join(names) for names in orders]
+    quoted = [",".join(f'"{name}"' for name in names) for names in orders]
+    line = F.col("raw_line")
+    place = F.array_position(F.split(F.lit(" ".join(bare + quoted)), " "), line).cast("int")
+    return F.when(line.contains(orders[0][0]) & (place > 0), (place - 1) % len(orders))
+
+
 @cache
 def _parsing_steps(layout: CsvLayout) -> list[Column]:
     """Columns to add one after the other, each of which uses the earlier ones."""
     line, fields = F.col("raw_line"), F.col("fields")
     texts = {name: f"{name}_text" for name in layout.fields}
-    unquoted = {text: _unquote(F.get(fields, i)) for i, text in enumerate(texts.values())}
+    orders, order = _orders(layout), F.col("order")
+    places = (F.get(F.lit([names.index(name) for names in orders]), order) for name in orders[0])
+    unquoted = {text: _unquote(F.get(fields, place)) for text, place in zip(texts.values(), places)}
     typed = {name: _PARSERS[kind](F.col(texts[name])) for name, kind in layout.fields.items()}
 
-    is_skipped = line.isNull() | line.isin("", layout.header)
-    too_long = F.size(fields) > len(texts)
-    misshapen = F.when(fields.isNull(), "broken_quoting").when(too_long, "too_many_fields")
+    is_empty = line.isNull() | (line == "")
+    is_header = F.coalesce(_order_named_by(layout) == order, F.lit(False))
+    is_skipped = F.col("is_skipped")
+    misshapen = (
+        F.when(order.isNull(), BAD_HEADER)
+        .when(fields.isNull(), "broken_quoting")
+        .when(F.size(fields) > len(texts), "too_many_fields")
+    )
     is_filled = F.expr(" AND ".join(f"{text} NOT IN {MISSING_MARKERS}" for text in unquoted))
     mistyped = F.coalesce(*(F.when(F.isnull(name), f"bad_{name}") for name in typed))
     reason = F.when(~is_skipped, F.coalesce(misshapen, F.when(F.col("is_filled"), mistyped)))
@@ -161,7 +234,7 @@ def _parsing_steps(layout: CsvLayout) -> list[Column]:
         .otherwise(INCOMPLETE)
     )
     return [
-        evaluated_once(fields=_split_fields(line)),
+        evaluated_once(fields=_split_fields(line), is_skipped=is_empty | is_header),
         evaluated_once(**unquoted),
         evaluated_once(**typed, is_filled=is_filled),
         evaluated_once(reason=reason),

@@ -17,6 +17,19 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+def find_below(spark: SparkSession, location: str, name_pattern: str) -> list[str]:
+    """The files at any depth of a file, folder or glob that match a pattern, hidden ones too."""
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    fs = path_of(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    is_named = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
+    found = []
+    while len(fs.globStatus(path_of(location)) or ()):
+        matches = fs.globStatus(path_of(location), is_named) or ()
+        found += [match.getPath().toString() for match in matches if match.isFile()]
+        location += "/*"
+    return found
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store, addressed through Hadoop."""
 
@@ -48,6 +61,14 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.child(name)} was written by someone else")
 
+    def copy_in(self, source: str, name: str) -> str:
+        """Copy a file from anywhere to a new entry of this folder, and return its path."""
+        origin, target = self._hadoop_path(source), self._hadoop_path(self.child(name))
+        with closing(origin.getFileSystem(self._fs.getConf()).open(origin)) as reader:
+            with closing(self._fs.create(target, False)) as writer:
+                reader.transferTo(writer)
+        return self.child(name)
+
     def make_temporary(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
         path = self.child(f"{prefix}-{uuid.uuid4().hex}")

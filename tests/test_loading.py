@@ -1,7 +1,9 @@
 """CSV files into tables. The files and their broken lines are made up for these tests."""
 
 import gzip
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from reelrank.functions.text import parse_integer, parse_number
 from reelrank.jobs import loading, serving
 from reelrank.jobs.database import export_tables, import_tables, read_table, write_table
 from reelrank.model import TrainingParams
+from reelrank.session import configured
 from reelrank.sources import csv
 from reelrank.sources.database import embedded_database
 from reelrank.sources.store import Store
@@ -82,7 +85,7 @@ def test_lines_keep_their_file_name_whatever_the_files_look_like(spark, tmp_path
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"three\n"))
     (tmp_path / "file_name=large.csv").mkdir()
     (tmp_path / "file_name=large.csv" / "part-1").write_text("four")
-    assert rows_of(csv.read_lines(spark, str(tmp_path))) == [
+    assert rows_of(csv.read_lines(spark, str(tmp_path)).drop("origin")) == [
         ("a b+c%.csv", "one"),
         ("a b+c%.csv", "tw\ro"),
         ("large.csv", "four"),
@@ -90,6 +93,47 @@ def test_lines_keep_their_file_name_whatever_the_files_look_like(spark, tmp_path
     ]
 
 
+def test_fields_are_bound_by_their_own_files_header(spark, store, tmp_path):
+    (tmp_path / "in/more").mkdir(parents=True)
+    many = "".join(f"{movie},1,4.0,5\n" for movie in range(10, 400))
+    (tmp_path / "in/a.csv").write_text(f"movieId,userId,rating,timestamp\n{many}")
+    (tmp_path / "in/more/a.csv").write_text('\n"rating","timestamp","userId","movieId"\n2.5,6,2,20')
+    (tmp_path / "in/b.csv").write_text(f"{csv.RATINGS_CSV.header}\n3,30,1.0,7")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = rows_of(loading.ingest_files(store, csv.RATINGS_CSV, str(tmp_path / "in")))
+    expected = [(1, movie, 4.0, 5) for movie in range(10, 400)]
+    assert loaded == [*expected, (2, 20, 2.5, 6), (3, 30, 1.0, 7)]
+
+
+@pytest.mark.parametrize("header", ["movieId,title,year", "movieId,title,title", "1,Title,Drama"])
+def test_a_file_with_a_bad_header_is_refused_by_name(store, tmp_path, header):
+    (tmp_path / "odd.csv").write_text(f"{header}\n{csv.MOVIES_CSV.header}\n2,Other,Noir")
+    with pytest.raises(ValueError, match="odd.csv"):
+        loading.ingest_files(store, csv.MOVIES_CSV, str(tmp_path / "odd.csv"))
+    assert "movies" not in store.snapshot()
+
+
+def test_a_file_whose_name_starts_with_an_underscore_is_loaded(spark, write_csv, tmp_path):
+    late = write_csv("in/_late 1%.csv", csv.LINKS_CSV, ["1,1,1"])
+    write_csv("in/early.csv", csv.LINKS_CSV, ["2,2,2"])
+    (tmp_path / "in/_SUCCESS").write_text("not a delivery")
+
+    def names(location):
+        return {row.file_name for row in csv.read_lines(spark, str(location)).collect()}
+
+    assert names(tmp_path / "in") == names(tmp_path / "in/*.csv") == {"_late 1%.csv", "early.csv"}
+    assert names(late) == {"_late 1%.csv"}
+    with pytest.raises(ValueError, match="_late"):
+        csv.watch_lines(spark, str(tmp_path / "in"))
+
+
+def test_stored_ratings_hold_no_text_and_are_in_key_order(store, write_csv):
+    path = write_csv("ratings.csv", csv.RATINGS_CSV, 2 * RATINGS[::-1])
+    files = sorted(loading.ingest_files(store, csv.RATINGS_CSV, path).inputFiles())
+    stored = pq.read_table([Path.from_uri(file) for file in files])
+    assert [tuple(row.values()) for row in stored.to_pylist()] == STORED
+
+
 def test_reload_replaces_sound_tables_and_can_be_repeated(store, delivery):
     for _ in range(2):
         assert rows_of(loading.reload_tables(store, delivery("first"))) == [
@@ -191,6 +235,23 @@ def test_a_database_load_starts_over_after_running_into_its_own_rows(spark, monk
     assert rows_of(read_table(database, csv.RATINGS_CSV)) == STORED
 
 
+def test_other_database_failures_are_not_retried(spark, monkeypatch):
+    database, resets = embedded_database(spark, "failure_test"), []
+    monkeypatch.setattr(database, "reset_table", lambda *args: resets.append(args))
+    monkeypatch.setattr(database, "url", "jdbc:derby:memory:absent")
+    with pytest.raises(Exception, match="absent"):
+        write_table(database, csv.RATINGS_CSV, spark.createDataFrame(STORED, schemas.RATINGS))
+    assert len(resets) == 1
+
+
+def test_one_outlying_id_leaves_the_database_read_even(spark):
+    database, ids = embedded_database(spark, "split_test"), [*range(-400, 400), 2**63 - 1, None]
+    database.reset_table("ids", "id bigint")
+    database.append("ids", spark.createDataFrame([(key,) for key in ids], "id bigint"))
+    sizes = database.read("ids").groupBy(F.spark_partition_id()).count()
+    assert sorted(size for _, size in rows_of(sizes)) == [100] * 6 + [101] * 2
+
+
 def test_all_tables_come_back_unchanged_from_the_database(spark, store, delivery):
     loading.reload_tables(store, delivery("first"))
     database, copy = embedded_database(spark, "export_test"), Store(spark, f"{store.path}-copy")
