@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,6 +15,9 @@ from reelrank.sources.store import ParquetFiles, Store
 USERS_TABLE = "user_factors"
 MOVIES_TABLE = "movie_factors"
 
+# Looks at a model as it was written; says whether it may serve, and adds to its details.
+Review = Callable[[FactorModel], tuple[bool, dict[str, Any]]]
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -36,7 +40,9 @@ class ModelRegistry:
         self._last_loaded: SavedModel | None = None
         self.path = self._store.path
 
-    def save(self, model: FactorModel, make_current: bool = True, **details: Any) -> SavedModel:
+    def save(
+        self, model: FactorModel, make_current: bool | Review = True, **details: Any
+    ) -> SavedModel:
         """Write a model as a new version, together with JSON-compatible ``details``."""
         return self.register(model.users, model.movies, make_current, **details)
 
@@ -44,13 +50,18 @@ class ModelRegistry:
         self,
         users: DataFrame | ParquetFiles,
         movies: DataFrame | ParquetFiles,
-        make_current: bool = True,
+        make_current: bool | Review = True,
         **details: Any,
     ) -> SavedModel:
         """Like :meth:`save`; a side that is already on disk is used where it lies."""
         sides = {USERS_TABLE: users, MOVIES_TABLE: movies}
         with self._store.commit() as commit:
             map_concurrently(commit.spark, lambda name: commit.replace(name, sides[name]), sides)
+            if callable(make_current):
+                make_current, findings = make_current(FactorModel(*map(commit.read, sides)))
+                details |= findings
+            if "n_accepted" in details:
+                commit.notes["n_accepted"] = details["n_accepted"]
             commit.notes["details"] = details
             commit.notes["saved"] = commit.version
             if make_current:
@@ -68,6 +79,10 @@ class ModelRegistry:
         version = self._store.snapshot().notes.get("current")
         return self.load(version) if version else None
 
+    def accepted_at_last_refit(self) -> int:
+        """The ``n_accepted`` last saved with any version, whichever one is current now."""
+        return self._store.snapshot().notes.get("n_accepted", 0)
+
     def require_current(self) -> SavedModel:
         """The model in service; it is an error if there is none."""
         current = self.current()
