@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.session import STATE_ON_DISK, configured
+from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.store import Commit, Store
 
 
@@ -36,9 +38,13 @@ def apply_batches(
     committed together with its changes, and a batch that the store already holds is passed over.
     ``afterwards`` runs once the batch is stored, also for a repeat, so it has to be idempotent.
     The query's progress is kept inside the store, under ``name``.
+
+    Scratch tables last as long as their batch, and keyed state goes to RocksDB unless the session
+    asks for something else, so a query can run indefinitely.
     """
     note = f"last_batch/{name}"
 
+    @scratch_scope(store.spark)
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         last_stored = store.snapshot().notes.get(note, -1)
         if batch_id < last_stored:
@@ -57,13 +63,16 @@ def apply_batches(
             afterwards()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/progress/{name}")
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    spark = stream.sparkSession
+    state = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+    with configured(spark, state):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{store.path}/progress/{name}")
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

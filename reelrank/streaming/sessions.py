@@ -14,79 +14,109 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.times import MINUTE_MICROS, floor_div
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, narrowed
 from reelrank.operators.submissions import timed_submissions
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Commit, Store
+from reelrank.sources.store import Commit, Snapshot, Store
 from reelrank.streaming.runner import apply_batches
 
-_SUMS = ["user_id", "first_at", "last_at", "n_submissions", "rating_sum"]
+_KEY = ["user_id", "last_slot"]
+_SLOTS_PER_PERIOD = 48
 
 
 def track_sessions(
     submissions: DataFrame, store: Store, gap_minutes: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``sessions``, open ones included. A pause longer than the gap ends one.
+    """Keep the :func:`current_sessions`, open ones included. A pause longer than the gap ends one.
 
-    The table ``posts`` holds the rows behind them, to recount distinct movies when a late row
-    extends a session or joins two.
+    A batch reads and writes only the sessions near its posts. The table ``session_movies`` has a
+    row for each distinct movie of a session, so no post is ever read again.
     """
     update = partial(update_sessions, gap=gap_minutes * MINUTE_MICROS)
     return apply_batches(timed_submissions(submissions), store, "sessions", update, every=every)
 
 
-def update_sessions(commit: Commit, posts: DataFrame, gap: int) -> None:
-    """Merge new posts into their users' sessions; ``gap`` is in microseconds."""
+def current_sessions(tables: Snapshot) -> DataFrame:
+    """The table ``sessions`` without the empty rows that a session leaves when its end moves."""
+    return tables.read("sessions").where("first_at IS NOT NULL").drop("last_slot", "rating_sum")
 
-    def slot_of(time: str) -> Column:
-        return floor_div(F.unix_micros(time), gap)
 
-    posts = commit.append("posts", posts.withColumn("slot", slot_of("submitted_at")))
-    pieces = posts.groupBy("user_id", "slot").agg(
+def update_sessions(commit: Commit, posts: DataFrame, gap: int) -> None:
+    """Merge new posts into their users' sessions; ``gap`` is in microseconds."""
+    posts = materialize(posts.withColumn("slot", _slot_of("submitted_at", gap)))
+    earliest = posts.agg(F.min("slot")).first()[0] or 0
+    pieces = posts.groupBy("user_id", F.col("slot").alias("last_slot")).agg(
         F.min("submitted_at").alias("first_at"),
         F.max("submitted_at").alias("last_at"),
         F.count("*").alias("n_submissions"),
         F.sum("rating").alias("rating_sum"),
-        F.lit(None).cast("bigint").alias("n_movies"),
+        F.lit(True).alias("is_new"),
     )
     if "sessions" in commit:
-        users = posts.select("user_id").distinct()
-        earlier = lookup(commit.read("sessions"), users, "user_id", "left_semi")
-        pieces = pieces.unionByName(earlier, allowMissingColumns=True)
-    sessions = materialize(_chain(pieces, gap))
-
-    is_changed = F.col("n_movies").isNull()
-    slots = F.explode(F.sequence(slot_of("first_at"), slot_of("last_at"))).alias("slot")
-    changed = sessions.where(is_changed)
-    # The bound on time lets the scan skip the older files of the posts.
-    earliest = changed.agg(F.min(slot_of("first_at"))).first()[0]
-    history = commit.read("posts").where(F.col("slot") >= earliest)
-    recounted = (
-        lookup(history, changed.select(*_SUMS, slots), ["user_id", "slot"])
-        .groupBy(*_SUMS)
-        .agg(F.count_distinct("movie_id").alias("n_movies"))
+        # The slot is part of the table's key, so this bound reaches the scan of every file.
+        recent = commit.read("sessions").where(F.col("last_slot") >= earliest - 1)
+        own = lookup(recent, posts.select("user_id").distinct(), "user_id", "left_semi")
+        own = own.where("first_at IS NOT NULL").withColumn("is_new", F.lit(False))
+        pieces = pieces.union(own.select(*pieces.columns))
+    pieces = materialize(_changed_chains(pieces, gap))
+
+    sessions = materialize(
+        pieces.groupBy("user_id", F.col("end").alias("last_slot")).agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("n_submissions").alias("n_submissions"),
+            F.sum("rating_sum").alias("rating_sum"),
+        )
     )
-    updated = recounted.unionByName(sessions.where(~is_changed))
-    mean_rating = F.col("rating_sum") / F.col("n_submissions")
-    commit.upsert("sessions", updated.withColumn("mean_rating", mean_rating), ["user_id"])
+    spans = sessions.select(*_KEY, _slot_of("first_at", gap).alias("first_slot"))
+    counted = sessions.join(_count_movies(commit, posts, spans, earliest), _KEY)
+    counted = counted.withColumn("mean_rating", F.col("rating_sum") / F.col("n_submissions"))
+    vacated = pieces.where("NOT is_new AND last_slot != end").select(*_KEY)
+    commit.upsert("sessions", counted.unionByName(vacated, allowMissingColumns=True), _KEY)
+
 
+def _slot_of(time: str, gap: int) -> Column:
+    return floor_div(F.unix_micros(time), gap)
 
-def _chain(pieces: DataFrame, gap: int) -> DataFrame:
-    """Join spans of time that are at most ``gap`` apart. Any new piece voids ``n_movies``."""
+
+def _changed_chains(pieces: DataFrame, gap: int) -> DataFrame:
+    """Join spans at most ``gap`` apart. Keep the chains with a new one, and note their ``end``."""
     in_order = Window.partitionBy("user_id").orderBy("first_at")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max(F.unix_micros("last_at")).over(earlier)
     is_start = F.coalesce(F.unix_micros("first_at") - reach > gap, F.lit(True))
+    chain = Window.partitionBy("user_id", "chain")
     return (
         pieces.withColumn("is_start", is_start)
-        .withColumn("session", F.count_if("is_start").over(in_order))
-        .groupBy("user_id", "session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("n_submissions").alias("n_submissions"),
-            F.sum("rating_sum").alias("rating_sum"),
-            F.when(F.count("*") == 1, F.max("n_movies")).alias("n_movies"),
-        )
-        .drop("session")
+        .withColumn("chain", F.count_if("is_start").over(in_order))
+        .withColumn("end", F.max("last_slot").over(chain))
+        .withColumn("is_changed", F.bool_or("is_new").over(chain))
+        .where("is_changed")
+    )
+
+
+def _count_movies(commit: Commit, posts: DataFrame, spans: DataFrame, earliest: int) -> DataFrame:
+    """Note the movies that are new to their session, and return each session's ``n_movies``."""
+    columns = ["user_id", "movie_id", "slot"]
+    rated = posts.select(*columns, F.lit(True).alias("is_new"))
+    if "session_movies" in commit:
+        known, cut = commit.read("session_movies"), earliest - _SLOTS_PER_PERIOD
+        # Old files are opened only for the few users whose sessions reach that far back.
+        lasting = spans.where(F.col("first_slot") < cut)
+        old = narrowed(known.where(F.col("slot") < cut), lasting, "user_id")
+        known = known.where(F.col("slot") >= cut).union(old)
+        rated = rated.union(known.select(*columns, F.lit(False)))
+
+    first, last, own = (
+        floor_div(F.col(slot), _SLOTS_PER_PERIOD) for slot in ("first_slot", "last_slot", "slot")
+    )
+    periods = spans.withColumn("period", F.explode(F.sequence(first, last)))
+    movies = materialize(
+        lookup(rated.withColumn("period", own), periods, ["user_id", "period"])
+        .where("slot BETWEEN first_slot AND last_slot")
+        .groupBy(*_KEY, "movie_id")
+        .agg(F.min("slot").alias("slot"), F.bool_and("is_new").alias("is_new"))
     )
+    new = movies.where("is_new").select(*columns).sortWithinPartitions("user_id")
+    commit.append("session_movies", new)
+    return movies.groupBy(*_KEY).agg(F.count("*").alias("n_movies"))

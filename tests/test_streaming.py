@@ -1,7 +1,9 @@
 """Streams across restarts, repeated batches and late rows. The form posts are made up."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -9,20 +11,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank import schemas
+from reelrank.functions.ratings import in_key_order
+from reelrank.jobs.database import read_table, write_table
 from reelrank.jobs.intake import UserRefresh, add_submissions, outcomes, update_movie_totals
+from reelrank.jobs.training import refit_if_due, train
 from reelrank.model import TrainingParams
+from reelrank.session import configured
 from reelrank.sources.csv import RATINGS_CSV, watch_lines
-from reelrank.sources.dataset import TABLE_SCHEMAS
+from reelrank.sources.database import embedded_database
+from reelrank.sources.dataset import TABLE_SCHEMAS, Dataset
 from reelrank.sources.files import JsonLog
 from reelrank.sources.store import Store
 from reelrank.streaming.attribution import track_credits
-from reelrank.streaming.intake import store_and_retrain, store_rating_files, store_submissions
+from reelrank.streaming.intake import (
+    store_and_retrain,
+    store_in_database,
+    store_rating_files,
+    store_submissions,
+)
 from reelrank.streaming.monitors import track_form_health, track_trending
 from reelrank.streaming.runner import await_all, watch_parquet
 from reelrank.streaming.serving import answer_stream, start_service
-from reelrank.streaming.sessions import track_sessions
+from reelrank.streaming.sessions import current_sessions, track_sessions
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, rows_read
 from tests.sample_data import as_arrow, awkward_tables
 
 QUICK = TrainingParams(n_factors=2, n_sweeps=1)
@@ -171,13 +183,75 @@ def test_a_stop_neither_loses_nor_repeats_a_refit(site, registry, posts, commits
     def start():
         return store_and_retrain(posts.stream(), site, registry, QUICK, ratings_per_refit=3)
 
+    start().awaitTermination()
+    assert (registry.current().version, registry.current().details["generation"]) == (1, 0)
     posts.receive(FIRST_POSTS + LATER_POSTS)
     _run_until_it_stops(start, commits_that_succeed)
     start().awaitTermination()
-    assert (registry.current().version, registry.current().details["generation"]) == (1, 1)
+    assert (registry.current().version, registry.current().details["generation"]) == (2, 1)
     assert_same_rows(site.read("ratings"), FINAL_RATINGS)
 
 
+def _refit_after(site, registry, rows, **options):
+    add_submissions(site, site.spark.createDataFrame(as_arrow("submissions", rows)))
+    return refit_if_due(site, registry, QUICK, 2, **options).version
+
+
+def test_a_rollback_or_manual_fit_stays_until_the_next_generation_is_due(site, registry):
+    assert refit_if_due(site, registry, QUICK, 2).version == 1
+    assert _refit_after(site, registry, LATER_POSTS) == 2
+    registry.promote(1)
+    assert refit_if_due(site, registry, QUICK, 2).version == 1
+    manual = train(site.read("ratings"), registry, QUICK).version
+    assert refit_if_due(site, registry, QUICK, 2).version == manual
+    assert _refit_after(site, registry, [(20, "5", "1", "3")]) == manual + 1
+
+
+def test_a_refit_ruined_by_one_rating_is_saved_but_not_published(spark, site_dir, registry):
+    store = Dataset(spark, site_dir).working_copy("ratings")
+    refit = partial(refit_if_due, store, registry, ratings_per_refit=1, max_rmse=0.5)
+    assert refit().details["rmse"] < 0.5
+
+    most_rated = store.read("ratings").selectExpr("string(mode(movie_id))").first()[0]
+    absurd = as_arrow("submissions", [(1, "-9", most_rated, "1e12")])
+    add_submissions(store, spark.createDataFrame(absurd))
+    assert refit().version == refit().version == 1
+    assert registry.load(2).details["rmse"] > 0.5
+
+
+def test_a_small_batch_reads_a_small_part_of_the_ratings(spark, store):
+    ratings = spark.range(400_000).selectExpr(
+        "id % 40000 AS user_id", "id div 40000 AS movie_id", "4d AS rating", "id AS rated_at"
+    )
+    with configured(spark, {"parquet.page.row.count.limit": "500"}), store.commit() as commit:
+        commit.replace("ratings", in_key_order(ratings))
+    rows = [(seq, str(seq * 1_000), str(seq % 20), "3") for seq in range(40)]
+    batch = spark.createDataFrame(as_arrow("submissions", rows))
+
+    assert rows_read(spark, lambda: add_submissions(store, batch)) < 40_000
+    expected = [(seq, "duplicate_key" if seq % 20 < 10 else "accepted") for seq in range(40)]
+    assert rows_of(outcomes(store.snapshot()).select("seq", "outcome")) == expected
+
+
+def test_a_half_written_batch_is_completed_in_the_database(spark, store, posts):
+    database = embedded_database(spark, "stream_test")
+    stored, append = spark.createDataFrame(STORED, schemas.RATINGS), database.append
+    write_table(database, RATINGS_CSV, stored, keep_unusable=True)
+
+    def append_one_row(table, rows):
+        append(table, rows.limit(1))
+        raise OSError("simulated outage")
+
+    store_in_database(posts.receive(FIRST_POSTS), database, store).awaitTermination()
+    with patch.object(database, "append", append_one_row):
+        with pytest.raises(StreamingQueryException, match="simulated outage"):
+            store_in_database(posts.receive(LATER_POSTS), database, store).awaitTermination()
+    store_in_database(posts.stream(), database, store).awaitTermination()
+
+    assert_same_rows(read_table(database, RATINGS_CSV), FINAL_RATINGS)
+    assert_same_rows(outcomes(store.snapshot()), OUTCOMES)
+
+
 def test_the_first_file_with_a_pair_wins(spark, site, tmp_path):
     def start():
         return store_rating_files(watch_lines(spark, str(tmp_path / "in")), site)
@@ -262,7 +336,7 @@ def test_a_lateness_limit_leaves_closed_windows_alone(store, posts, track, table
 def test_a_late_post_joins_two_sessions(store, posts):
     def sessions(rows):
         track_sessions(posts.receive(rows), store).awaitTermination()
-        return rows_of(store.read("sessions").drop("rating_sum"))
+        return rows_of(current_sessions(store.snapshot()))
 
     apart = [_post(1, 1, 7, 0, "2"), _post(2, 1, 7, 60), _post(3, 1, 7, 90, micros=1)]
     unchanged = [(1, _at(90, 1), _at(90, 1), 1, 1, 4.0), (2, NOON, NOON, 1, 1, 4.0)]
@@ -271,6 +345,28 @@ def test_a_late_post_joins_two_sessions(store, posts):
     assert sessions([_post(5, 1, 8, 30, "3")]) == [(1, NOON, _at(60), 3, 2, 3.0), *unchanged]
 
 
+def test_an_endless_session_makes_batches_no_dearer(spark, store, posts):
+    scratch, costs = Path(spark.conf.get("spark.checkpoint.dir")), []
+    tables_before = set(scratch.glob("*/*"))
+    for batch in range(6):
+        minutes = range(batch * 4_000, (batch + 1) * 4_000, 20)
+        rows = [_post(at, user, at % 100, at) for at in minutes for user in (0, at + 1)]
+        stream = posts.receive(rows)
+        costs.append(rows_read(spark, lambda: track_sessions(stream, store).awaitTermination()))
+
+    assert costs[5] < 1.05 * costs[2]
+    assert set(scratch.glob("*/*")) == tables_before
+    sessions = rows_of(current_sessions(store.snapshot()))
+    assert len(sessions) == 1_201 and sessions[0] == (0, NOON, _at(23_980), 1_200, 5, 4.0)
+
+
+def test_lasting_state_is_kept_on_disk(store, posts):
+    query = track_trending(posts.receive([_post(1, 1, 7, 0)]), store)
+    query.awaitTermination()
+    states = query.lastProgress.stateOperators
+    assert states and all("rocksdbSstFileSize" in state.customMetrics for state in states)
+
+
 def test_a_late_request_takes_over_a_credit(store, posts, calls):
     def credits(new_posts, new_calls):
         track_credits(posts.receive(new_posts), calls.receive(new_calls), store).awaitTermination()
@@ -288,4 +384,4 @@ def test_one_run_works_off_a_backlog_in_several_batches(store, posts):
         posts.receive([_post(minute, 1, minute, minute)])
     track_sessions(posts.stream(files_per_batch=1), store).awaitTermination()
     assert store.snapshot().version == 3
-    assert rows_of(store.read("sessions").drop("rating_sum")) == [(1, NOON, _at(2), 3, 3, 4.0)]
+    assert rows_of(current_sessions(store.snapshot())) == [(1, NOON, _at(2), 3, 3, 4.0)]
