@@ -106,7 +106,8 @@ class _Join:
     def members(self) -> DataFrame:
         """Each input row with its text's ``node`` and ``n_shingles``."""
         nodes = self._sets.select("digest", "node", "n_shingles").distinct()
-        return materialize(self._rows.join(nodes, "digest").select("doc_id", "node", "n_shingles"))
+        rows = lookup(self._rows, nodes, "digest")
+        return materialize(rows.select("doc_id", "node", "n_shingles"))
 
     def all_links(self) -> DataFrame:
         """Compare the indexed members of each group with all of its members."""
@@ -182,7 +183,7 @@ class _Join:
         owners = entries.groupBy("key").agg(owner, F.count("*").alias("n_entries"))
         owners = owners.where("n_entries > 1 AND owner IS NOT NULL").select("key", "owner")
         return (
-            entries.join(materialize(owners), "key")
+            lookup(entries, materialize(owners), "key")
             .groupBy("owner", "node")
             .agg(F.bool_or("is_indexed").alias("is_indexed"), F.max("weight").alias("weight"))
         )
