@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from reelrank.llm.kernels.buffers import as_lists, offsets_of, pack, ranges, spans_of_size, unpack
 from reelrank.llm.kernels.token_tree import TokenTree
@@ -28,6 +29,12 @@ _TOKENS_PER_STEP = 1 << 20
 _CACHE_BYTES = 1 << 26
 _BYTES_PER_CACHE_ENTRY = 120
 _DECODING_FAN_IN = 32
+_ROUND_TRIP = (
+    StructType()
+    .add("ids", ArrayType(IntegerType()))
+    .add("packed", "binary")
+    .add("decoded", "binary")
+)
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -68,16 +75,29 @@ class ByteBpe:
 
         return decode(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``ids``, the ``packed`` ids and the bytes ``decoded`` from them.
 
-def packed_ids(ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the usual layout of training files."""
-
-    @F.arrow_udf("binary")
-    def serialize(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0))
-        return pack(lists.flatten().to_numpy().astype("<u4"), offsets)
-
-    return serialize(ids)
+        ``packed`` has the usual layout of training files, little-endian unsigned 32-bit integers.
+        All three come from one worker, a few megabytes at a time, which takes far less memory than
+        chaining :meth:`encode` and :meth:`decode`.
+        """
+        shared = self._codec
+        others = F.struct("*").withField("text", F.lit(0)).alias("others")
+        rows = docs.drop(*_ROUND_TRIP.names).select("text", others)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codec = _Codec.of(shared.value)
+            for batch in batches:
+                sizes = pc.binary_length(batch["text"]).fill_null(0)
+                for step in spans_of_size(offsets_of(sizes), _BYTES_PER_STEP):
+                    ids = codec.encode(batch["text"][step])
+                    packed = pack(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+                    columns = [batch["others"][step], ids, packed, codec.decode(ids)]
+                    yield pa.record_batch(columns, ["others", *_ROUND_TRIP.names])
+
+        encoded = rows.mapInArrow(run, StructType([rows.schema["others"], *_ROUND_TRIP]))
+        return encoded.select("others.*", *_ROUND_TRIP.names).drop("text")
 
 
 class _Codec:

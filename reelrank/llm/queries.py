@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import bpe, chat, exact, extraction, jaccard, language, mixing, repeats, urls
@@ -78,21 +78,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of their decoding."""
-    docs = read_table(spark, data_dir, "documents")
-    return with_token_digests(docs, default_tokenizer(spark)).select(
-        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256"
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return default_tokenizer(spark).round_trip(docs).select("doc_id", *token_digests())
 
 
-def with_token_digests(docs: DataFrame, tokenizer: bpe.ByteBpe) -> DataFrame:
-    """Add ``ids``, ``n_tokens``, and the checksums ``ids_sha256`` and ``decoded_sha256``."""
-    return docs.withColumn("ids", tokenizer.encode("text")).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(bpe.packed_ids("ids"), 256),
-            "decoded_sha256": F.sha2(tokenizer.decode("ids"), 256),
-        }
-    )
+def token_digests() -> list[Column]:
+    """The number of tokens of a round trip, and checksums of its ids and of its decoded bytes."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

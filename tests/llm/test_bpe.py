@@ -50,7 +50,8 @@ def test_odd_texts_encode_as_in_the_library_and_come_back(spark, ranks):
 
     expected = [(key, encode(text or ""), (text or "").encode()) for key, text in enumerate(texts)]
     assert bag(docs.select("doc_id", "ids", tokenizer.decode("ids"))) == bag(expected)
-    assert docs.limit(0).count() == 0
+    assert bag(tokenizer.round_trip(docs).select("doc_id", "ids", "decoded")) == bag(expected)
+    assert tokenizer.round_trip(docs.limit(0)).count() == 0
     assert bag(table(spark, [(1, None)]).select(tokenizer.encode("text"))) == [([],)]
 
 
@@ -63,7 +64,7 @@ def test_missing_and_unknown_ids_decode_to_nothing(spark):
         ByteBpe(spark, {b"a": 0})
 
 
-def test_query_encodes_each_document_once(spark, site_dir, documents, ranks, capsys):
+def test_query_on_the_sample_corpus(spark, site_dir, documents, ranks):
     encode, result = _encoder(ranks), queries.token_round_trip(spark, site_dir)
     expected = [
         (doc["doc_id"], len(ids), sha256(ids.tobytes()), sha256(doc["text"].encode()))
@@ -71,5 +72,10 @@ def test_query_encodes_each_document_once(spark, site_dir, documents, ranks, cap
         for ids in [np.array(encode(doc["text"]), "<u4")]
     ]
     assert bag(result) == bag(expected)
-    result.explain()
+
+
+def test_ids_that_feed_another_function_are_computed_once(spark, capsys):
+    tokenizer = ByteBpe(spark, BYTES)
+    ids = tokenizer.encode("text")
+    table(spark, [(1, "a")]).select(ids.alias("a"), tokenizer.decode(ids).alias("b")).explain()
     assert capsys.readouterr().out.count("encode(") == 1
