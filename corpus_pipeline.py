@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, with checksums of them and of the bytes that they decode to."""
-    encoded = queries.with_token_digests(docs, queries.default_tokenizer(spark))
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "ids")
+    encoded = queries.default_tokenizer(spark).round_trip(docs.select("doc_id", "source", "text"))
+    return encoded.select("doc_id", *queries.token_digests(), "source", "ids")
 
 
 STAGES = [
