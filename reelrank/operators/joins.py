@@ -61,13 +61,13 @@ def narrowed(table: DataFrame, probes: DataFrame, id_column: str) -> DataFrame:
     If the table is stored in order of the id, a few ids cost a page each and the rest is skipped.
     Of many ids, only the range is passed on.
     """
-    ids = probes.select(id_column).dropna()
-    few = [row[0] for row in ids.distinct().take(_MAX_PUSHED_IDS + 1)]
-    if len(few) > _MAX_PUSHED_IDS:
-        lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
+    ids = probes.select(id_column).dropna().distinct()
+    count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    if not 0 < count <= _MAX_PUSHED_IDS:
         return table.where(F.col(id_column).between(lowest, highest))
+    is_wanted = F.col(id_column).isin([row[0] for row in ids.collect()])
     with configured(table.sparkSession, _PUSH_EVERY_ID):
-        return materialize(table.where(F.col(id_column).isin(few))) if few else table.limit(0)
+        return materialize(table.where(is_wanted))
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -59,6 +59,7 @@ _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda te
 _PARTS_FOLDER = "file_name="
 # Spark passes over names that start with an underscore, which suits _SUCCESS but not these.
 _HIDDEN_DELIVERY = "_*.[cC][sS][vV]*"
+_FILES_NAMED = 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -151,7 +152,7 @@ def _unescape(name: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: CsvLayout, strict: bool = False) -> DataFrame:
     """Add the typed fields, a ``status`` and, for invalid lines, a ``reason`` to every line.
 
     The status is the first that fits:
@@ -163,9 +164,10 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     4. ``invalid``: ``bad_<field>``, for the first field that does not have its type;
     5. ``complete``.
 
-    Fields are bound by their file's header. Lines without an ``origin`` have the usual order.
+    Fields are bound by their file's header. Lines without an ``origin`` have the usual order. If
+    ``strict``, a bad header raises an error that names its file.
     """
-    parsed = _with_order(lines, layout).select("file_name", "raw_line", "order")
+    parsed = _with_order(lines, layout, strict).select("file_name", "raw_line", "order")
     for step in _parsing_steps(layout):
         parsed = parsed.select("*", step)
     return parsed.select("file_name", "raw_line", *layout.fields, "status", "reason")
@@ -176,19 +178,25 @@ def complete_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == COMPLETE).drop("status", "reason")
 
 
-def _with_order(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def _with_order(lines: DataFrame, layout: CsvLayout, strict: bool) -> DataFrame:
     """Add the number of each line's column ``order``: 0 for the usual one, null if unknown."""
-    if "origin" in lines.columns:
-        # The rows of a file's first block are numbered as they are read, without a shuffle.
-        orders = (
-            lines.where("origin.is_at_start AND raw_line != ''")
-            .withColumn("place", F.monotonically_increasing_id())
-            .groupBy("origin.file")
-            .agg(F.min_by(_order_named_by(layout), "place").alias("order"))
-        )
-        if not orders.where("order IS DISTINCT FROM 0").isEmpty():
-            return lookup(lines.select("*", "origin.file"), materialize(orders), "file", "left")
-    return lines.withColumn("order", F.lit(0))
+    as_usual = lines.withColumn("order", F.lit(0))
+    if "origin" not in lines.columns:
+        return as_usual
+    # The rows of a file's first block are numbered as they are read, before any shuffle.
+    orders = (
+        lines.where("origin.is_at_start AND raw_line != ''")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("origin.file", "file_name")
+        .agg(F.min_by(_order_named_by(layout), "place").alias("order"))
+    )
+    unusual = orders.where("order IS DISTINCT FROM 0").orderBy("order", "file_name")
+    if not (first_unusual := unusual.take(_FILES_NAMED)):
+        return as_usual
+    if strict and (names := [row.file_name for row in first_unusual if row.order is None]):
+        raise ValueError(f"the header must list {layout.header} in: {', '.join(names)}")
+    orders = materialize(orders.drop("file_name"))
+    return lookup(lines.select("*", "origin.file"), orders, "file", "left")
 
 
 def _orders(layout: CsvLayout) -> list[tuple[str, ...]]:
