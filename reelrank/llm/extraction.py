@@ -54,7 +54,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, seed: int = 0) ->
 
 
 @cache
-def starter_extractor(n_pages: int = 1200) -> Forest:
+def starter_extractor(n_pages: int = 2000) -> Forest:
     """An extractor trained on ``n_pages`` generated pages in common layouts."""
     return _fit([labelled_page(number) for number in range(n_pages)], seed=0)
 

@@ -32,7 +32,7 @@ def fit_forest(
     rows: np.ndarray,
     labels: np.ndarray,
     n_trees: int = 80,
-    depth: int = 5,
+    depth: int = 6,
     rate: float = 0.3,
     seed: int = 0,
 ) -> Forest:

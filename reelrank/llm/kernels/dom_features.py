@@ -194,7 +194,20 @@ class _Measures:
         earlier, later = children[:-1][is_pair], children[1:][is_pair]
         neighbors = np.full((2, count), -1)
         neighbors[0, later], neighbors[1, earlier] = earlier, later
+
+        # Like boxes that start right after the title are its article; after prose, its comments.
+        first_of = {}
+        first_alike = [first_of.setdefault(shape, node) for node, shape in enumerate(shapes)]
+        prose = self.own_prose * (self.batch.above(self.is_title) == 0)
+        prose_before = np.cumsum(prose) - prose
+        starts_anew = self.is_title | (parent == np.arange(count))
+        since_title = prose_before - np.maximum.accumulate(prose_before * starts_anew)
+        is_branch = self.is_box & (self.n_titles == 0) & (self.n_titles[parent] > 0)
+        prose_alike = np.bincount(first_alike, self.batch.below(prose), count)[first_alike]
         return [
+            self.batch.above(is_branch * (1 + since_title[first_alike])),
+            self.batch.above(is_branch * prose_alike / (prose_alike[self.batch.root] + 1)),
+            self.batch.above(is_branch * n_alike / np.bincount(parent)[parent]),
             np.bincount(parent)[parent],
             n_alike,
             self.batch.above(self.is_box * n_alike * (self.n_titles == 0)),

@@ -1,6 +1,6 @@
 """Labelled pages in common layouts, to train an extractor when no hand-labelled pages exist.
 
-The words are random letters, since the extractor looks only at structure. A page names its regions
+The words are random, since the extractor looks only at structure. A page names its regions
 by semantic elements, by class names, or not at all, so that the trees learn to use each kind of
 evidence and to do without it.
 """
@@ -8,7 +8,7 @@ evidence and to do without it.
 from __future__ import annotations
 
 import random
-import string
+import re
 
 # For each region: its semantic elements, and class names that sites give it.
 _REGIONS = {
@@ -28,6 +28,7 @@ _REGIONS = {
     "page": ("div", "page wrapper container layout row with-sidebar"),
 }
 _NAMED_BY_CLASS_ONLY = ("notice", "advert", "sharing", "comments")
+_SOLE_BOX = re.compile(r"\A<div(?: class='x[^>]*)?>((?:(?!<div).)*)</div>\Z")
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
@@ -43,7 +44,8 @@ class _Page:
         self._semantic = self._pick(0.0, 0.0, 0.5, 1.0, 1.0)
         self._named = self._pick(0.0, 0.6, 1.0, 1.0)
         self._longest = self._pick(4, 20, 60, 60, 120, 120, 250)
-        self._has_paragraphs = self._chance(0.92)
+        self._paragraph = "p" if self._chance(0.86) else self._pick("div", "")
+        self._has_sections = self._chance(0.25)
 
     def render(self) -> str:
         top = self._some(0.6, self._header, self._menu, self._notice, self._advert)
@@ -52,15 +54,21 @@ class _Page:
         if self._chance(0.5):
             middle, after = self._region("main", self._some(0.2, self._menu) + middle + after), ""
         columns = [self._some(0.2, self._sidebar), middle + after, self._some(0.4, self._sidebar)]
-        if self._chance(0.08):
-            columns = ["<table><tr><td>", "</td><td>".join(columns), "</td></tr></table>"]
-        body = "".join(columns)
-        body = self._region("page", body) if self._chance(0.4) else body
-        body = top + body + self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        if self._chance(0.1):
+            body = self._grid([top], columns, [bottom])
+        else:
+            body = "".join(columns)
+            body = top + (self._region("page", body) if self._chance(0.4) else body) + bottom
         body = self._region("page", body) if self._chance(0.3) else body
         body = f"<form>{body}</form>" if self._chance(0.03) else body
         return f"<html><head></head><body>{body}</body></html>" if self._chance(0.9) else body
 
+    def _grid(self, *rows: list[str]) -> str:
+        """A layout table. Its cells take the place of the plain boxes around their regions."""
+        cells = ("</td><td>".join(_SOLE_BOX.sub(r"\1", cell) for cell in row) for row in rows)
+        return "<table><tr><td>" + "</td></tr><tr><td>".join(cells) + "</td></tr></table>"
+
     def _article(self) -> str:
         tag = self._pick("h1", "h1", "h1", "h1", "h1", "h2")
         title = self._main(tag, 1, 12) if self._chance(0.85) else ""
@@ -68,10 +76,10 @@ class _Page:
             title = f"<header>{title}{self._some(0.3, self._sharing)}</header>"
         n_parts = self._pick(0 if title else 1, 1, 1, 2, 3, 4, 6, 9, 16)
         parts = [self._article_part(is_first=number == 0) for number in range(n_parts)]
-        if self._chance(0.15):
-            box = self._pick("section", "div")
-            sections = ("".join(parts[at : at + 3]) for at in range(0, n_parts, 3))
-            parts = [f"<{box}>{section}</{box}>" for section in sections]
+        if self._has_sections:
+            box = self._pick("<section>{}</section>", "<div>{}</div>", "<div class='x'>{}</div>")
+            size = self._pick(1, 1, 2, 4)
+            parts = [box.format("".join(parts[at : at + size])) for at in range(0, n_parts, size)]
         body = "".join(parts)
         body = self._region("body", body) if self._chance(0.3) else body
         ending = self._some(0.12, self._sharing, self._comments, self._sidebar, self._form)
@@ -79,11 +87,15 @@ class _Page:
             return title + body
         if self._chance(0.08):
             return title + self._region("article", body + ending)
+        if self._chance(0.06):
+            opening, closing = self._region("article", "\0").split("\0")
+            rest = self._several(5, lambda: self._article_part(is_first=True))
+            return opening + title + body + closing + self._advert() + opening + rest + closing
         return self._region("article", title + body + ending)
 
     def _article_part(self, is_first: bool) -> str:
-        if not self._has_paragraphs:
-            return self._main("div", 5, 90) if self._named else self._main("", 5, 90) + "<br><br>"
+        if self._paragraph != "p":
+            return self._main(self._paragraph, 1, 90) + ("" if self._paragraph else "<br><br>")
         draw = 1.0 if is_first else self._random.random()
         if draw < 0.07:
             return self._main(self._pick("h2", "h3"), 1, 8) + self._main("p", 1, self._longest)
@@ -97,7 +109,7 @@ class _Page:
             return f"<table>{self._several(3, self._table_row)}</table>"
         if draw < 0.22:
             return f"<figure><img>{self._main('figcaption', 2, 20)}</figure>"
-        if draw < 0.30 and self._named:
+        if draw < 0.30 and self._named >= (1 if self._has_sections else 0.5):
             return self._pick(self._advert, self._named_line, self._sidebar, self._notice)()
         return self._main("p", 1, self._longest)
 
@@ -129,7 +141,8 @@ class _Page:
 
     def _sidebar(self) -> str:
         heading = f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.6) else ""
-        teasers = self._several(3, lambda: f"<div>{self._link(8)}<p>{self._words(8, 30)}</p></div>")
+        teaser = self._pick("<div>{}<p>{}</p></div>", "<article><h3>{}</h3>{}</article>")
+        teasers = self._several(3, lambda: teaser.format(self._link(8), self._words(8, 30)))
         about = f"<p>{self._words(10, 70)}</p>"
         filling = self._pick(self._links(9), self._links(4), teasers, about)
         return self._region("sidebar", heading + filling)
@@ -144,9 +157,10 @@ class _Page:
     def _comments(self) -> str:
         opening, closing = self._region("comment", "\0").split("\0")
         author = self._pick("<div><a href='/'>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", "")
+        paragraph = self._pick("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", " {}")
 
         def comment() -> str:
-            text = self._several(2, lambda: f"<p>{self._words(3, 90)}</p>")
+            text = self._several(2, lambda: paragraph.format(self._words(3, 90)))
             return opening + author.format(self._words(1, 3)) + text + closing
 
         heading = f"<h3>{self._words(1, 2)}</h3>" if self._chance(0.6) else ""
@@ -186,7 +200,7 @@ class _Page:
 
     def _words(self, fewest: int, most: int) -> str:
         n_letters = 6 * self._random.randint(fewest, most) - self._random.randint(0, 2)
-        letters = "".join(self._random.choices(string.ascii_lowercase, k=n_letters))
+        letters = self._random.randbytes(n_letters).hex()[:n_letters]
         return " ".join(letters[at : at + 6] for at in range(0, n_letters, 6))
 
     def _some(self, probability: float, *makers) -> str:

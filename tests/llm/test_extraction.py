@@ -33,6 +33,9 @@ LAYOUTS = [
     "<div class='col-4 sidebar'><p>{aside}</p>{links}</div><div id='footer'>{aside}</div>",
     "<div class='a1'>{links}</div><div class='b2'>{title}{start}{rest}</div>"
     "<div class='c3'><h3>More</h3>{links}</div><div class='d4'>{aside}</div>",
+    "<div class='hd'>{links}</div><div class='bd'>{title}"
+    + "".join(f"<div class='k'><p>{block}</p></div>" for block in ARTICLE[1:])
+    + "</div><div class='ft'>{aside}</div>",
     "<table><tr><td>{links}<td>{title}{start}{rest}<tr><td colspan=2>{aside}</table>",
     "<form id='page'><div class='menu'>{links}</div><div id='content'>{title}{start}{rest}"
     "<div class='comments'><div class='comment'><p>{talk}</p></div><div class='comment'>"
@@ -55,7 +58,7 @@ def _blocks(page):
     return [node.text for node in parse(page) if node.text]
 
 
-def test_articles_are_found_in_layouts_that_were_not_trained_on(spark):
+def test_articles_are_found_in_hand_written_layouts(spark):
     pages = [layout.format(**PARTS) for layout in LAYOUTS]
     assert _extract(spark, pages) == ["\n".join(ARTICLE)] * len(LAYOUTS)
 
