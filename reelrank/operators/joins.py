@@ -42,7 +42,7 @@ def lookup(
     if estimated_bytes(table) * slack > limit:
         table = table if is_scan(table) else materialize(table)
         if measured_bytes(table) > limit:
-            return _salted_join(facts, table, keys, how)
+            return salted_join(facts, table, keys, how)
     return facts.join(F.broadcast(table), keys, how)
 
 
@@ -70,8 +70,8 @@ def narrowed(table: DataFrame, probes: DataFrame, id_column: str) -> DataFrame:
         return materialize(table.where(is_wanted))
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key over as many tasks as it needs; other keys are joined as usual."""
+def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``facts`` over as many tasks as it needs."""
     per_task = settings.rows_per_task(facts.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / per_task)
     salt_name, count_name = (f"_{name}_{uuid.uuid4().hex}" for name in ("salt", "n_salts"))
