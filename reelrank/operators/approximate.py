@@ -55,7 +55,7 @@ def pruned_lists(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def similar_users(
-    user_vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9, cell_size: int = 2_000
+    user_vectors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.93, cell_size: int = 2_000
 ) -> DataFrame:
     """About the ``k`` nearest other users by cosine. All-zero vectors take no part.
 
