@@ -2,5 +2,6 @@
 
 Each module holds one operator, and ``queries`` applies them to a folder of tables. An operator
 that adds columns keeps all others, except that its results replace columns of the same name.
-A null text counts as empty everywhere, and an empty table gives an empty result.
+A null text counts as empty everywhere, and an empty table gives an empty result. Operators that
+work row by row give repeated rows the same result and ignore all columns that they do not name.
 """

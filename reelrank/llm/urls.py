@@ -81,6 +81,8 @@ def judge_urls(
     The longest fitting rule decides, and of equally long ones a blocking one. Without one, ``rule``
     is null and a score above ``threshold`` blocks. A null URL, or one without ``://``, has an empty
     host and path and is scored as such. URLs of any length are read whole.
+
+    Every URL is tested against every rule, which suits hundreds of rules but not a full blocklist.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
