@@ -220,7 +220,10 @@ def _parsing_steps(layout: CsvLayout) -> list[Column]:
     line, fields = F.col("raw_line"), F.col("fields")
     texts = {name: f"{name}_text" for name in layout.fields}
     orders, order = _orders(layout), F.col("order")
-    places = (F.get(F.lit([names.index(name) for names in orders]), order) for name in orders[0])
+    places = (
+        F.get(F.expr(f"array({', '.join(str(names.index(name)) for names in orders)})"), order)
+        for name in orders[0]
+    )
     unquoted = {text: _unquote(F.get(fields, place)) for text, place in zip(texts.values(), places)}
     typed = {name: _PARSERS[kind](F.col(texts[name])) for name, kind in layout.fields.items()}
 
