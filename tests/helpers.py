@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import datetime, timezone
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import settings
@@ -39,10 +41,13 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().jobsList(None).head().stageIds().head()
 
-    before = newest_stage()
+    before, total = newest_stage(), 0
     action()
-    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(before, newest_stage()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    for stage in range(before, newest_stage()):
+        # Spark may already have forgotten a stage that it skipped.
+        with suppress(Py4JJavaError):
+            total += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return total
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

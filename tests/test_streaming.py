@@ -228,7 +228,7 @@ def test_a_small_batch_reads_a_small_part_of_the_ratings(spark, store):
     rows = [(seq, str(seq * 1_000), str(seq % 20), "3") for seq in range(40)]
     batch = spark.createDataFrame(as_arrow("submissions", rows))
 
-    assert rows_read(spark, lambda: add_submissions(store, batch)) < 40_000
+    assert 400 < rows_read(spark, lambda: add_submissions(store, batch)) < 40_000
     expected = [(seq, "duplicate_key" if seq % 20 < 10 else "accepted") for seq in range(40)]
     assert rows_of(outcomes(store.snapshot()).select("seq", "outcome")) == expected
 
