@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter by language, deduplicate, mix the sources, tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given. A null text is empty, and no documents give no rows.
+last return the columns that they were given, whatever their names. Texts are read whole, a null
+text is empty, and no documents give no rows. Repeated rows fare alike, except that the second stage
+keeps just one of them.
 """
 
 from __future__ import annotations
@@ -29,17 +31,20 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of identical texts: that with the largest ``doc_id``."""
+    """Keep one row of identical texts: that with the largest ``doc_id``, null being smallest."""
     return exact.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group linked by 5-word shingles at 0.8 or more."""
+    """Keep the smallest ``doc_id`` of each group linked by 5-word shingles at 0.8 or more.
+
+    Rows without an id or without words are in no group and stay.
+    """
     return jaccard.drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents so that the sources weigh 1, 2, 3 in turn."""
+    """Repeat and thin the documents so that the sources weigh 1, 2, 3 in turn, null last."""
     return mixing.mix(docs, mixing.source_targets(docs, queries.SOURCE_WEIGHTS))
 
 
