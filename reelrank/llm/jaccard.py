@@ -29,7 +29,7 @@ from reelrank.llm.kernels import buffers
 from reelrank.llm.kernels.shingles import Tile, shingle_sets
 from reelrank.llm.tally import Tally, map_with_tally
 from reelrank.operators.graph import connected_roots
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, salted_join
 from reelrank.sources.scratch import keep_only_result, materialize
 
 _BANDS_PER_DOUBLING = 2
@@ -106,7 +106,7 @@ class _Join:
     def members(self) -> DataFrame:
         """Each input row with its text's ``node`` and ``n_shingles``."""
         nodes = self._sets.select("digest", "node", "n_shingles").distinct()
-        rows = lookup(self._rows, nodes, "digest")
+        rows = salted_join(self._rows, nodes, ["digest"], "inner")
         return materialize(rows.select("doc_id", "node", "n_shingles"))
 
     def all_links(self) -> DataFrame:
