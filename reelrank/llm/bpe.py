@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from reelrank.llm.columns import prefer_small_batches
 from reelrank.llm.kernels.buffers import as_lists, offsets_of, pack, ranges, spans_of_size, unpack
 from reelrank.llm.kernels.token_tree import TokenTree
 
@@ -26,8 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _BYTES_PER_STEP = 1 << 22
 _TOKENS_PER_STEP = 1 << 20
-_CACHE_BYTES = 1 << 26
-_BYTES_PER_CACHE_ENTRY = 120
+_CACHE_BYTES = 1 << 24
 _DECODING_FAN_IN = 32
 _ROUND_TRIP = (
     StructType()
@@ -49,6 +49,7 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        prefer_small_batches(spark)
         self._codec = spark.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(self, text: Column | str) -> Column:
@@ -106,8 +107,7 @@ class _Codec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
         self._words_of = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[bytes, bytes] = {}
-        self._room = _CACHE_BYTES
+        self._known = self._encodings = pa.array([], pa.binary())
 
     @classmethod
     def of(cls, shared: dict) -> _Codec:
@@ -147,24 +147,25 @@ class _Codec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        chunks = pack(data, cuts).dictionary_encode()
-        known, distinct = self._known.get, chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [known(chunk) or self._encode_chunk(chunk) for chunk in distinct]
-        ids, bounds = unpack(pa.array(encoded, pa.large_binary()).take(chunks.indices), np.int32)
+        if self._known.nbytes + self._encodings.nbytes > _CACHE_BYTES:
+            # Common chunks are met early, so the older half is the one worth keeping.
+            half = len(self._known) // 2
+            self._known, self._encodings = self._known[:half], self._encodings[:half]
+        n_known = len(self._known)
+        chunks = pa.concat_arrays([self._known, pack(data, cuts)]).dictionary_encode()
+        new = chunks.dictionary[n_known:].to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._encode_chunk(chunk) for chunk in new], pa.binary())
+        self._known = chunks.dictionary
+        self._encodings = pa.concat_arrays([self._encodings, encoded])
+
+        ids, bounds = unpack(self._encodings.take(chunks.indices[n_known:]), np.int32)
         return as_lists(ids, bounds[np.searchsorted(cuts, offsets)])
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         ids = array("i")
         for word in self._words_of(chunk.decode(errors="surrogateescape")):
             ids.extend(self._tree.encode(word.encode(errors="surrogateescape")))
-        encoded = ids.tobytes()
-        cost = len(chunk) + len(encoded) + _BYTES_PER_CACHE_ENTRY
-        if cost > self._room:
-            self._known.clear()
-            self._room = _CACHE_BYTES
-        self._known[chunk] = encoded
-        self._room -= cost
-        return encoded
+        return ids.tobytes()
 
     def _decode_step(self, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
         """Concatenate each row's tokens level by level until one node is left."""

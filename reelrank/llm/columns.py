@@ -1,16 +1,26 @@
-"""Column expressions and the one kind of join that the corpus operators share."""
+"""Column expressions and small helpers that the corpus operators share."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB at a time, unless the session has chosen a size.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""

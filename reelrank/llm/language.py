@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import slices
-from reelrank.llm.columns import or_empty, uniform_hash
+from reelrank.llm.columns import or_empty, prefer_small_batches, uniform_hash
 from reelrank.llm.kernels.buffers import code_points, flatten, pack, split, texts_of, unpack
 from reelrank.llm.kernels.ftrl import Example, Ftrl, best_temperature, log_softmax
 
@@ -59,6 +59,7 @@ def fit_language_model(
     it. A fifth of the sample is set aside to calibrate the temperature. Without any such row, the
     model knows no language.
     """
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & has_letter("text"))
     n_rows = dict(labelled.groupBy("lang").count().collect())
     languages = sorted(n_rows)
@@ -83,6 +84,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. In a tie the language that sorts first wins.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang string, score double")

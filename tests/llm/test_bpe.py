@@ -4,12 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import queries
+from reelrank.llm import bpe, queries
 from reelrank.llm.bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 from reelrank.llm.kernels.token_tree import TokenTree
 from tests.llm.brute_force import sha256
@@ -79,3 +80,10 @@ def test_ids_that_feed_another_function_are_computed_once(spark, capsys):
     ids = tokenizer.encode("text")
     table(spark, [(1, "a")]).select(ids.alias("a"), tokenizer.decode(ids).alias("b")).explain()
     assert capsys.readouterr().out.count("encode(") == 1
+
+
+def test_a_full_cache_changes_no_encoding(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_BYTES", 500)
+    monkeypatch.setattr(bpe, "_BYTES_PER_STEP", 300)
+    texts = [prose(seed % 7, 40) for seed in range(30)]
+    assert bpe._Codec(ranks).encode(pa.array(texts)).to_pylist() == [*map(_encoder(ranks), texts)]
