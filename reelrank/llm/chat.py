@@ -16,6 +16,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 # What a message counts toward the size of a part on top of its text.
 MESSAGE_CHARS = 50
 
+_MESSAGES_PER_LOAD = 100
 _ORDER = ("turn", "speaker", "content")
 
 
@@ -44,11 +45,27 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         or_empty("text").alias("content"),
     )
-    participants = rows.where(F.col("speaker") != system).select(
-        "dialogue", F.col("speaker").alias("assistant")
-    )
-    told = lookup(_in_parts(rows, part_chars), participants.distinct(), "dialogue")
-
+    size = F.length("content") + MESSAGE_CHARS
+    # Any message may add a participant, and with it another rendering of the whole dialogue.
+    load = F.sum(size) * F.ceil(F.count("*") / _MESSAGES_PER_LOAD)
+    loads = rows.groupBy("dialogue").agg(load.alias("load"))
+    heavy = materialize(loads.where(F.col("load") > part_chars).select("dialogue"))
+    small, large = (lookup(rows, heavy, "dialogue", how) for how in ("left_anti", "left_semi"))
+    participant = F.when(F.col("speaker") != system, F.col("speaker"))
+
+    # An ordinary dialogue is shuffled once and multiplied inside its task.
+    cast = F.collect_set(participant).over(Window.partitionBy("dialogue"))
+    small = small.withColumns({"assistant": cast, "part": F.lit(0).cast("long")})
+    small = small.withColumn("assistant", F.explode("assistant"))
+
+    # A large one is cut by running totals, and each part of each rendering goes its own way.
+    casts = large.select("dialogue", participant.alias("assistant")).dropna().distinct()
+    large = running_sums(large, _ORDER, ["dialogue"], part=size)
+    large = large.withColumn("part", F.floor((F.col("part") - size) / part_chars))
+    return _rendered(small, system).union(_rendered(lookup(large, casts, "dialogue"), system))
+
+
+def _rendered(told: DataFrame, system: str) -> DataFrame:
     is_own = F.col("speaker") == F.col("assistant")
     name = F.regexp_replace(_defused("speaker"), r"\s", "_")
     role = (
@@ -79,16 +96,5 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(rows: DataFrame, part_chars: int) -> DataFrame:
-    """Number the parts. Only oversized dialogues need running totals, which span many tasks."""
-    size = F.length("content") + MESSAGE_CHARS
-    totals = rows.groupBy("dialogue").agg(F.sum(size).alias("size"))
-    oversized = materialize(totals.where(F.col("size") > part_chars).select("dialogue"))
-    short, long = (lookup(rows, oversized, "dialogue", how) for how in ("left_anti", "left_semi"))
-    long = running_sums(long, _ORDER, ["dialogue"], part=size)
-    long = long.withColumn("part", F.floor((F.col("part") - size) / part_chars))
-    return long.unionByName(short.withColumn("part", F.lit(0)))
-
-
 def _defused(text: str) -> Column:
     return F.replace(F.col(text), F.lit("<|im_"), F.lit("<\\|im_"))
