@@ -28,7 +28,7 @@ from reelrank.llm.columns import attach, null_safe, utf8
 from reelrank.llm.kernels import buffers
 from reelrank.llm.kernels.burrows_wheeler import equal_string_classes
 from reelrank.llm.kernels.winnowing import Winnower
-from reelrank.llm.tally import Tally, map_with_tally
+from reelrank.llm.tally import BYTES_PER_HASH, Tally, map_with_tally
 from reelrank.operators.joins import lookup
 from reelrank.sources.scratch import keep_only_result, materialize
 
@@ -99,9 +99,10 @@ def _in_pieces(texts: DataFrame, length: int) -> DataFrame:
 
 def _shared_passages(pieces: DataFrame, n_bytes: int, length: int, anchor_length: int) -> DataFrame:
     """The runs of strings whose anchors are shared and have one ``owner``."""
+    window = length - anchor_length + 1
 
     def anchors_in(block: pa.Table) -> list[tuple[np.ndarray, ...]]:
-        winnower = Winnower(anchor_length, length - anchor_length + 1)
+        winnower = Winnower(anchor_length, window)
         return [winnower.select(data) for data in buffers.split(*buffers.unpack(block["data"]))]
 
     def distinct_anchors(block: pa.Table) -> list[np.ndarray]:
@@ -123,6 +124,8 @@ def _shared_passages(pieces: DataFrame, n_bytes: int, length: int, anchor_length
 
     keyed = pieces.withColumn("row_hash", F.xxhash64(*_PLACE))
     schema = f"{_PIECES}, owner bigint"
+    # A window of w k-grams picks about 2 in w + 1 of them; at w = 1 the hashes outweigh the text.
+    n_bytes = max(n_bytes, BYTES_PER_HASH * 2 * n_bytes // (window + 1))
     return map_with_tally(keyed, n_bytes, distinct_anchors, passages, schema, with_owners=True)
 
 

@@ -20,8 +20,9 @@ from reelrank import settings
 from reelrank.kernels.arrays import runs
 from reelrank.llm.kernels.buffers import flatten, pack, unpack
 
-# A block holds this many bytes of text for each row that a task may hold.
-_BYTES_PER_HASH = 8
+# A block has about as many hashes as a task may hold rows, and no more text than they take up.
+BYTES_PER_HASH = 8
+
 _BLOCKS_PER_BUCKET = 2
 _MESSAGES = "block bigint, bucket bigint, tags binary, counts binary, owners binary"
 _HALF = np.uint64(32)
@@ -70,11 +71,12 @@ def map_with_tally(
 ) -> DataFrame:
     """Count the hashes of all rows, then apply ``visit`` to each block of rows and its tally.
 
-    ``rows`` holds ``n_bytes`` of text and an evenly spread 64-bit ``row_hash``. ``hashes_of`` lists
-    the distinct hashes of each row of a block. Both passes read the same shuffle of the rows.
+    ``rows`` has an evenly spread 64-bit ``row_hash``, and ``n_bytes`` is the size of its texts or
+    of their hashes, whichever is larger. ``hashes_of`` lists the distinct hashes of each row of a
+    block. Both passes read the same shuffle of the rows.
     """
     spark = rows.sparkSession
-    n_blocks = max(math.ceil(n_bytes / (_BYTES_PER_HASH * settings.rows_per_task(spark))), 1)
+    n_blocks = max(math.ceil(n_bytes / (BYTES_PER_HASH * settings.rows_per_task(spark))), 1)
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
     n_tasks = min(n_blocks, settings.most_tasks(spark))
 
