@@ -35,6 +35,8 @@ from reelrank.sources.scratch import keep_only_result, materialize
 _LAST_ID = (1 << 63) - 1
 _STRINGS_PER_PIECE = 1 << 14
 _INDEX_BYTES = 1 << 17
+# Shuffling and sorting a passage costs about as much as this many more bytes of it.
+_BYTES_PER_PASSAGE = 128
 _PLACE = ("rank", "text_hash", "start")
 _PIECES = "rank bigint, text_hash bigint, start bigint, data binary"
 
@@ -131,7 +133,7 @@ def _shared_passages(pieces: DataFrame, n_bytes: int, length: int, anchor_length
 
 def _search(passages: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """Stretches from ``start`` to ``end``: repeats without ``data``, undecided ones with it."""
-    n_parts = F.ceil(F.sum(F.length("data")) / group_bytes).alias("n_parts")
+    n_parts = F.ceil(F.sum(F.length("data") + _BYTES_PER_PASSAGE) / group_bytes).alias("n_parts")
     oversized = passages.groupBy("owner").agg(n_parts).where("n_parts > 1")
     part = F.pmod(F.xxhash64(*_PLACE), "n_parts")
     group, is_split = F.xxhash64("owner", part).alias("group"), part.isNotNull().alias("is_split")
