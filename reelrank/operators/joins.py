@@ -22,6 +22,7 @@ _SAMPLES_PER_TASK = 100
 
 # Parquet tests ids one by one against the range of each page, but by default only up to ten.
 _MAX_PUSHED_IDS = 500
+_ROWS_PEEKED = 4 * _MAX_PUSHED_IDS
 _PUSH_EVERY_ID = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_MAX_PUSHED_IDS)}
 
 
@@ -59,15 +60,18 @@ def narrowed(table: DataFrame, probes: DataFrame, id_column: str) -> DataFrame:
     """A part of ``table`` that includes all rows with an id of ``probes``, by a filter on its scan.
 
     If the table is stored in order of the id, a few ids cost a page each and the rest is skipped.
-    Of many ids, only the range is passed on.
+    For many ids the result is the whole table.
     """
-    ids = probes.select(id_column).dropna().distinct()
-    count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    if not 0 < count <= _MAX_PUSHED_IDS:
-        return table.where(F.col(id_column).between(lowest, highest))
-    is_wanted = F.col(id_column).isin([row[0] for row in ids.collect()])
+    ids = probes.select(id_column).dropna()
+    # The first rows nearly always show whether the ids are few, which saves a shuffle.
+    seen = ids.take(_ROWS_PEEKED)
+    if len(seen) == _ROWS_PEEKED and len(set(seen)) <= _MAX_PUSHED_IDS:
+        seen = ids.distinct().take(_MAX_PUSHED_IDS + 1)
+    wanted = sorted({row[0] for row in seen})
+    if len(wanted) > _MAX_PUSHED_IDS:
+        return table
     with configured(table.sparkSession, _PUSH_EVERY_ID):
-        return materialize(table.where(is_wanted))
+        return materialize(table.where(F.col(id_column).isin(wanted))) if wanted else table.limit(0)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
