@@ -2,14 +2,18 @@
 
 A text has hundreds of hashes and most are unique, so a row for each would cost several times the
 corpus. Instead the texts are dealt into blocks. A block sends each of its distinct hashes once,
-packed, to the bucket that counts it, and hears back only about the shared ones. However common a
-hash is, its bucket receives it once per block.
+packed, to the bucket that counts it, and hears back only about the shared ones.
+
+With very many buckets, a block would have only a hash or two for each. The count is then made in
+several shuffles: a *relay* adds up what some of the blocks have for a range of buckets, and passes
+that on as if it were a block. Messages so stay full at any size, and however common a hash is, a
+receiver gets it once from each of a bounded number of senders.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,9 @@ from reelrank.llm.kernels.buffers import flatten, pack, unpack
 BYTES_PER_HASH = 8
 
 _BLOCKS_PER_BUCKET = 2
-_MESSAGES = "block bigint, bucket bigint, tags binary, counts binary, owners binary"
+_HASHES_PER_MESSAGE = 32
+_MIN_FAN_OUT = 32
+_MESSAGES = "sender bigint, receiver bigint, tags binary, counts binary, owners binary"
 _HALF = np.uint64(32)
 
 
@@ -35,14 +41,13 @@ class Tally:
     for every block, and a hash that is reported as unique really is.
     """
 
-    def __init__(self, replies: pa.Table, n_buckets: int) -> None:
-        replies = replies.sort_by("bucket")
-        tags, offsets = unpack(replies["tags"], np.uint32)
-        buckets = np.repeat(replies["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
+    def __init__(self, replies: pa.Table, n_buckets: int, width: int) -> None:
+        replies = replies.sort_by("receiver")
+        counts, owners = _numbers_in(replies)
         self._n_buckets = n_buckets
-        self._slots = np.append(buckets << _HALF | tags, ~np.uint64(0))
-        self._counts = np.append(unpack(replies["counts"], np.uint32)[0], 1)
-        self._owners = np.append(unpack(replies["owners"], np.uint32)[0], -1)
+        self._slots = np.append(_slots_in(replies, width)[0], ~np.uint64(0))
+        self._counts = np.append(counts, 1)
+        self._owners = np.append(owners, -1)
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The number of rows that have each hash."""
@@ -76,34 +81,72 @@ def map_with_tally(
     block. Both passes read the same shuffle of the rows.
     """
     spark = rows.sparkSession
-    n_blocks = max(math.ceil(n_bytes / (BYTES_PER_HASH * settings.rows_per_task(spark))), 1)
+    block_size = settings.rows_per_task(spark)
+    n_blocks = max(math.ceil(n_bytes / (BYTES_PER_HASH * block_size)), 1)
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
     n_tasks = min(n_blocks, settings.most_tasks(spark))
+    widths = receiver_widths(n_buckets, max(block_size // _HASHES_PER_MESSAGE, _MIN_FAN_OUT))
 
     def report(block: pa.Table) -> pa.Table:
-        return _report(block, hashes_of(block), n_buckets, with_owners)
+        found = _count_block(block, hashes_of(block), n_buckets, with_owners)
+        return _addressed(block["block"][0].as_py(), widths[0], *found)
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return visit(block, Tally(replies, n_buckets))
+        return visit(block, Tally(replies, n_buckets, widths[0]))
 
     blocks = rows.withColumn("block", F.pmod("row_hash", n_blocks)).repartition(n_tasks, "block")
     reports = blocks.groupBy("block").applyInArrow(report, _MESSAGES)
-    replies = (
-        reports.repartition(n_tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_reply, _MESSAGES)
-        .repartition(n_tasks, "block")
-    )
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    replies = _replies(reports, widths, n_buckets, n_tasks)
+    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+def receiver_widths(n_buckets: int, fan_out: int) -> list[int]:
+    """How many buckets a receiver stands for in each shuffle, ending with the buckets themselves.
+
+    These are the fewest shuffles in which nobody sends more than ``fan_out`` messages.
+    """
+    n_shuffles = 1
+    while fan_out**n_shuffles < n_buckets:
+        n_shuffles += 1
+    even_fan_out = min(math.ceil(n_buckets ** (1 / n_shuffles)), fan_out)
+    return [even_fan_out**power for power in reversed(range(n_shuffles))]
+
+
+def _replies(reports: DataFrame, widths: Sequence[int], n_buckets: int, n_tasks: int) -> DataFrame:
+    """The shared hashes of each report with their totals, partitioned by the report's sender."""
+    width, *further = widths
+    received = reports.repartition(n_tasks, "receiver").groupBy("receiver")
+    if not further:
+        return received.applyInArrow(_count_bucket, _MESSAGES).repartition(n_tasks, "sender")
+
+    def pass_on(own: pa.Table) -> pa.Table:
+        slots, _ = _slots_in(own, width)
+        order = np.argsort(slots)
+        firsts, _ = runs(slots[order])
+        merged = slots[order[firsts]], *_added_up(own, order, firsts)
+        return _addressed(own["receiver"][0].as_py(), further[0], *merged)
+
+    def pass_back(own: pa.Table, replies: pa.Table) -> pa.Table:
+        tally = Tally(replies, n_buckets, further[0])
+        (slots, offsets), (_, owners) = _slots_in(own, width), _numbers_in(own)
+        owners = tally.owners(slots) if len(owners) else owners
+        return _only_shared(own, offsets, slots, tally.counts(slots), owners)
+
+    heard = _replies(received.applyInArrow(pass_on, _MESSAGES), further, n_buckets, n_tasks)
+    replies = received.cogroup(heard.groupBy("sender")).applyInArrow(pass_back, _MESSAGES)
+    return replies.repartition(n_tasks, "sender")
 
 
 def _slots_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Each hash with its bucket in the upper half."""
+    """Each hash with its bucket in the upper half. A slot is its own slot."""
     buckets = (hashes >> _HALF) % np.uint64(n_buckets)
     return buckets << _HALF | hashes.astype(np.uint32)
 
 
-def _report(block: pa.Table, sets: list[np.ndarray], n_buckets: int, with_owners: bool) -> pa.Table:
+def _count_block(
+    block: pa.Table, sets: list[np.ndarray], n_buckets: int, with_owners: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's distinct slots in ascending order, with their counts and owners."""
     hashes, offsets = flatten(sets, np.uint64)
     slots = _slots_of(hashes, n_buckets)
     order = np.argsort(slots) if with_owners else None
@@ -113,34 +156,68 @@ def _report(block: pa.Table, sets: list[np.ndarray], n_buckets: int, with_owners
     if with_owners:
         numbers = (block["row_hash"].to_numpy() >> 32).astype(np.uint32)
         owners = np.minimum.reduceat(np.repeat(numbers, np.diff(offsets))[order], firsts)
-
-    buckets = (slots[firsts] >> _HALF).astype(np.int64)
-    starts, _ = runs(buckets)
-    blocks = np.full(len(starts), block["block"][0].as_py())
-    bounds = np.append(starts, len(firsts))
-    return _messages(blocks, buckets[starts], bounds, slots[firsts], counts, owners)
+    return slots[firsts], counts, owners
 
 
-def _reply(reports: pa.Table) -> pa.Table:
+def _count_bucket(reports: pa.Table) -> pa.Table:
     tags, offsets = unpack(reports["tags"], np.uint32)
-    counts, owners = (unpack(reports[name], np.uint32)[0] for name in ("counts", "owners"))
     # Sorting values that carry their place is several times faster than an indirect sort.
     numbered = np.sort(tags.astype(np.uint64) << _HALF | np.arange(len(tags), dtype=np.uint64))
     order = numbered.astype(np.uint32).astype(np.int64)
     firsts, sizes = runs(numbered >> _HALF)
     group = np.empty(len(tags), np.int64)
     group[order] = np.repeat(np.arange(len(firsts)), sizes)
+    totals, owners = _added_up(reports, order, firsts)
+    owners = owners[group] if len(owners) else owners
+    return _only_shared(reports, offsets, tags, totals[group], owners)
 
+
+def _added_up(
+    reports: pa.Table, order: np.ndarray, firsts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The total count and the smallest owner of each run of equal hashes in this order."""
+    counts, owners = _numbers_in(reports)
     totals = np.add.reduceat(counts[order], firsts, dtype=np.int64).clip(max=(1 << 32) - 1)
-    shared = np.flatnonzero(totals[group] > 1)
-    if len(owners):
-        owners = np.minimum.reduceat(owners[order], firsts)[group[shared]]
+    return totals, np.minimum.reduceat(owners[order], firsts) if len(owners) else owners
+
+
+def _addressed(sender: int, width: int, slots: np.ndarray, *numbers: np.ndarray) -> pa.Table:
+    """One message for each range of ``width`` buckets. A range has as many receivers as buckets."""
+    lanes = (slots >> _HALF).astype(np.int64) // width
+    starts, _ = runs(lanes)
+    receivers = lanes[starts] * width + sender % width
+    tags = slots if width > 1 else slots.astype(np.uint32)
+    bounds = np.append(starts, len(slots))
+    return _messages(np.full(len(starts), sender), receivers, bounds, tags, *numbers)
+
+
+def _only_shared(
+    reports: pa.Table, offsets: np.ndarray, tags: np.ndarray, totals: np.ndarray, owners: np.ndarray
+) -> pa.Table:
+    """The reports without their unique hashes, and with the corpus's numbers for the others."""
+    shared = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(shared, offsets)
-    columns = tags[shared], totals[group[shared]], owners
-    replies = _messages(reports["block"], reports["bucket"], bounds, *columns)
+    columns = tags[shared], totals[shared], owners[shared] if len(owners) else owners
+    replies = _messages(reports["sender"], reports["receiver"], bounds, *columns)
     return replies.filter(np.diff(bounds) > 0)
 
 
-def _messages(blocks, buckets, bounds: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    packed = (pack(column.astype(np.uint32), bounds.clip(max=len(column))) for column in columns)
-    return pa.table([blocks, buckets, *packed], ["block", "bucket", "tags", "counts", "owners"])
+def _messages(senders, receivers, bounds: np.ndarray, tags: np.ndarray, *numbers) -> pa.Table:
+    columns = [tags, *(column.astype(np.uint32) for column in numbers)]
+    packed = (pack(column, bounds.clip(max=len(column))) for column in columns)
+    names = ["sender", "receiver", "tags", "counts", "owners"]
+    return pa.table([senders, receivers, *packed], names)
+
+
+def _slots_in(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots and each message's offset. A relay gets whole slots, a bucket the lower halves."""
+    if width > 1:
+        return unpack(messages["tags"], np.uint64)
+    tags, offsets = unpack(messages["tags"], np.uint32)
+    buckets = messages["receiver"].to_numpy().astype(np.uint64)
+    return np.repeat(buckets << _HALF, np.diff(offsets)) | tags, offsets
+
+
+def _numbers_in(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The counts, and the owners if they were asked for."""
+    return unpack(messages["counts"], np.uint32)[0], unpack(messages["owners"], np.uint32)[0]
