@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
+from reelrank.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,3 +65,17 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     added = table.columns[1:]
     keyed = rows.withColumn(name, key).drop(*added)
     return lookup(keyed, table.toDF(name, *added), name, "left").drop(name)
+
+
+def distinct_rows(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows without repetitions, for the price of reading their ids if those are unique.
+
+    Only rows that share an id, null included, are shuffled, and each task sends one of equal rows.
+    """
+    name = unused_name()
+    keyed = rows.withColumn(name, null_safe(id_column))
+    shared = materialize(keyed.groupBy(name).count().where("count > 1").select(name))
+    if shared.isEmpty():
+        return rows
+    single, others = (lookup(keyed, shared, name, how) for how in ("left_anti", "left_semi"))
+    return single.drop(name).unionByName(materialize(others.drop(name).distinct()))

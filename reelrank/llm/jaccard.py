@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank import settings
 from reelrank.kernels.arrays import runs
-from reelrank.llm.columns import attach, or_empty, sha256, unused_name
+from reelrank.llm.columns import attach, distinct_rows, or_empty, sha256, unused_name
 from reelrank.llm.kernels import buffers
 from reelrank.llm.kernels.shingles import Tile, shingle_sets
 from reelrank.llm.tally import Tally, map_with_tally
@@ -105,7 +105,7 @@ class _Join:
 
     def members(self) -> DataFrame:
         """Each input row with its text's ``node`` and ``n_shingles``."""
-        nodes = self._sets.select("digest", "node", "n_shingles").distinct()
+        nodes = self._sets.select("digest", "node", "n_shingles")
         rows = salted_join(self._rows, nodes, ["digest"], "inner")
         return materialize(rows.select("doc_id", "node", "n_shingles"))
 
@@ -135,14 +135,14 @@ class _Join:
         return links.union(self._compare(self._tiled(open_pairs), spanning=True).drop("similarity"))
 
     def _distinct(self, texts: DataFrame) -> DataFrame:
-        """The row with the smallest id of each text, found without moving any text."""
+        """One row per text, with its smallest id. Only texts that share an id are moved."""
         copied = (
             self._rows.groupBy("digest")
             .agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
             .where("n_rows > 1")
         )
         return (
-            lookup(texts, copied.drop("n_rows"), "digest", "left")
+            lookup(distinct_rows(texts, "doc_id"), copied.drop("n_rows"), "digest", "left")
             .where("first IS NULL OR first = doc_id")
             .select("digest", F.col("doc_id").alias("node"), "text")
         )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank import settings
 from reelrank.kernels.arrays import runs
-from reelrank.llm.columns import attach, null_safe, utf8
+from reelrank.llm.columns import attach, distinct_rows, null_safe, utf8
 from reelrank.llm.kernels import buffers
 from reelrank.llm.kernels.burrows_wheeler import equal_string_classes
 from reelrank.llm.kernels.winnowing import Winnower
@@ -67,8 +67,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, group_bytes: int = 1 <<
 
 def _repeated_spans(texts: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """The spans to remove from each text that has any; they may overlap."""
-    pieces, anchor_length, found = _in_pieces(texts, length), (length + 1) // 2, []
-    n_bytes = _size_of(pieces)
+    pieces = _in_pieces(distinct_rows(texts, "rank"), length)
+    n_bytes, anchor_length, found = _size_of(pieces), (length + 1) // 2, []
     while n_bytes or not found:
         passages = materialize(_shared_passages(pieces, n_bytes, length, anchor_length))
         stretches = materialize(_search(passages, length, group_bytes))

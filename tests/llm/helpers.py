@@ -46,6 +46,18 @@ def bag(rows) -> list[tuple]:
     return sorted((_plain(tuple(row)) for row in rows), key=repr)
 
 
+def tallied_rows(monkeypatch, operator) -> list[int]:
+    """A list that gets the number of rows whenever the operator's module has hashes counted."""
+    sizes, real = [], operator.map_with_tally
+
+    def counting(rows: DataFrame, *args, **options) -> DataFrame:
+        sizes.append(rows.count())
+        return real(rows, *args, **options)
+
+    monkeypatch.setattr(operator, "map_with_tally", counting)
+    return sizes
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the columns and rows of the statement over the folder's corpus tables."""
     with duckdb.connect() as connection:

@@ -6,13 +6,21 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from reelrank.llm import queries, queries_sql
+from reelrank.llm import jaccard, queries, queries_sql
 from reelrank.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from reelrank.llm.kernels import shingles
 from reelrank.session import configured
 from tests.helpers import PARTITIONED_PLANS
 from tests.llm import brute_force
-from tests.llm.helpers import assert_matches_sql, bag, prose, table, with_extras, words
+from tests.llm.helpers import (
+    assert_matches_sql,
+    bag,
+    prose,
+    table,
+    tallied_rows,
+    with_extras,
+    words,
+)
 
 
 def _drifting_texts(seed, count):
@@ -73,6 +81,14 @@ def test_odd_rows(spark):
     assert bag(similarity_components(table(spark, [(1, None)]))) == [(1, 0, 1)]
 
 
+def test_a_repeated_row_is_shingled_once(spark, monkeypatch):
+    sizes, text = tallied_rows(monkeypatch, jaccard), prose(1, 40)
+    rows = 100 * [(2, text), (3, text), (None, prose(2, 40))] + [(1, f"{text} end")]
+    expected = 100 * [(2, 36, 1), (3, 36, 1), (None, 36, None)] + [(1, 37, 1)]
+    assert bag(similarity_components(table(spark, rows))) == bag(expected)
+    assert sizes == [3]
+
+
 def test_bitmaps_and_known_links_spare_most_intersections(monkeypatch):
     rng, calls, overlap = np.random.default_rng(0), [], shingles.overlap
     monkeypatch.setattr(shingles, "overlap", lambda *sets: calls.append(1) or overlap(*sets))

@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import queries
+from reelrank.llm import queries, repeats
 from reelrank.llm.kernels.burrows_wheeler import common_prefixes, suffix_array
 from reelrank.llm.repeats import remove_repeats
 from tests.llm.brute_force import repeats_removed, sha256
-from tests.llm.helpers import bag, prose, table, with_extras
+from tests.llm.helpers import bag, prose, table, tallied_rows, with_extras
 
 
 def _assert_exact(spark, rows, min_bytes=50, **options):
@@ -69,6 +69,12 @@ def test_splitting_hot_groups_loses_no_match(spark, any_limits):
     _assert_exact(spark, rows, group_bytes=1_500)
 
 
+def test_a_repeated_row_is_indexed_once(spark, monkeypatch):
+    sizes, text = tallied_rows(monkeypatch, repeats), prose(1, 20)
+    _assert_exact(spark, 100 * [(1, text), (2, text), (None, text)] + [(2, prose(2, 20))])
+    assert sizes == [4]
+
+
 def test_query_on_the_sample_corpus(spark, site_dir, documents):
     rows = [(doc["doc_id"], doc["text"]) for doc in documents]
     expected = [
