@@ -15,6 +15,7 @@ from reelrank.operators.joins import lookup
 from reelrank.operators.submissions import parse_submissions, timed_submissions
 from reelrank.operators.windows import top_per_group
 from reelrank.sources.store import Commit, Store
+from reelrank.streaming.distinct import once_per_key
 from reelrank.streaming.runner import apply_batches
 
 _FAULTS = ("bad_user_id", "bad_movie_id", "bad_rating")
@@ -57,10 +58,10 @@ def track_trending(
     Counts only grow, so a window's new chart is found among its old chart and the counts that
     this batch changed.
     """
+    posts = _with_watermark(timed_submissions(submissions), max_lateness)
+    raters = posts.select(F.window("submitted_at", window, slide), "movie_id", "user_id")
     counts = (
-        _with_watermark(timed_submissions(submissions), max_lateness)
-        .select(F.window("submitted_at", window, slide), "movie_id", "user_id")
-        .dropDuplicates()
+        once_per_key(raters, raters.columns)
         .groupBy("window", "movie_id")
         .agg(F.count("*").alias("n_users"))
         .select(F.col("window.start").alias("window_start"), "movie_id", "n_users")
