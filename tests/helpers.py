@@ -34,6 +34,15 @@ SMALL_BLOCKS = {
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the tasks of an action read from files and caches."""
+    return _stage_total(spark, action, "inputRecords")
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of an action write to shuffles."""
+    return _stage_total(spark, action, "shuffleWriteBytes")
+
+
+def _stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context = spark._jsc.sc()
 
     def newest_stage() -> int:
@@ -46,7 +55,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     for stage in range(before, newest_stage()):
         # Spark may already have forgotten a stage that it skipped.
         with suppress(Py4JJavaError):
-            total += context.statusStore().lastStageAttempt(stage).inputRecords()
+            total += getattr(context.statusStore().lastStageAttempt(stage), metric)()
     return total
 
 

@@ -78,6 +78,15 @@ def test_fit_depends_on_neither_partitioning_nor_plan(spark, awkward, limits):
         assert_same_rows(fit(awkward["ratings"].repartition(7), QUICK).vectors(), expected, 1e-4)
 
 
+def test_a_fitted_model_predicts_what_its_vectors_score(spark, awkward, any_limits):
+    model = fit(awkward["ratings"], QUICK)
+    strangers = [(None, 1, 1.0, 0), (1, None, 1.0, 0), (-(2**62), 1, 1.0, 0), (1, 2**62, 1.0, 0)]
+    pairs = awkward["ratings"].union(spark.createDataFrame(2 * strangers, schemas.RATINGS))
+    expected = model.score(pairs, keep_unknown=True).select(*pairs.columns, "score")
+    predicted = model.predict(pairs, keep_unknown=True).select(expected.columns)
+    assert_same_rows(predicted, expected, tolerance=0)
+
+
 def test_another_seed_gives_other_vectors(awkward):
     first, second = (fit(awkward["ratings"], TrainingParams(4, 1, seed=seed)) for seed in (1, 2))
     assert rows_of(first.movies) != rows_of(second.movies)
