@@ -2,9 +2,10 @@
 
 import pytest
 
-from reelrank import settings
-from reelrank.jobs import evaluation
+from reelrank import schemas, settings
+from reelrank.jobs import evaluation, training
 from reelrank.model import TrainingParams
+from reelrank.operators.accuracy import rmse
 from reelrank.session import configured
 from tests.helpers import bytes_shuffled
 
@@ -33,6 +34,15 @@ def ratings(spark):
     )
 
 
+@pytest.fixture
+def site(spark, store, ratings):
+    with store.commit() as commit:
+        commit.replace("ratings", ratings)
+        commit.replace("movies", spark.createDataFrame([(1, "One", "Drama")], schemas.MOVIES))
+        commit.replace("links", spark.createDataFrame([(1, 11, 111)], schemas.LINKS))
+    return store
+
+
 def _assert_moves_no_user_vectors(spark, job, n_fits=1):
     sums = spark.sparkContext.defaultParallelism * N_MOVIES * BYTES_PER_MOVIE_AND_CORE
     with configured(spark, MANY_BLOCKS):
@@ -43,3 +53,10 @@ def test_cross_validation(spark, ratings):
     _assert_moves_no_user_vectors(
         spark, lambda: evaluation.cross_validate(ratings, ONE_SWEEP, n_folds=3), n_fits=3
     )
+
+
+def test_a_refit_with_its_review(spark, site, registry):
+    _assert_moves_no_user_vectors(spark, lambda: training.refit_if_due(site, registry, ONE_SWEEP))
+    saved = registry.current()
+    expected = saved.model.score(site.read("ratings")).agg(rmse()).first()[0]
+    assert saved.details["rmse"] == pytest.approx(expected, rel=1e-12)
