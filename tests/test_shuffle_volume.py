@@ -7,6 +7,7 @@ from reelrank.jobs import evaluation, training
 from reelrank.model import TrainingParams
 from reelrank.operators.accuracy import rmse
 from reelrank.session import configured
+from reelrank.sources.files import JsonLog
 from tests.helpers import bytes_shuffled
 
 N_USERS, N_MOVIES = 20_000, 6
@@ -60,3 +61,10 @@ def test_a_refit_with_its_review(spark, site, registry):
     saved = registry.current()
     expected = saved.model.score(site.read("ratings")).agg(rmse()).first()[0]
     assert saved.details["rmse"] == pytest.approx(expected, rel=1e-12)
+
+
+def test_tuning(spark, ratings, tmp_path):
+    winners = JsonLog(spark, str(tmp_path / "winners"))
+    _assert_moves_no_user_vectors(
+        spark, lambda: evaluation.tune(ratings, winners, [100], [0.1, 0.3], ONE_SWEEP), n_fits=2
+    )
