@@ -6,9 +6,10 @@ from reelrank import schemas, settings
 from reelrank.jobs import evaluation, training
 from reelrank.model import TrainingParams
 from reelrank.operators.accuracy import rmse
+from reelrank.operators.recommend import lists_for, top_lists
 from reelrank.session import configured
 from reelrank.sources.files import JsonLog
-from tests.helpers import bytes_shuffled
+from tests.helpers import assert_same_rows, bytes_shuffled, rows_of
 
 N_USERS, N_MOVIES = 20_000, 6
 ONE_SWEEP = TrainingParams(n_sweeps=1)
@@ -68,3 +69,10 @@ def test_tuning(spark, ratings, tmp_path):
     _assert_moves_no_user_vectors(
         spark, lambda: evaluation.tune(ratings, winners, [100], [0.1, 0.3], ONE_SWEEP), n_fits=2
     )
+
+
+def test_lists_for_some_users(spark, ratings, registry):
+    model, lists = training.train(ratings, registry, ONE_SWEEP).model, []
+    asking = spark.range(0, 2 * N_USERS, 50).toDF("user_id")
+    _assert_moves_no_user_vectors(spark, lambda: lists.extend(rows_of(lists_for(model, asking))))
+    assert_same_rows(top_lists(model.users.where("user_id % 50 = 0"), model.catalog), lists)
