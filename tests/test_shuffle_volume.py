@@ -76,3 +76,7 @@ def test_lists_for_some_users(spark, ratings, registry):
     asking = spark.range(0, 2 * N_USERS, 50).toDF("user_id")
     _assert_moves_no_user_vectors(spark, lambda: lists.extend(rows_of(lists_for(model, asking))))
     assert_same_rows(top_lists(model.users.where("user_id % 50 = 0"), model.catalog), lists)
+
+
+def test_backtest(spark, ratings):
+    _assert_moves_no_user_vectors(spark, lambda: evaluation.backtest(ratings, ONE_SWEEP, n_years=1))
