@@ -3,7 +3,7 @@
 import pytest
 
 from reelrank import schemas, settings
-from reelrank.jobs import evaluation, training
+from reelrank.jobs import evaluation, serving, training
 from reelrank.model import TrainingParams
 from reelrank.operators.accuracy import rmse
 from reelrank.operators.recommend import lists_for, top_lists
@@ -80,3 +80,10 @@ def test_lists_for_some_users(spark, ratings, registry):
 
 def test_backtest(spark, ratings):
     _assert_moves_no_user_vectors(spark, lambda: evaluation.backtest(ratings, ONE_SWEEP, n_years=1))
+
+
+def test_start_up(spark, site, registry):
+    requests = spark.createDataFrame([(1, "7", None), (2, "8", None)], schemas.REQUESTS)
+    _assert_moves_no_user_vectors(
+        spark, lambda: serving.train_and_answer(site, registry, requests, ONE_SWEEP).collect()
+    )
