@@ -87,3 +87,7 @@ def test_start_up(spark, site, registry):
     _assert_moves_no_user_vectors(
         spark, lambda: serving.train_and_answer(site, registry, requests, ONE_SWEEP).collect()
     )
+
+
+def test_training(spark, ratings, registry):
+    _assert_moves_no_user_vectors(spark, lambda: training.train(ratings, registry, ONE_SWEEP))
