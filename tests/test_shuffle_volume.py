@@ -91,3 +91,10 @@ def test_start_up(spark, site, registry):
 
 def test_training(spark, ratings, registry):
     _assert_moves_no_user_vectors(spark, lambda: training.train(ratings, registry, ONE_SWEEP))
+
+
+def test_the_promotion_gate(spark, ratings, registry):
+    training.train(ratings, registry, TrainingParams(n_factors=1, n_sweeps=1))
+    _assert_moves_no_user_vectors(
+        spark, lambda: training.train_with_gate(ratings, registry, ONE_SWEEP)
+    )
