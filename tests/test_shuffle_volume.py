@@ -98,3 +98,8 @@ def test_the_promotion_gate(spark, ratings, registry):
     _assert_moves_no_user_vectors(
         spark, lambda: training.train_with_gate(ratings, registry, ONE_SWEEP)
     )
+
+
+def test_evaluation(spark, ratings, tmp_path):
+    reports = JsonLog(spark, str(tmp_path / "reports"))
+    _assert_moves_no_user_vectors(spark, lambda: evaluation.evaluate(ratings, reports, ONE_SWEEP))
