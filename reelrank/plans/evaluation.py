@@ -33,7 +33,7 @@ def score_holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_holdout_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings with the scores of a model fitted to all other ratings."""
     training, held_out = Holdout().split(Dataset(spark, data_dir)["ratings"])
-    return fit(training).score(held_out).select(*_SCORED_PAIRS)
+    return fit(training).predict(held_out).select(*_SCORED_PAIRS)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:

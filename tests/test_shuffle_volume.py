@@ -6,6 +6,8 @@ from reelrank import schemas, settings
 from reelrank.jobs import evaluation, serving, training
 from reelrank.model import TrainingParams
 from reelrank.operators.accuracy import rmse
+from reelrank.operators.factorization import fit
+from reelrank.operators.holdout import Holdout
 from reelrank.operators.recommend import lists_for, top_lists
 from reelrank.session import configured
 from reelrank.sources.files import JsonLog
@@ -103,3 +105,8 @@ def test_the_promotion_gate(spark, ratings, registry):
 def test_evaluation(spark, ratings, tmp_path):
     reports = JsonLog(spark, str(tmp_path / "reports"))
     _assert_moves_no_user_vectors(spark, lambda: evaluation.evaluate(ratings, reports, ONE_SWEEP))
+
+
+def test_predicting_held_out_ratings(spark, ratings):
+    seen, held_out = Holdout().split(ratings)
+    _assert_moves_no_user_vectors(spark, lambda: fit(seen, ONE_SWEEP).predict(held_out).collect())
