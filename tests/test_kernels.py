@@ -84,6 +84,15 @@ def test_condensed_equations_have_the_same_solution(seed, n_factors):
     np.testing.assert_allclose(solutions, [expected[key] for key in ids], atol=1e-10, rtol=0)
 
 
+def test_a_task_holds_one_triangle_per_busy_owner_however_many_rows_pass():
+    rng = np.random.default_rng(0)
+    held = ridge.Accumulator(max_rows=4_000)
+    for _ in range(20):
+        owners, slots = rng.integers(100, size=5_000), rng.integers(500, size=5_000)
+        held.add(ridge.from_ratings(owners, slots, rng.random(5_000), rng.random((500, 16))))
+    assert held.n_values == 100 * (17 * 18 // 2)
+
+
 def test_a_busy_owner_shrinks_to_one_row_per_factor_and_one_more():
     vectors = np.random.default_rng(0).normal(size=(10_000, 8))
     rows = np.arange(len(vectors))
