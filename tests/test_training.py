@@ -197,6 +197,11 @@ def test_extension_keeps_the_old_vectors_in_the_new_version(awkward):
     assert_same_rows(old, awkward.saved_model().vectors(), tolerance=0)
 
 
+def test_implicit_users_take_one_python_worker_per_task(awkward, capsys):
+    fit_implicit(awkward["ratings"], QUICK).users.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_implicit_fit_solves_the_weighted_problem(awkward, awkward_dir, any_limits):
     model = fit_implicit(awkward["ratings"], QUICK, unrated_weight=0.3)
     users, movies = vectors_of(model.vectors())
