@@ -110,3 +110,10 @@ def test_evaluation(spark, ratings, tmp_path):
 def test_predicting_held_out_ratings(spark, ratings):
     seen, held_out = Holdout().split(ratings)
     _assert_moves_no_user_vectors(spark, lambda: fit(seen, ONE_SWEEP).predict(held_out).collect())
+
+
+def test_a_warm_start(spark, ratings, registry):
+    start = fit(ratings, ONE_SWEEP).catalog
+    _assert_moves_no_user_vectors(
+        spark, lambda: training.warm_start(ratings, start, registry, ONE_SWEEP)
+    )
