@@ -4,12 +4,14 @@ import pytest
 
 from reelrank import schemas, settings
 from reelrank.jobs import evaluation, serving, training
+from reelrank.jobs.loading import CsvLocations
 from reelrank.model import TrainingParams
 from reelrank.operators.accuracy import rmse
 from reelrank.operators.factorization import fit
 from reelrank.operators.holdout import Holdout
 from reelrank.operators.recommend import lists_for, top_lists
 from reelrank.session import configured
+from reelrank.sources.csv import LINKS_CSV, MOVIES_CSV, RATINGS_CSV
 from reelrank.sources.files import JsonLog
 from tests.helpers import assert_same_rows, bytes_shuffled, rows_of
 
@@ -117,3 +119,25 @@ def test_a_warm_start(spark, ratings, registry):
     _assert_moves_no_user_vectors(
         spark, lambda: training.warm_start(ratings, start, registry, ONE_SWEEP)
     )
+
+
+def test_building_from_files_moves_user_vectors_only_to_rank(
+    spark, ratings, store, registry, tmp_path
+):
+    def csv_file(layout, rows):
+        path = tmp_path / f"{layout.table}.csv"
+        path.write_text("\n".join([layout.header, *(",".join(map(str, row)) for row in rows)]))
+        return str(path)
+
+    locations = CsvLocations(
+        csv_file(RATINGS_CSV, ratings.collect()),
+        csv_file(MOVIES_CSV, [(1, "One", "Drama")]),
+        csv_file(LINKS_CSV, [(1, 11, 111)]),
+    )
+    params = TrainingParams(n_sweeps=3)
+    sums = spark.sparkContext.defaultParallelism * N_MOVIES * BYTES_PER_MOVIE_AND_CORE
+    with configured(spark, MANY_BLOCKS):
+        moved = bytes_shuffled(
+            spark, lambda: serving.build_from_files(locations, store, registry, params)
+        )
+    assert 0 < moved < params.n_sweeps * sums + 2 * USER_VECTOR_BYTES
