@@ -6,13 +6,14 @@ error of deciding a result are scored again in double precision, so results and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 from reelrank.kernels.arrays import (
+    groups_of,
     lengths_of,
     places_in_runs,
     row_dots,
@@ -58,11 +59,17 @@ class Candidates:
         return rows[is_here], positions[is_here]
 
     def best(
-        self, queries: np.ndarray, k: int, banned: Cells = NO_CELLS, decimals: int | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        banned: Cells = NO_CELLS,
+        decimals: int | None = None,
+        floors: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query rows, candidate positions and scores of each query's ``k`` best, in list order.
 
-        With ``decimals``, scores that agree to that many decimals count as tied.
+        With ``decimals``, scores that agree to that many decimals count as tied. With ``floors``,
+        candidates that score below their query's floor may be left out, which is much faster.
         """
         n_banned = np.bincount(banned[0], minlength=len(queries))
         tie_width = 0.0 if decimals is None else 10.0**-decimals
@@ -72,7 +79,11 @@ class Candidates:
             if (is_zero := ~queries[step].any(axis=1)).any():
                 screen[is_zero] = np.linspace(1, -1, screen.shape[1])
             screen[:, len(self.ids) :] = screen[_within(banned, step)] = -np.inf
-            rows, columns = _contenders(screen, k, 2 * (self._error + tie_width / scale))
+            margins = 2 * (self._error + tie_width / scale)
+            if floors is None:
+                rows, columns = _contenders(screen, k, margins)
+            else:
+                rows, columns = _contenders_above(screen, k, margins, floors[step] / scale)
             rows += step.start
 
             can_win = self._earlier_copies[columns] < k + n_banned[rows]
@@ -159,6 +170,40 @@ class Candidates:
         return scores
 
 
+def best_of_groups(
+    groups: Mapping[int, Candidates],
+    queries: np.ndarray,
+    probes: tuple[np.ndarray, np.ndarray],
+    k: int,
+    floors: np.ndarray,
+    banned_ids: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, candidate ids and scores of each query's ``k`` best that reach its floor.
+
+    ``probes`` holds query rows, ascending, and the groups that they search, the likeliest first.
+    That one goes first for a query without a floor, and sets one that few others can reach.
+    """
+    floors, found = floors.copy(), [(*NO_CELLS, np.empty(0))]
+    goes_first = (places_in_runs(probes[0]) == 0) & np.isinf(floors[probes[0]])
+    for turn in (goes_first, ~goes_first):
+        askers = probes[0][turn]
+        for group, places in groups_of(probes[1][turn]):
+            if group not in groups:
+                continue
+            options, own, banned = groups[group], askers[places], NO_CELLS
+            if banned_ids is not None:
+                banned = options.cells(np.arange(len(own)), banned_ids[own])
+            rows, positions, scores = options.best(queries[own], k, banned, floors=floors[own])
+            rows, is_last = own[rows], places_in_runs(rows) == k - 1
+            floors[rows[is_last]] = np.maximum(floors[rows[is_last]], scores[is_last])
+            found.append((rows, options.ids[positions], scores))
+    rows, ids, scores = (np.concatenate(parts) for parts in zip(*found))
+    order = np.flatnonzero(scores >= floors[rows])
+    order = order[np.lexsort((ids[order], -scores[order], rows[order]))]
+    kept = order[places_in_runs(rows[order]) < k]
+    return rows[kept], ids[kept], scores[kept]
+
+
 def pick_diverse(
     scores: np.ndarray, positions: np.ndarray, units: np.ndarray, k: int, decimals: int
 ) -> np.ndarray:
@@ -226,6 +271,14 @@ def _contenders(screen: np.ndarray, k: int, margins: np.ndarray) -> Cells:
     return np.divmod(np.sort(rows[hits] * width + depths * n_stripes + stripes[hits]), width)
 
 
+def _contenders_above(screen: np.ndarray, k: int, margins: np.ndarray, floors: np.ndarray) -> Cells:
+    """The cells near or above their row's floor or, if those are many, :func:`_contenders`."""
+    is_high = screen >= np.clip(floors - margins, -2, 2).astype(np.float32)[:, None]
+    if np.count_nonzero(is_high) > 2 * k * len(screen):
+        return _contenders(screen, k, margins)
+    return _cells_where(is_high)
+
+
 def _below_and_near(
     screen: np.ndarray, levels: np.ndarray, margin: float
 ) -> tuple[np.ndarray, Cells]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import is_nonzero
-from reelrank.kernels.arrays import to_matrix
+from reelrank.kernels.arrays import to_lists, to_matrix
 from reelrank.kernels.ranking import Candidates
 from reelrank.model import FactorModel
 from reelrank.operators.joins import lookup
@@ -25,6 +25,7 @@ from reelrank.operators.matching import (
     scan,
 )
 from reelrank.operators.recommend import LIST_COLUMNS, LIST_LENGTH, as_queries
+from reelrank.operators.regions import best_in_cells
 from reelrank.operators.windows import top_per_group
 from reelrank.sources.scratch import materialize
 
@@ -34,6 +35,9 @@ _REFINEMENTS = 2
 _N_PILOTS = 1_000
 _CENTER_RECALL = 0.99
 _FIRST_PROBES = 32
+_CELLS_PER_REGION = 256
+# Centers that fill no more cells than this get no index: a search would open most of them anyway.
+_FEW_CELLS = 16
 # Unit vectors are summed as whole numbers, so the order of the terms cannot move a center.
 _FIXED_POINT = 1 << 20
 
@@ -88,31 +92,63 @@ def _search(
     if n_cells <= 1:
         return best_matches(queries, members, k, neighbors=neighbors)
 
-    def filed(rows: DataFrame, centers: DataFrame, n_nearest: int = 1) -> DataFrame:
-        nearest = _search(rows, VectorTable(centers, "id"), n_nearest, _CENTER_RECALL, cell_size)
-        return rows.join(nearest.selectExpr("id", "match_id AS group"), "id")
-
     sample = materialize(_sample(members.rows, _SAMPLES_PER_CELL * n_cells / members.count))
-    seeds = sample.groupBy(F.pmod(F.xxhash64("id"), n_cells).alias("group"))
-    centers = _mean_directions(seeds.agg(F.min_by("features", F.xxhash64("id")).alias("features")))
-    for _ in range(_REFINEMENTS):
-        centers = _mean_directions(filed(sample, centers))
+    centers = _fitted_centers(sample, n_cells, cell_size)
+    if n_cells > _CELLS_PER_REGION:
+        regions = _fitted_centers(centers, math.ceil(n_cells / _CELLS_PER_REGION), cell_size)
+        number = (F.col("group") * n_cells + F.col("id")).alias("id")
+        centers = materialize(_filed(centers, regions, cell_size).select(number, "features"))
 
     # A cell that cannot fill a list is closed, and its members move to the nearest open one.
-    homes = materialize(filed(members.rows, centers))
+    homes = materialize(_filed(members.rows, centers, cell_size))
     is_open = materialize(homes.groupBy("group").count().where(F.col("count") > k).drop("count"))
     centers = materialize(centers.join(is_open.toDF("id"), "id", "left_semi"))
     settled, moving = (lookup(homes, is_open, "group", how) for how in ("left_semi", "left_anti"))
     if not moving.isEmpty():
-        homes = materialize(settled.unionByName(filed(moving.drop("group"), centers)))
+        homes = materialize(settled.unionByName(_filed(moving, centers, cell_size)))
 
     pilots = materialize(_sample(queries, _N_PILOTS / max(queries.count(), 1), purpose="pilots"))
     truth = best_matches(pilots, members, k, neighbors=neighbors)
     needed = truth.join(homes.selectExpr("id AS match_id", "group"), "match_id")
     n_probes = _probes_needed(pilots, materialize(needed.select("id", "group")), centers, recall)
-    probes = materialize(filed(queries, centers, n_probes))
+    probes = materialize(_with_cells(queries, centers, n_probes, cell_size))
     cells = VectorTable(homes, "id", may_broadcast=False)
-    return best_matches(probes, cells, k, neighbors=neighbors).drop("group")
+    return best_in_cells(probes, cells, n_cells, k, neighbors)
+
+
+def _fitted_centers(rows: DataFrame, n_centers: int, cell_size: int) -> DataFrame:
+    """Unit vectors, numbered below ``n_centers``, around which the rows gather."""
+    seeds = rows.groupBy(F.pmod(F.xxhash64("id"), n_centers).alias("group"))
+    centers = _mean_directions(seeds.agg(F.min_by("features", F.xxhash64("id")).alias("features")))
+    for _ in range(_REFINEMENTS):
+        centers = _mean_directions(_filed(rows, centers, cell_size))
+    return centers
+
+
+def _filed(rows: DataFrame, centers: DataFrame, cell_size: int) -> DataFrame:
+    """Each row's ``id`` and ``features``, with its nearest center as ``group``."""
+    nearest = _with_cells(rows, centers, 1, cell_size)
+    return nearest.selectExpr("id", "features", "cells[0] AS group")
+
+
+def _with_cells(rows: DataFrame, centers: DataFrame, n_nearest: int, cell_size: int) -> DataFrame:
+    """Each row's ``id`` and ``features``, with its nearest centers in order as ``cells``."""
+    rows, table = rows.select("id", "features"), VectorTable(centers, "id")
+
+    def add_cells(block: pa.Table, options: Candidates) -> pa.Table:
+        _, positions, _ = options.best(to_matrix(block["features"]), n_nearest)
+        cells = options.ids[positions].reshape(block.num_rows, -1)
+        return block.append_column("cells", to_lists(cells))
+
+    if table.count > _FEW_CELLS * cell_size:
+        nearest = _search(rows, table, n_nearest, _CENTER_RECALL, cell_size)
+    elif table.fits_in_memory:
+        schema = f"id bigint, features {dict(rows.dtypes)['features']}, cells array<bigint>"
+        return scan(rows, table, add_cells, schema)
+    else:
+        nearest = best_matches(rows, table, n_nearest)
+    cells = F.sort_array(F.collect_list(F.struct("rank", "match_id")))["match_id"]
+    return rows.join(nearest.groupBy("id").agg(cells.alias("cells")), "id")
 
 
 def _mean_directions(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank import schemas
+from reelrank import schemas, settings
 from reelrank.jobs import intake, serving
 from reelrank.model import FactorModel, TrainingParams
 from reelrank.operators import approximate
@@ -180,6 +180,23 @@ def test_similar_users_do_not_depend_on_memory_limits(spark):
         assert_same_rows(approximate.similar_users(users, k=3, cell_size=20), expected)
 
 
+def test_similar_users_do_not_depend_on_how_cells_form_regions(spark, monkeypatch):
+    users = _model(spark, np.random.default_rng(3).normal(size=(400, 6)), [[0.0] * 6]).users
+    expected = rows_of(approximate.similar_users(users, k=3, cell_size=20))
+    monkeypatch.setattr(approximate, "_CELLS_PER_REGION", 5)
+    with configured(spark, {settings.MATRIX_VALUES: "150"}):
+        assert_same_rows(approximate.similar_users(users, k=3, cell_size=20), expected)
+
+
+def test_similar_users_with_an_index_of_the_centers(spark, monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(1000, 10))
+    model = _model(spark, matrix, matrix[:1])
+    users, _ = brute_force.vectors_of(model.vectors())
+    monkeypatch.setattr(approximate, "_FEW_CELLS", 1)
+    lists = approximate.similar_users(model.users, cell_size=25)
+    assert _share_right(lists, users, users, by_cosine=True) > 0.85
+
+
 def test_similar_users_among_few_are_exact(spark, awkward_dir, any_limits):
     users = {key: v for key, v in saved_vectors(awkward_dir, "user").items() if v.any()}
     lists = plans.approx_similar_users(spark, awkward_dir)
