@@ -86,6 +86,19 @@ def test_backtest(spark, ratings):
     _assert_moves_no_user_vectors(spark, lambda: evaluation.backtest(ratings, ONE_SWEEP, n_years=1))
 
 
+def test_the_years_of_a_backtest_share_one_shuffle_of_the_ratings(spark):
+    ratings = spark.range(150_000, numPartitions=2).selectExpr(
+        "xxhash64(id % 3000) AS user_id",
+        "id div 3000 AS movie_id",
+        "double(pmod(hash(id), 5) + 1) AS rating",
+        "1600000000 + if(id % 499 < 3, id % 499 + 1, 0) * 31536000 AS rated_at",
+    )
+    params = TrainingParams(n_factors=2, n_sweeps=1)
+    for_one = bytes_shuffled(spark, lambda: evaluation.backtest(ratings, params, n_years=1))
+    for_three = bytes_shuffled(spark, lambda: evaluation.backtest(ratings, params, n_years=3))
+    assert for_three < 2.2 * for_one
+
+
 def test_start_up(spark, site, registry):
     requests = spark.createDataFrame([(1, "7", None), (2, "8", None)], schemas.REQUESTS)
     _assert_moves_no_user_vectors(
