@@ -33,6 +33,7 @@ from reelrank.operators.matching import (
     scan,
 )
 from reelrank.operators.requests import requesters
+from reelrank.operators.sizes import is_spread
 from reelrank.operators.windows import top_per_group
 from reelrank.sources.scratch import materialize
 
@@ -40,6 +41,9 @@ LIST_LENGTH = 10
 LIST_COLUMNS = ["user_id", "rank", "movie_id", "score"]
 TITLED_LIST_COLUMNS = ["user_id", "rank", "movie_id", "imdb_id", "score", "title"]
 
+# In a shuffle, one entry of a list takes about as much room as this many factors.
+_FACTORS_PER_ENTRY = 6
+
 _EXPLAINED = {
     "user_id": "bigint",
     "rank": "int",
@@ -75,9 +79,16 @@ def as_marks(pairs: DataFrame) -> DataFrame:
 
 
 def lists_for(model: FactorModel, user_ids: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """One list for each of the given users that the model knows."""
-    users = thinned(model.users, user_ids, "user_id").join(user_ids, "user_id", "left_semi")
-    return top_lists(users, model.catalog, k)
+    """One list for each of the given users that the model knows.
+
+    Thinning leaves a few other users for a join to drop. If a list takes less room than a vector,
+    the vectors are ranked where they are stored and only the lists go through that join.
+    """
+    users, catalog = thinned(model.users, user_ids, "user_id"), model.catalog
+    lists_are_lighter = catalog.fits_in_memory and k * _FACTORS_PER_ENTRY < catalog.n_factors
+    if lists_are_lighter and users is not model.users and is_spread(users):
+        return top_lists(users, catalog, k).join(user_ids, "user_id", "left_semi")
+    return top_lists(users.join(user_ids, "user_id", "left_semi"), catalog, k)
 
 
 def titled(lists: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:

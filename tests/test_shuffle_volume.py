@@ -106,6 +106,14 @@ def test_start_up(spark, site, registry):
     )
 
 
+def test_lists_for_most_users_leave_the_stored_vectors_in_place(spark, ratings, registry):
+    with configured(spark, MANY_BLOCKS):
+        model, lists = training.train(ratings, registry, ONE_SWEEP).model, []
+    asking = spark.range(2 * N_USERS).toDF("user_id").where("user_id % 9 != 0")
+    _assert_moves_no_user_vectors(spark, lambda: lists.extend(rows_of(lists_for(model, asking, 2))))
+    assert_same_rows(top_lists(model.users.where("user_id % 9 != 0"), model.catalog, 2), lists)
+
+
 def test_training(spark, ratings, registry):
     _assert_moves_no_user_vectors(spark, lambda: training.train(ratings, registry, ONE_SWEEP))
 
