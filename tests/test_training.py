@@ -148,6 +148,14 @@ def test_fit_is_unchanged_when_cached_blocks_are_lost_between_sweeps(spark, awkw
     assert dropped and set(spark._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_saved_vectors_take_less_room_than_their_numbers_and_lose_nothing(spark, registry):
+    features = F.array(*(F.randn(seed).cast("float") for seed in range(100))).alias("features")
+    users = spark.range(5000, numPartitions=1).select(F.col("id").alias("user_id"), features)
+    saved = registry.save(FactorModel(users, users.limit(1).toDF("movie_id", "features"))).model
+    assert saved.users.select("_metadata.file_size").first()[0] < 0.97 * 5000 * 100 * 4
+    assert rows_of(saved.users) == rows_of(users)
+
+
 def test_fit_without_ratings_gives_an_empty_model(spark, empty_dir):
     assert fit(Dataset(spark, empty_dir)["ratings"], QUICK).is_empty()
 
