@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -132,6 +133,17 @@ def test_what_a_task_sends_levels_off_as_its_blocks_add_up():
     assert bytes_sent(200) < 2 * bytes_sent(4)
 
 
+def test_a_sweeping_task_gets_its_blocks_a_few_at_a_time(spark, planted):
+    def batch_sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    with factorization.training_set(planted) as data:
+        many = data.blocks.select("ratings", F.explode(F.sequence(F.lit(1), F.lit(4000))))
+        many = many.withColumn("ratings", F.rpad("ratings", 5000, F.lit(b"0")))
+        sizes = [size for (size,) in many.mapInArrow(batch_sizes, "n_bytes bigint").collect()]
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 5_000_000
+
+
 def test_fit_is_unchanged_when_cached_blocks_are_lost_between_sweeps(spark, awkward, monkeypatch):
     expected = rows_of(fit(awkward["ratings"], QUICK).vectors())
     sweep, dropped = factorization.sweep_movies, []
