@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from reelrank import schemas
+from reelrank import schemas, settings
 from reelrank.functions.ratings import finite_ratings
 from reelrank.jobs import training
 from reelrank.kernels import ridge
@@ -16,6 +16,7 @@ from reelrank.model import FactorModel, TrainingParams
 from reelrank.operators import factorization, least_squares
 from reelrank.operators.factorization import fit, fit_implicit, refit
 from reelrank.operators.holdout import Holdout
+from reelrank.operators.matching import VectorTable, scan
 from reelrank.plans import training as plans
 from reelrank.session import configured
 from reelrank.sources.dataset import Dataset
@@ -222,6 +223,21 @@ def test_implicit_users_take_one_python_worker_per_task(awkward, capsys):
     assert capsys.readouterr().out.count("MapInArrow") == 1
 
 
+def test_users_with_many_exclusions_are_ranked_in_smaller_blocks(spark):
+    users, movies = (spark.range(n).withColumn("features", F.array(F.lit(1.0))) for n in (200, 300))
+    seen = users.select("id").crossJoin(movies.selectExpr("id AS match_id")).where("id > 0")
+
+    def count(block, _):
+        n_marks = len(block["marked"].combine_chunks().flatten())
+        return pa.table({"n_users": [len(block)], "n_marks": [n_marks]})
+
+    with configured(spark, {settings.ROWS_PER_TASK: "1000"}):
+        catalog, schema = VectorTable(movies, "id"), "n_users bigint, n_marks bigint"
+        n_users, n_marks = zip(*scan(users, catalog, count, schema, marks=seen).collect())
+    assert (sum(n_users), sum(n_marks)) == (200, 199 * 300)
+    assert max(n_marks) <= 1000 + 300
+
+
 def test_implicit_fit_solves_the_weighted_problem(awkward, awkward_dir, any_limits):
     model = fit_implicit(awkward["ratings"], QUICK, unrated_weight=0.3)
     users, movies = vectors_of(model.vectors())
