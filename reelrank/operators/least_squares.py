@@ -30,6 +30,7 @@ SolvedBlock = tuple[ridge.RatingBlock, ridge.Solutions]
 
 _MESSAGES = "solver int, kind string, payload binary"
 _ROWS, _ROOTS, _GRAM = "rows", "roots", "gram"
+_BLOCK_CODEC = "zstd"
 _VALUES_PER_MESSAGE = 1 << 21
 _GOLDEN_RATIO_HASH = np.uint64(0x9E3779B97F4A7C15)
 
@@ -121,7 +122,7 @@ def subset_blocks(
             for number, flag in flags.items():
                 if (own := rows.filter(rows[flag])).num_rows:
                     block = ridge.index_ratings(*(own[name].to_numpy() for name in columns))
-                    row = {"user_id": block.user_ids[:1], "ratings": [ridge.pack(block)]}
+                    row = {"user_id": block.user_ids[:1], "ratings": [_packed_block(block)]}
                     yield pa.record_batch({"subset": [number], **row})
 
     if n_tasks:
@@ -134,6 +135,19 @@ def subset_blocks(
     return in_order.mapInArrow(pack, "subset bigint, user_id bigint, ratings binary")
 
 
+def _packed_block(block: ridge.RatingBlock) -> bytes:
+    """Compressed here, as Spark's default codecs gain little from a few marks being most common."""
+    packed = pa.BufferOutputStream()
+    with pa.output_stream(packed, _BLOCK_CODEC) as stream:
+        stream.write(ridge.pack(block))
+    return packed.getvalue().to_pybytes()
+
+
+def _unpacked_block(packed: pa.Scalar) -> ridge.RatingBlock:
+    with pa.input_stream(packed.as_buffer(), _BLOCK_CODEC) as stream:
+        return ridge.RatingBlock(*ridge.unpack(stream.read()))
+
+
 def user_part(n_parts: int) -> Column:
     """Which of ``n_parts`` the row's user belongs to."""
     return F.pmod(F.xxhash64("user_id"), F.lit(n_parts)).cast("int")
@@ -308,7 +322,7 @@ def _user_solver(movies: pa.Table, objective: Objective) -> Callable[[pa.Scalar]
     gram = matrix.T @ matrix if objective.unrated_weight else 0.0
 
     def solve(packed: pa.Scalar) -> SolvedBlock:
-        block = ridge.RatingBlock(*ridge.unpack(packed.as_py()))
+        block = _unpacked_block(packed)
         equations = ridge.user_equations(block, matrix[np.searchsorted(ids, block.movie_ids)])
         return block, _solve(equations, gram, objective)
 

@@ -198,6 +198,16 @@ def test_warm_start_is_exact_under_every_plan(awkward, awkward_dir, any_limits):
     assert_same_rows(model.vectors(), _warm_start_rows(awkward_dir, QUICK.n_sweeps), 1e-10)
 
 
+def test_blocks_of_few_movies_and_marks_take_little_more_than_a_byte_per_rating(spark):
+    ratings = spark.range(100_000).selectExpr(
+        "id div 50 AS user_id",
+        "id % 50 * 4 + pmod(hash(id), 4) AS movie_id",
+        "double(pmod(xxhash64(id), 5) + 1) AS rating",
+    )
+    blocks = least_squares.user_blocks(ratings, n_tasks=1)
+    assert blocks.agg(F.sum(F.length("ratings"))).first()[0] < 150_000
+
+
 def test_extension_solves_only_newcomers(spark, awkward_dir, any_limits):
     triples = finite_triples(awkward_dir)
     users, movies = saved_vectors(awkward_dir, "user"), saved_vectors(awkward_dir, "movie")
