@@ -162,3 +162,11 @@ def test_building_from_files_moves_user_vectors_only_to_rank(
             spark, lambda: serving.build_from_files(locations, store, registry, params)
         )
     assert 0 < moved < params.n_sweeps * sums + 2 * USER_VECTOR_BYTES
+
+
+def test_lists_for_all_users_of_a_saved_model_need_no_shuffle(spark, ratings, registry):
+    with configured(spark, MANY_BLOCKS):
+        model, found = training.train(ratings, registry, ONE_SWEEP).model, []
+        lists = top_lists(model.users, model.catalog, 2)
+        assert bytes_shuffled(spark, lambda: found.extend(rows_of(lists))) == 0
+    assert_same_rows(top_lists(model.users.repartition(3), model.catalog, 2), found, tolerance=0)
